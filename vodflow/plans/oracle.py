@@ -67,3 +67,61 @@ SELECT providerTerritory AS territory, proposition, activityTimestamp AS "timest
        contentId AS videoId, feingenre AS genre, '' AS channel
 FROM ({ENRICHED_SQL})
 """
+
+# DuckDB shapes and strptime formats of the fourteen activity-time layouts, in order.
+LAYOUT_CHECKS_SQL = [
+    (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", "%Y-%m-%dT%H:%M:%SZ"),
+    (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}", "%Y-%m-%dT%H:%M:%S%z"),
+    (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%dT%H:%M:%S"),
+    (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z", "%Y-%m-%dT%H:%M:%S.%gZ"),
+    (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}", "%Y-%m-%dT%H:%M:%S.%g%z"),
+    (r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+    (r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%m/%d/%Y %H:%M:%S"),
+    (r"[0-9]{2}/[0-9]{2}/[0-9]{4}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z", "%m/%d/%YT%H:%M:%S.%gZ"),
+    (r"[0-9]{2}/[0-9]{2}/[0-9]{4}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}", "%m/%d/%YT%H:%M:%S.%g%z"),
+    (r"[0-9]{2}/[0-9]{2}/[0-9]{4}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}", "%m/%d/%YT%H:%M:%S.%g"),
+    (r"[0-9]{2}/[0-9]{2}/[0-9]{4}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}", "%m/%d/%YT%H:%M:%S%z"),
+    (r"[0-9]{2}/[0-9]{2}/[0-9]{4}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "%m/%d/%YT%H:%M:%S"),
+    (r"[0-9]{4}:[0-9]{2}:[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y:%m:%d %H:%M:%S"),
+    (r"[0-9]{8}", "%Y%m%d"),
+]
+
+
+def event_time_sql(text: str) -> str:
+    """DuckDB expression: the UTC instant a text names under its matching layout."""
+    arms = " ".join(
+        f"WHEN regexp_full_match({text}, '{rx}') THEN CAST(try_strptime({text}, '{fmt}') AS TIMESTAMPTZ)"
+        for rx, fmt in LAYOUT_CHECKS_SQL)
+    return f"(CASE {arms} END)"
+
+
+def layout_no_sql(text: str) -> str:
+    """DuckDB expression: the number of the layout a text matches with a real instant."""
+    arms = " ".join(
+        f"WHEN regexp_full_match({text}, '{rx}') THEN CASE WHEN try_strptime({text}, '{fmt}') IS NOT NULL THEN {i + 1} END"
+        for i, (rx, fmt) in enumerate(LAYOUT_CHECKS_SQL))
+    return f"(CASE {arms} END)"
+
+
+TIMED_EVENTS_SQL = f"""
+SELECT *, {layout_no_sql('activityTimestamp')} AS layout_no, {event_time_sql('activityTimestamp')} AS event_time
+FROM ({DECODED_EVENTS_SQL})
+"""
+
+TIMED_ACTIONS_SQL = f"""
+SELECT *, {event_time_sql('"timestamp"')} AS event_time,
+       CAST({event_time_sql('"timestamp"')} AS DATE) AS day
+FROM ({PLAYBACK_ACTIONS_SQL})
+"""
+
+MESSAGE_TEXT_CAST_SQL = """
+SELECT "partition", "offset", decode("key") AS "key", decode(value) AS value FROM playback_messages
+"""
+
+CONTENT_JOIN_KEY_SQL = f"""
+SELECT "partition", "offset", contentId, substring(contentId, 3, 8) AS content_key FROM ({DECODED_EVENTS_SQL})
+"""
+
+CATALOG_ENRICH_SQL = f"""
+SELECT "partition", "offset", requestId, contentId, qsversionid, uuid, feingenre, beitragmrgid FROM ({ENRICHED_SQL})
+"""
