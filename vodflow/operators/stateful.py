@@ -1,0 +1,81 @@
+"""Stateful stream operators."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Horizon within which a repeated request id counts as a redelivery.
+DEDUP_HORIZON_MICROS = 3_600 * 1_000_000
+
+DEDUP_OUTPUT = "partition int, offset long, requestId string, arrival timestamp"
+DEDUP_STATE = "last_kept long"
+
+
+def _keep_rows(pdf: pd.DataFrame, last_kept: int | None) -> tuple[pd.DataFrame, int | None]:
+    """Walk one request's rows in (arrival, partition, offset) order; keep a row unless a
+    kept row of the same request arrived at most the horizon earlier."""
+    pdf = pdf.sort_values(["arrival_us", "partition", "offset"], kind="mergesort")
+    keep = []
+    for t in pdf["arrival_us"].tolist():
+        if last_kept is None or t - last_kept > DEDUP_HORIZON_MICROS:
+            keep.append(True)
+            last_kept = t
+        else:
+            keep.append(False)
+    return pdf[keep], last_kept
+
+
+def _out(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"partition": pdf["partition"].astype("int32"),
+                         "offset": pdf["offset"].astype("int64"),
+                         "requestId": pdf["requestId"],
+                         "arrival": pd.to_datetime(pdf["arrival_us"], unit="us", utc=True)})
+
+
+def _dedup_state_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    last = state.get[0] if state.exists else None
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    kept, last = _keep_rows(pdf, last)
+    state.update((int(last),))
+    state.setTimeoutTimestamp(int(last // 1000) + DEDUP_HORIZON_MICROS // 1000)
+    yield _out(kept)
+
+
+def _dedup_batch_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    kept, _ = _keep_rows(pdf, None)
+    return _out(kept)
+
+
+def _prepared(events: DataFrame) -> DataFrame:
+    return events.select("partition", "offset", "requestId", "arrival",
+                         F.unix_micros("arrival").alias("arrival_us"))
+
+
+def request_dedup_stream(events: DataFrame, watermark: str = "1 hour") -> DataFrame:
+    """Drop redelivered requests from a stream within a one-hour horizon.
+
+    State per request id holds the arrival of the last kept copy and expires (event-time
+    timeout on the arrival watermark) once the horizon has passed, so state stays bounded
+    by the requests seen in the last hour plus the watermark delay. Rows without a
+    request id pass through.
+    """
+    keyed = _prepared(events.where(F.col("requestId").isNotNull())).withWatermark("arrival", watermark)
+    kept = keyed.groupBy("requestId").applyInPandasWithState(
+        _dedup_state_fn, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    nulls = events.where(F.col("requestId").isNull()).select("partition", "offset", "requestId", "arrival")
+    return kept.unionByName(nulls)
+
+
+def request_dedup_batch(events: DataFrame) -> DataFrame:
+    """The same rule over a bounded input, one group per request id."""
+    keyed = _prepared(events.where(F.col("requestId").isNotNull()))
+    kept = keyed.groupBy("requestId").applyInPandas(_dedup_batch_fn, DEDUP_OUTPUT)
+    nulls = events.where(F.col("requestId").isNull()).select("partition", "offset", "requestId", "arrival")
+    return kept.unionByName(nulls)
