@@ -35,3 +35,10 @@ TEXT_SOURCE_CHECK_SQL = """
 SELECT count(*) FILTER (WHERE contains(value, 'a')) AS lines_with_a,
        count(*) FILTER (WHERE contains(value, 'b')) AS lines_with_b FROM text_lines
 """
+
+
+def text_line_counts(spark: SparkSession, path: str, a: str = "a", b: str = "b") -> DataFrame:
+    """Smoke test of a text source: lines containing ``a`` and lines containing ``b``."""
+    from vodflow.operators.lines import count_lines_containing
+    from vodflow.sources.text import read_lines
+    return count_lines_containing(read_lines(spark, path), {"lines_with_a": a, "lines_with_b": b})

@@ -125,3 +125,5 @@ SELECT "partition", "offset", contentId, substring(contentId, 3, 8) AS content_k
 CATALOG_ENRICH_SQL = f"""
 SELECT "partition", "offset", requestId, contentId, qsversionid, uuid, feingenre, beitragmrgid FROM ({ENRICHED_SQL})
 """
+
+ENRICHED_ROWS_SQL = f"SELECT {EVENT_COLUMNS_SQL}, qsversionid, uuid, feingenre, beitragmrgid FROM ({ENRICHED_SQL})"

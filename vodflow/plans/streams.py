@@ -18,6 +18,7 @@ from vodflow.operators.enrich import (CANONICAL_MAPPING_SQL, action_json, canoni
                                       join_catalog, select_catalog)
 from vodflow.operators.stateful import request_dedup_stream
 from vodflow.plans import inputs
+from vodflow.plans.oracle import ENRICHED_SQL, event_time_sql
 from vodflow.plans.playback import build_actions
 from vodflow.schemas import ACTION_FIELDS, ACTION_SCHEMA, CATALOG_COLUMNS, EVENT_FIELDS, MESSAGE_SCHEMA
 from vodflow.session import work_folder
@@ -240,3 +241,37 @@ def stream_request_dedup(spark: SparkSession, folder: str) -> DataFrame:
     ev = ev.withColumnRenamed("timestamp", "arrival")
     run_to_end(request_dedup_stream(ev), f"{out}/_checkpoint", path=f"{out}/data")
     return spark.read.parquet(f"{out}/data")
+
+
+# --- landing-folder replay -----------------------------------------------------------------
+
+def replay_values(lines: DataFrame) -> DataFrame:
+    """Action JSON lines -> compact JSON of the 11 fields in wire order (key NULL).
+
+    Blank lines give nothing; a line that is not a JSON object gives '{}'.
+    """
+    from vodflow.operators.avro import parse_action_lines
+    parsed = parse_action_lines(lines, keep=[])
+    return parsed.select(F.lit(None).cast("binary").alias("key"),
+                         F.encode(json_of(ACTION_FIELDS), "UTF-8").alias("value"))
+
+
+def run_action_replay(spark: SparkSession, landing: str, out: str, topic: str = "viewing-actions",
+                      bootstrap_servers: str | None = None, available_now: bool = True):
+    """Republish actions from new landing-folder files; the checkpoint records which files
+    were read, so a restart republishes none of them."""
+    from vodflow.sources.text import stream_lines
+    return publish_to_topic(replay_values(stream_lines(spark, landing)), f"{out}/_checkpoint", topic,
+                            bootstrap_servers=bootstrap_servers, folder=f"{out}/topic",
+                            available_now=available_now)
+
+
+# --- DuckDB statement of what the windowed count returns (checked by the tests) ------------
+
+STREAM_TITLE_WINDOWS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       contentId AS videoId, count(*) AS plays
+FROM (SELECT *, {event_time_sql('activityTimestamp')} AS event_time FROM ({ENRICHED_SQL}))
+WHERE event_time IS NOT NULL AND (epoch_us(arrival) - epoch_us(event_time)) <= 7200000000
+GROUP BY 1, 2, 3
+"""
