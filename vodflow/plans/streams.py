@@ -225,13 +225,37 @@ def timed_actions_stream(messages: DataFrame, catalog: DataFrame, provider: str)
     return with_activity_time(acts, "activityTimestamp", "layout_no", "event_time")
 
 
+def run_title_windows(stream: DataFrame, out: str, available_now: bool = True):
+    """Run the windowed count in update mode; each micro-batch's changed windows land in
+    their own ``batch=<id>`` folder (overwritten if the batch is replayed).
+
+    Update mode emits a window's full count whenever it changes, including windows the
+    watermark has not closed yet, so a bounded run ends with every window present; the
+    watermark still drops closed windows from state.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/data/batch={batch_id}")
+
+    return start(stream, f"{out}/_checkpoint", output_mode="update", foreach_batch=per_batch,
+                 available_now=available_now)
+
+
+def latest_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest emitted count of every (window_start, videoId)."""
+    rows = spark.read.parquet(path)
+    best = rows.groupBy("window_start", "videoId").agg(
+        F.max_by(F.struct("window_end", "plays"), "batch").alias("b"))
+    return best.select("window_start", F.col("b.window_end").alias("window_end"), "videoId",
+                       F.col("b.plays").alias("plays"))
+
+
 def stream_title_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly per-title play counts over the action stream, each window emitted once."""
+    """Hourly per-title play counts over the action stream, one final row per window."""
     out = work_folder(spark, "title_windows")
     acts = timed_actions_stream(_message_stream(spark, folder), inputs.catalog(spark, folder),
                                 inputs.DEFAULT_PROVIDER)
-    run_to_end(title_windows(acts), f"{out}/_checkpoint", path=f"{out}/data")
-    return spark.read.parquet(f"{out}/data")
+    run_title_windows(title_windows(acts), out).awaitTermination()
+    return latest_window_counts(spark, f"{out}/data")
 
 
 def stream_request_dedup(spark: SparkSession, folder: str) -> DataFrame:
