@@ -79,7 +79,7 @@ g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                        OR event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
       FROM e WINDOW w AS (PARTITION BY householdId ORDER BY event_time)),
 s AS (SELECT *, sum(brk) OVER (PARTITION BY householdId ORDER BY event_time
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT householdId, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS events, count(DISTINCT contentId) AS titles
 FROM s GROUP BY householdId, sid
