@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from vodflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -17,22 +17,41 @@ def message_text(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFra
                            F.col("value").cast("string").alias("value"))
 
 
+# Field that receives the raw text of a payload Spark's JSON parser rejects.
+_CORRUPT = "__corrupt_payload"
+_PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
+
+
 def event_struct(value: Column | str = "value") -> Column:
     """Parse a message value with the fixed 22-field event schema (never inferred).
 
+    The result has the 22 fields plus a marker field that is set when the parser
+    rejected (part of) the payload. Use ``event_fields`` to read the fields.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.from_json(v.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def event_fields(parsed: Column, value: Column | str = "value") -> list[Column]:
+    """The 22 decoded fields of a parsed payload.
+
     Names match case-sensitively and unknown names are ignored. A number, boolean, object
     or array given for a text field becomes its JSON text. A geoIP that is not an object
-    becomes NULL while the other fields are kept. NULL, empty or invalid payloads, and
-    payloads that are not objects, give all fields NULL.
+    becomes NULL while the other fields are kept. NULL, empty or invalid payloads (a
+    truncated object included), and payloads that are not objects, give all fields NULL.
+    Only payloads the parser flagged are checked a second time for being one valid
+    object, so the common case parses once.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), EVENT_SCHEMA)
+    whole = parsed.getField(_CORRUPT).isNull() | F.json_object_keys(v.cast("string")).isNotNull()
+    return [F.when(whole, parsed.getField(n)).alias(n) for n in EVENT_FIELDS]
 
 
 def decode_events(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """One row per message: the ``keep`` columns followed by the 22 event fields."""
-    parsed = messages.select(*keep, event_struct("value").alias("__event"))
-    return parsed.select(*keep, *[F.col("__event").getField(n).alias(n) for n in EVENT_FIELDS])
+    parsed = messages.select(*keep, "value", event_struct("value").alias("__event"))
+    return parsed.select(*keep, *event_fields(F.col("__event"), "value"))
 
 
 def provider_events(events: DataFrame, provider: str) -> DataFrame:
@@ -56,7 +75,7 @@ def with_decode_verdict(messages: DataFrame, keep: Sequence[str] = POSITION) ->
     """
     text = F.col("value").cast("string")
     raw_geo = F.get_json_object(text, "$.geoIP")
-    parsed_geo = F.from_json(text, EVENT_SCHEMA).getField("geoIP")
+    parsed_geo = event_struct(text).getField("geoIP")
     reason = (F.when(text.isNull() | (F.length(text) == 0), F.lit("empty"))
               .when(F.json_object_keys(text).isNull(), F.lit("malformed"))
               .when(raw_geo.isNotNull() & parsed_geo.isNull(), F.lit("bad_field")))

@@ -12,21 +12,24 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 DEDUP_HORIZON_MICROS = 3_600 * 1_000_000
 
 DEDUP_OUTPUT = "partition int, offset long, requestId string, arrival timestamp"
-DEDUP_STATE = "last_kept long"
+# Requests are spread over this many state groups; each group's state maps the request
+# ids it has seen within the horizon to the arrival of their last kept copy.
+DEDUP_BUCKETS = 256
+DEDUP_STATE = "ids array<string>, lasts array<long>"
 
 
-def _keep_rows(pdf: pd.DataFrame, last_kept: int | None) -> tuple[pd.DataFrame, int | None]:
-    """Walk one request's rows in (arrival, partition, offset) order; keep a row unless a
-    kept row of the same request arrived at most the horizon earlier."""
-    pdf = pdf.sort_values(["arrival_us", "partition", "offset"], kind="mergesort")
+def _keep_rows(pdf: pd.DataFrame, last: dict[str, int]) -> pd.DataFrame:
+    """Apply the rule to every request in ``pdf``, updating ``last`` in place."""
+    pdf = pdf.sort_values(["requestId", "arrival_us", "partition", "offset"], kind="mergesort")
     keep = []
-    for t in pdf["arrival_us"].tolist():
-        if last_kept is None or t - last_kept > DEDUP_HORIZON_MICROS:
+    for rid, t in zip(pdf["requestId"].tolist(), pdf["arrival_us"].tolist()):
+        prev = last.get(rid)
+        if prev is None or t - prev > DEDUP_HORIZON_MICROS:
             keep.append(True)
-            last_kept = t
+            last[rid] = t
         else:
             keep.append(False)
-    return pdf[keep], last_kept
+    return pdf[keep]
 
 
 def _out(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -40,34 +43,47 @@ def _dedup_state_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
     if state.hasTimedOut:
         state.remove()
         return
-    last = state.get[0] if state.exists else None
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    kept, last = _keep_rows(pdf, last)
-    state.update((int(last),))
-    state.setTimeoutTimestamp(int(last // 1000) + DEDUP_HORIZON_MICROS // 1000)
-    yield _out(kept)
+    last: dict[str, int] = {}
+    if state.exists:
+        ids, lasts = state.get
+        last = dict(zip(ids, lasts))
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    kept = _keep_rows(pdf, last)
+    # Entries whose horizon lies behind the watermark can no longer drop a row.
+    wm_us = state.getCurrentWatermarkMs() * 1000
+    live = {k: v for k, v in last.items() if v + DEDUP_HORIZON_MICROS >= wm_us}
+    if live:
+        state.update((list(live.keys()), [int(v) for v in live.values()]))
+        state.setTimeoutTimestamp(int(max(live.values()) // 1000 + DEDUP_HORIZON_MICROS // 1000))
+    elif state.exists:
+        state.remove()
+    if len(kept):
+        yield _out(kept)
 
 
 def _dedup_batch_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-    kept, _ = _keep_rows(pdf, None)
-    return _out(kept)
+    return _out(_keep_rows(pdf, {}))
 
 
-def _prepared(events: DataFrame) -> DataFrame:
+def _prepared(events: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
     return events.select("partition", "offset", "requestId", "arrival",
-                         F.unix_micros("arrival").alias("arrival_us"))
+                         F.unix_micros("arrival").alias("arrival_us"),
+                         F.pmod(F.xxhash64("requestId"), F.lit(buckets)).alias("bucket"))
 
 
 def request_dedup_stream(events: DataFrame, watermark: str = "1 hour") -> DataFrame:
     """Drop redelivered requests from a stream within a one-hour horizon.
 
-    State per request id holds the arrival of the last kept copy and expires (event-time
-    timeout on the arrival watermark) once the horizon has passed, so state stays bounded
-    by the requests seen in the last hour plus the watermark delay. Rows without a
-    request id pass through.
+    Requests are hashed into buckets; each bucket's state maps its request ids to the
+    arrival of their last kept copy, and one call handles all of a bucket's rows of a
+    micro-batch, so the Python work is per bucket, not per request. Entries are dropped
+    once the arrival watermark has passed their horizon, so state stays bounded by the
+    requests of the last hour plus the watermark delay. Rows without a request id pass
+    through.
     """
     keyed = _prepared(events.where(F.col("requestId").isNotNull())).withWatermark("arrival", watermark)
-    kept = keyed.groupBy("requestId").applyInPandasWithState(
+    kept = keyed.groupBy("bucket").applyInPandasWithState(
         _dedup_state_fn, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     nulls = events.where(F.col("requestId").isNull()).select("partition", "offset", "requestId", "arrival")
     return kept.unionByName(nulls)
@@ -76,6 +92,6 @@ def request_dedup_stream(events: DataFrame, watermark: str = "1 hour") -> DataFr
 def request_dedup_batch(events: DataFrame) -> DataFrame:
     """The same rule over a bounded input, one group per request id."""
     keyed = _prepared(events.where(F.col("requestId").isNotNull()))
-    kept = keyed.groupBy("requestId").applyInPandas(_dedup_batch_fn, DEDUP_OUTPUT)
+    kept = keyed.groupBy("bucket").applyInPandas(_dedup_batch_fn, DEDUP_OUTPUT)
     nulls = events.where(F.col("requestId").isNull()).select("partition", "offset", "requestId", "arrival")
     return kept.unionByName(nulls)
