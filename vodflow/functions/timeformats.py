@@ -74,41 +74,76 @@ def _parse_one(text: Column, layout: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(layout + "Z"))
 
 
-def layout_shape(text: Column | str) -> Column:
-    """1..14 for the layout whose shape the whole text has, else NULL (regex only)."""
+_TOKEN_WIDTH = {"yyyy": 4, "SSS": 3, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2, "Z": 5}
+
+
+def layout_length(layout: str) -> int:
+    """Number of characters every text of the layout has."""
+    n, i = 0, 0
+    while i < len(layout):
+        if layout[i] == "'":
+            j = layout.index("'", i + 1)
+            n += j - i - 1
+            i = j + 1
+            continue
+        for tok in ("yyyy", "SSS", "MM", "dd", "HH", "mm", "ss", "Z"):
+            if layout.startswith(tok, i):
+                n += _TOKEN_WIDTH[tok]
+                i += len(tok)
+                break
+        else:
+            n += 1
+            i += 1
+    return n
+
+
+# Order in which shapes are tested: the feed's common layouts first. The shapes are
+# mutually exclusive, so the order changes speed only, never the result.
+CHECK_ORDER = [4, 1, 3, 5, 2, 6, 14, 13, 7, 8, 9, 10, 11, 12]
+
+
+def _shape_test(t: Column, no: int) -> Column:
+    layout = LAYOUTS[no - 1]
+    return (F.length(t) == F.lit(layout_length(layout))) & t.rlike(layout_regex(layout))
+
+
+def _matched(text: Column | str) -> Column:
+    """A struct (no, t): the layout whose shape the text has and the instant it names.
+
+    One CASE over the layouts: a length test, then the anchored regex, then a single
+    parse with the matching layout, so each value costs at most one parse however the
+    expression is copied by the optimizer.
+    """
     t = _c(text)
-    expr = F.lit(None).cast("int")
-    for no in range(len(LAYOUTS), 0, -1):
-        expr = F.when(t.rlike(layout_regex(LAYOUTS[no - 1])), F.lit(no)).otherwise(expr)
+    expr = None
+    for no in CHECK_ORDER:
+        hit = F.struct(F.lit(no).alias("no"), _parse_one(t, LAYOUTS[no - 1]).alias("t"))
+        expr = F.when(_shape_test(t, no), hit) if expr is None else expr.when(_shape_test(t, no), hit)
     return expr
 
 
-def parse_with_shape(text: Column | str, shape: Column | str) -> Column:
-    """Parse the text with the layout chosen by ``shape``; NULL when the instant is not real."""
-    t, s = _c(text), _c(shape)
-    expr = F.lit(None).cast("timestamp")
-    for no in range(len(LAYOUTS), 0, -1):
-        expr = F.when(s == F.lit(no), _parse_one(t, LAYOUTS[no - 1])).otherwise(expr)
-    return expr
+def layout_number(text: Column | str) -> Column:
+    """1..14 for the layout the text matches (shape and a real instant), else NULL."""
+    m = _matched(text)
+    return F.when(m.getField("t").isNotNull(), m.getField("no"))
+
+
+def parse_activity_time(text: Column | str) -> Column:
+    """The UTC instant named by the text under its matching layout, else NULL."""
+    return _matched(text).getField("t")
 
 
 def with_activity_time(df, text_col: str = "activityTimestamp", layout_col: str = "layout_no",
                        time_col: str = "event_time"):
     """Add the matching layout number and the UTC instant of a time text column.
 
-    The shape is found once with anchored regular expressions, then the text is parsed
-    once with that layout; both columns are NULL when the text names no real instant.
+    Both columns are NULL when the text has none of the shapes or names no real instant.
     """
-    shape = "__shape"
-    out = df.withColumn(shape, layout_shape(text_col))
-    out = out.withColumn(time_col, parse_with_shape(text_col, shape))
-    out = out.withColumn(layout_col, F.when(F.col(time_col).isNotNull(), F.col(shape)))
-    return out.drop(shape)
-
-
-def parse_activity_time(text: Column | str) -> Column:
-    """The UTC instant named by the text under its matching layout, else NULL."""
-    return parse_with_shape(text, layout_shape(text))
+    m = "__matched"
+    out = df.withColumn(m, _matched(text_col))
+    out = out.withColumn(time_col, F.col(m).getField("t"))
+    out = out.withColumn(layout_col, F.when(F.col(time_col).isNotNull(), F.col(m).getField("no")))
+    return out.drop(m)
 
 
 def epoch_millis(text: Column | str) -> Column:
