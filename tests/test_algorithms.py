@@ -149,3 +149,17 @@ def test_taste_clusters_and_recommendations_run(spark, folder):
     recs = recommend.implicit_feedback_recommendations(spark, folder, top=5)
     per = recs.groupBy("sourceId").agg(F.max("rank").alias("m")).collect()
     assert per and all(r.m <= 5 for r in per)
+
+
+def test_salted_join_equals_broadcast_join(spark, folder):
+    from vodflow.operators.decode import decode_events, provider_events
+    from vodflow.operators.enrich import detect_hot_keys, join_catalog
+    msgs = inputs.messages(spark, folder)
+    events = provider_events(decode_events(msgs), "VIDORA")
+    hot = detect_hot_keys(provider_events(decode_events(msgs.sample(0.2, seed=3)), "VIDORA"))
+    assert "00000007" in hot  # the feed's hot title
+    cat = inputs.catalog(spark, folder)
+    cols = ["partition", "offset", "qsversionid", "uuid"]
+    salted = join_catalog(events, cat, broadcast=False, hot_keys=hot).select(*cols)
+    plain = join_catalog(events, cat, broadcast=True).select(*cols)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))

@@ -208,3 +208,18 @@ def test_table_json_rendering(spark):
     v = json.loads(rows_as_json(align_to_action_schema(df)).first().value)
     assert v == {"big": 5000000000, "tags": ["a", None, "a"], "flag": True, "payload": "AP8=", "dbl": 1.5,
                  "flt": 2.25, "day": "2026-03-02", "ts": "2026-03-02T10:00:01.123Z", "videoId": "TF1"}
+
+
+def test_partitioned_export_rerun_replaces(spark, tmp_path):
+    from vodflow.plans.exports import export_partitioned, read_partitioned
+    rows = [("DE", "P", "2026-03-02T10:00:00.000Z", "WATCH_VOD", "H", None, "u", "", "TF1", "Drama", ""),
+            (None, "P", "junk", "WATCH_VOD", "H", "d", "u", "", "TF2", None, ""),
+            ("AT", None, "2026-03-03 23:59:59", "WATCH_VOD", None, "d", "u", "", "TF3", "", "")]
+    df = spark.createDataFrame(rows * 2, ", ".join(f"{c} string" for c in ACTION_FIELDS))
+    out = str(tmp_path / "by_day")
+    export_partitioned(df, out, files_per_partition=2)
+    export_partitioned(df, out, files_per_partition=2)
+    back = read_partitioned(spark, out).collect()
+    assert len(back) == 6
+    assert {(r.territory, str(r.event_day)) for r in back} == {("DE", "2026-03-02"), (None, "None"),
+                                                               ("AT", "2026-03-03")}

@@ -33,8 +33,8 @@ def event_struct(value: Column | str = "value") -> Column:
     return F.from_json(v.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
-def event_fields(parsed: Column, value: Column | str = "value") -> list[Column]:
-    """The 22 decoded fields of a parsed payload.
+def event_fields(value: Column | str = "value") -> list[Column]:
+    """The 22 decoded fields, over the columns produced by ``inline`` of ``event_struct``.
 
     Names match case-sensitively and unknown names are ignored. A number, boolean, object
     or array given for a text field becomes its JSON text. A geoIP that is not an object
@@ -44,14 +44,19 @@ def event_fields(parsed: Column, value: Column | str = "value") -> list[Column]:
     object, so the common case parses once.
     """
     v = F.col(value) if isinstance(value, str) else value
-    whole = parsed.getField(_CORRUPT).isNull() | F.json_object_keys(v.cast("string")).isNotNull()
-    return [F.when(whole, parsed.getField(n)).alias(n) for n in EVENT_FIELDS]
+    whole = F.col(_CORRUPT).isNull() | F.json_object_keys(v.cast("string")).isNotNull()
+    return [F.when(whole, F.col(n)).alias(n) for n in EVENT_FIELDS]
 
 
 def decode_events(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
-    """One row per message: the ``keep`` columns followed by the 22 event fields."""
-    parsed = messages.select(*keep, "value", event_struct("value").alias("__event"))
-    return parsed.select(*keep, *event_fields(F.col("__event"), "value"))
+    """One row per message: the ``keep`` columns followed by the 22 event fields.
+
+    The parse runs inside a generator (``inline`` of a one-element array), which filters
+    on decoded fields cannot be pushed beneath; so each payload is parsed exactly once
+    however many predicates and columns later steps use.
+    """
+    parsed = messages.select(*keep, "value", F.inline(F.array(event_struct("value"))))
+    return parsed.select(*keep, *event_fields("value"))
 
 
 def provider_events(events: DataFrame, provider: str) -> DataFrame:

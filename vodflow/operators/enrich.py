@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -41,8 +42,54 @@ def with_content_key(events: DataFrame, source: str = "contentId", name: str = "
     return events.withColumn(name, content_key(source))
 
 
+# A content key holding at least this share of sampled events is treated as hot.
+HOT_KEY_SHARE = 0.005
+# Salted sub-keys of a hot key should each hold about this share of all events.
+TARGET_SUBKEY_SHARE = 0.0005
+MAX_HOT_KEYS = 1000
+MAX_SALT = 4096
+# Fraction of raw messages decoded to find hot keys (only the sample is decoded).
+HOT_SAMPLE_FRACTION = 0.01
+
+
+def detect_hot_keys(sample: DataFrame, share: float = HOT_KEY_SHARE,
+                    limit: int = MAX_HOT_KEYS) -> dict[str, float]:
+    """Content keys holding at least ``share`` of a sample of events, with their shares.
+
+    Only the bounded list of hot keys (at most ``limit``, since each holds a minimum
+    share) reaches the driver.
+    """
+    keyed = sample if "content_key" in sample.columns else with_content_key(sample)
+    counts = keyed.where(F.col("content_key").isNotNull()).groupBy("content_key").count()
+    total = keyed.count()
+    if total == 0:
+        return {}
+    rows = (counts.where(F.col("count") >= F.lit(share * total))
+            .orderBy(F.col("count").desc()).limit(limit).collect())
+    return {r["content_key"]: r["count"] / total for r in rows}
+
+
+def _salted_join(keyed: DataFrame, cat: DataFrame, hot: dict[str, float]) -> DataFrame:
+    """Shuffle join where each hot key is split over several salted sub-keys.
+
+    An event of a hot key gets a salt from a hash of its own fields (stable across task
+    retries); the catalog rows of that key are replicated once per salt. Other keys keep
+    salt 0, so only the (few) hot catalog rows are copied.
+    """
+    salts = {k: max(1, min(MAX_SALT, int(math.ceil(v / TARGET_SUBKEY_SHARE)))) for k, v in hot.items()}
+    n_of = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
+    n = F.coalesce(F.element_at(n_of, F.col("content_key")), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in keyed.columns if c != "content_key"])
+    ev = keyed.withColumn("__salt", F.pmod(row_hash, n))
+    cn = F.coalesce(F.element_at(n_of, F.col("qsversionid")), F.lit(1))
+    cs = cat.withColumn("__salt", F.explode(F.sequence(F.lit(0), cn - 1)))
+    joined = ev.join(cs, (ev["content_key"] == cs["qsversionid"]) & (ev["__salt"] == cs["__salt"]), "inner")
+    return joined.drop(ev["__salt"]).drop(cs["__salt"])
+
+
 def join_catalog(events: DataFrame, catalog: DataFrame, broadcast: bool | None = None,
-                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                 hot_keys: dict[str, float] | None = None) -> DataFrame:
     """Pair each event with every catalog row whose qsversionid equals its content key.
 
     Inner equi-join on exact text: leading zeros, white space and case matter and NULL
@@ -50,18 +97,18 @@ def join_catalog(events: DataFrame, catalog: DataFrame, broadcast: bool | None =
 
     Join strategy: a catalog whose measured size is within ``broadcast_bytes`` is
     broadcast, so the (much larger) event side is never shuffled and a hot title cannot
-    skew a task. A larger catalog is joined by shuffling both sides on the key; adaptive
-    execution then splits any skewed key partition of the event side.
+    skew a task. A larger catalog is joined by shuffling both sides on the key; keys
+    known to be hot (``hot_keys``, from ``detect_hot_keys``) are salted over several
+    reducers, and adaptive execution splits any other skewed partition.
     """
     cat = select_catalog(catalog).where(F.col("qsversionid").isNotNull())
     if broadcast is None:
-        if events.isStreaming or cat.isStreaming:
-            broadcast = not cat.isStreaming and catalog_bytes(cat) <= broadcast_bytes
-        else:
-            broadcast = catalog_bytes(cat) <= broadcast_bytes
-    if broadcast:
-        cat = F.broadcast(cat)
+        broadcast = not cat.isStreaming and catalog_bytes(cat) <= broadcast_bytes
     keyed = events if "content_key" in events.columns else with_content_key(events)
+    if broadcast:
+        return keyed.join(F.broadcast(cat), keyed["content_key"] == cat["qsversionid"], "inner")
+    if hot_keys:
+        return _salted_join(keyed, cat, hot_keys)
     return keyed.join(cat, keyed["content_key"] == cat["qsversionid"], "inner")
 
 

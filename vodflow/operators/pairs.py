@@ -24,6 +24,8 @@ def co_viewing_pairs(views: DataFrame, top: int = 100,
     b = kept.select("household", F.col("title").alias("title_b"))
     pairs = (a.join(b, "household").where(F.col("title_a") < F.col("title_b"))
              .groupBy("title_a", "title_b").agg(F.count(F.lit(1)).alias("households")))
+    # A sorted limit keeps the top rows per task before merging them, so ranking never
+    # moves all pairs into one partition; only the final ``top`` rows are numbered.
+    best = pairs.orderBy(F.col("households").desc(), "title_a", "title_b").limit(top)
     w = Window.orderBy(F.col("households").desc(), "title_a", "title_b")
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-            .select(F.col("rank").cast("int"), "title_a", "title_b", "households"))
+    return best.select(F.row_number().over(w).cast("int").alias("rank"), "title_a", "title_b", "households")

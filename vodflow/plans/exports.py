@@ -53,16 +53,19 @@ def action_avro_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects(with_contract_check(parsed), ["file_path", "line_no"])
 
 
-def export_partitioned(actions: DataFrame, path: str) -> None:
+def export_partitioned(actions: DataFrame, path: str, files_per_partition: int = 16) -> None:
     """Write actions as JSON lines partitioned by UTC event day and territory.
 
     Dynamic partition overwrite replaces exactly the partitions this run writes, so a
     rerun over the same input does not duplicate rows. Rows are clustered by the
-    partition columns first, so each task writes few files.
+    partition columns plus a hash bucket, so each folder gets at most
+    ``files_per_partition`` files written by as many tasks: a busy day and territory is
+    split across tasks instead of landing in one.
     """
     day = utc_date(parse_activity_time("timestamp"))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in ACTION_FIELDS]), F.lit(files_per_partition))
     rows = actions.withColumn("event_day", day)
-    (rows.repartition("event_day", "territory").write
+    (rows.repartition("event_day", "territory", bucket).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_day", "territory").json(path))
 
@@ -76,9 +79,7 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 def actions_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     """Provider actions exported to a folder partitioned by event day and territory."""
     out = work_folder(spark, "actions_by_day")
-    acts = inputs.actions(spark, folder)
-    export_partitioned(acts, out)
-    export_partitioned(acts, out)  # a rerun replaces what it wrote
+    export_partitioned(inputs.actions(spark, folder), out)
     return read_partitioned(spark, out)
 
 

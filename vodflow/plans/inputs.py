@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vodflow.functions.timeformats import with_activity_time
 from vodflow.operators.decode import decode_events, provider_events
-from vodflow.operators.enrich import canonical_actions, join_catalog, select_catalog
+from vodflow.operators.enrich import canonical_actions, select_catalog
+from vodflow.operators.pipeline import enrich_messages
 from vodflow.sources.messages import read_message_table
 from vodflow.sources.tables import read_table, table_path
 
@@ -33,7 +34,7 @@ def provider_decoded(spark: SparkSession, folder: str, provider: str = DEFAULT_P
 
 def enriched(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER,
              keep=("partition", "offset")) -> DataFrame:
-    return join_catalog(provider_decoded(spark, folder, provider, keep), catalog(spark, folder))
+    return enrich_messages(messages(spark, folder), catalog(spark, folder), provider, list(keep))
 
 
 def actions(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:

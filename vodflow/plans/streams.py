@@ -19,7 +19,7 @@ from vodflow.operators.enrich import (CANONICAL_MAPPING_SQL, action_json, canoni
 from vodflow.operators.stateful import request_dedup_stream
 from vodflow.plans import inputs
 from vodflow.plans.oracle import ENRICHED_SQL, event_time_sql
-from vodflow.plans.playback import build_actions
+from vodflow.operators.pipeline import build_actions
 from vodflow.schemas import ACTION_FIELDS, ACTION_SCHEMA, CATALOG_COLUMNS, EVENT_FIELDS, MESSAGE_SCHEMA
 from vodflow.session import work_folder
 from vodflow.sources.catalog import read_catalog
