@@ -163,3 +163,17 @@ def test_salted_join_equals_broadcast_join(spark, folder):
     salted = join_catalog(events, cat, broadcast=False, hot_keys=hot).select(*cols)
     plain = join_catalog(events, cat, broadcast=True).select(*cols)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_events_merge_over_overlapping_runs(spark, folder, duck, tmp_path):
+    from rowcompare import diff, rows_of_duck, rows_of_spark
+    from vodflow.plans import exports
+    msgs = inputs.messages(spark, folder)
+    table, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    first = msgs.where(F.col("partition") < 12)
+    second = msgs.where(F.col("partition") >= 6)
+    added = [exports.merge_messages(spark, m, table, quarantine) for m in (first, second, msgs)]
+    assert added[2] == 0
+    got = rows_of_spark(exports.read_landed(spark, table))
+    a, b = diff(got, rows_of_duck(duck, exports.PLAYBACK_EVENTS_MERGE_SQL))
+    assert not a and not b

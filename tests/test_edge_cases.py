@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vodflow.functions.keys import content_id_shape, content_key
 from vodflow.functions.timeformats import LAYOUTS, with_activity_time
-from vodflow.operators.avro import avro_value, conform, parse_action_lines, with_contract_check
+from vodflow.operators.avro import avro_encode, conform, parse_action_lines, with_contract_check
 from vodflow.operators.decode import decode_events, provider_events, quarantine, unknown_fields
 from vodflow.operators.enrich import action_json, canonical_actions, join_catalog
 from vodflow.operators.lines import blank, count_lines_containing
@@ -188,7 +188,7 @@ def test_avro_binary_encoding_round_trip(spark):
     rows = [("DE", "P", 1772445600123, "PLAY_VOD", "Hé", None, "u", "", "TF1", "Komödie", None),
             ("CH", "B", -5, "WATCH_VOD", "x" * 300, "d", "u2", None, "TF2", None, "")]
     df = spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c == 'timestamp' else 'string'}" for c in ACTION_FIELDS))
-    encoded = [bytes(r.v) for r in df.select(avro_value(df).alias("v")).collect()]
+    encoded = [bytes(r.value) for r in avro_encode(df).collect()]
     for raw, row in zip(encoded, rows):
         assert _decode_action(raw) == dict(zip(ACTION_FIELDS, row))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.avro.functions import to_avro
 
 from vodflow.functions.timeformats import with_activity_time
 from vodflow.schemas import (ACTION_FIELDS, ACTION_SCHEMA, ACTION_TYPES, AVRO_ACTION_SCHEMA_JSON,
@@ -68,16 +69,16 @@ def read_avro(spark, path: str) -> DataFrame:
 
 # --- Avro binary encoding of one action record, as column expressions -------------------
 
-def _varint(z: Column) -> Column:
-    """Unsigned LEB128 bytes of a (zigzag-encoded) long, as binary."""
+def _varint_hex(z: Column, max_bytes: int) -> Column:
+    """Hex text of the unsigned LEB128 bytes of a non-negative (zig-zag encoded) long."""
     parts = []
-    for i in range(10):
+    for i in range(max_bytes):
         group = F.shiftrightunsigned(z, 7 * i)
         more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
-        byte = (group.bitwiseAND(F.lit(0x7F))).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        present = F.lit(True) if i == 0 else group != 0
-        parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+        byte = group.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        hexed = F.lpad(F.hex(byte), 2, "0")
+        parts.append(hexed if i == 0 else F.when(group != 0, hexed).otherwise(F.lit("")))
+    return F.concat(*parts)
 
 
 def _zigzag(v: Column) -> Column:
@@ -85,49 +86,50 @@ def _zigzag(v: Column) -> Column:
     return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
 
 
-def _avro_long(v: Column) -> Column:
-    return _varint(_zigzag(v))
-
-
-def _avro_string(v: Column) -> Column:
-    b = F.encode(v, "UTF-8")
-    return F.concat(_avro_long(F.octet_length(b)), b)
-
-
-def _avro_optional_string(v: Column) -> Column:
-    return F.when(v.isNull(), _avro_long(F.lit(0))).otherwise(F.concat(_avro_long(F.lit(1)), _avro_string(v)))
-
+def avro_encode(records: DataFrame) -> DataFrame:
+    """The Avro binary encoding of conformed action records (schema above, no header), as ``value``.
 
-def avro_value(records: DataFrame) -> Column:
-    """The Avro binary encoding of a conformed action record (schema above, no header).
-
-    Uses ``to_avro`` where the Avro functions are deployed; otherwise the same bytes are
-    built from column expressions (zig-zag varints, length-prefixed UTF-8, union and
-    enum indexes), so encoding stays inside generated JVM code.
+    Built in three projections so each step reads plain columns: the UTF-8 bytes of the
+    text fields, then zig-zag lengths, timestamp and enum index, then the concatenated
+    bytes. Lengths take at most five varint bytes and the timestamp ten.
     """
-    enum_index = F.array_position(F.array(*[F.lit(s) for s in ACTION_TYPES]), F.col("actionType")) - 1
-    parts = []
+    optional = [c for c in ACTION_FIELDS if c not in AVRO_REQUIRED_FIELDS]
+    texts = [c for c in ACTION_FIELDS if c not in ("timestamp", "actionType")]
+    symbols = F.array(*[F.lit(x) for x in ACTION_TYPES])
+    step1 = records.select(
+        *[F.encode(F.col(c), "UTF-8").alias(f"b_{c}") for c in texts],
+        _zigzag(F.col("timestamp")).alias("z_timestamp"),
+        ((F.array_position(symbols, F.col("actionType")) - 1) * 2).alias("z_actionType"))
+    step2 = step1.select("*", *[(F.octet_length(f"b_{c}").cast("long") * 2).alias(f"z_{c}") for c in texts])
+    pieces = []
     for c in ACTION_FIELDS:
-        col = F.col(c)
         if c == "timestamp":
-            parts.append(_avro_long(col))
+            pieces.append(_varint_hex(F.col("z_timestamp"), 10))
         elif c == "actionType":
-            parts.append(_avro_long(enum_index))
-        elif c in AVRO_REQUIRED_FIELDS:
-            parts.append(_avro_string(col))
+            pieces.append(_varint_hex(F.col("z_actionType"), 2))
         else:
-            parts.append(_avro_optional_string(col))
-    return F.concat(*parts)
+            body = F.concat(_varint_hex(F.col(f"z_{c}"), 5), F.hex(F.col(f"b_{c}")))
+            if c in optional:  # union index 0 (null) or 1 (string), zig-zag encoded
+                body = F.when(F.col(f"b_{c}").isNull(), F.lit("00")).otherwise(F.concat(F.lit("02"), body))
+            pieces.append(body)
+    return step2.select(F.unhex(F.concat(*pieces)).alias("value"))
 
 
 def avro_messages(records: DataFrame) -> DataFrame:
     """Key-less messages whose values are Avro action records."""
+    if _to_avro_available(records.sparkSession):
+        value = records.select(to_avro(F.struct(*[F.col(c) for c in ACTION_FIELDS]), AVRO_ACTION_SCHEMA_JSON)
+                               .alias("value"))
+    else:
+        value = avro_encode(records)
+    return value.select(F.lit(None).cast("binary").alias("key"), "value")
+
+
+def _to_avro_available(spark) -> bool:
+    """Whether the Avro SQL functions are deployed (they come with the spark-avro package)."""
     try:
-        from pyspark.sql.avro.functions import to_avro
-        probe = records.sparkSession.range(0).select(
-            to_avro(F.struct(F.lit("x").alias("a")), '{"type":"record","name":"p","fields":[{"name":"a","type":"string"}]}'))
-        probe.collect()
-        value = to_avro(F.struct(*[F.col(c) for c in ACTION_FIELDS]), AVRO_ACTION_SCHEMA_JSON)
+        schema = '{"type":"record","name":"p","fields":[{"name":"a","type":"string"}]}'
+        spark.range(0).select(to_avro(F.struct(F.lit("x").alias("a")), schema)).collect()
+        return True
     except Exception:
-        value = avro_value(records)
-    return records.select(F.lit(None).cast("binary").alias("key"), value.alias("value"))
+        return False

@@ -8,21 +8,29 @@ from vodflow.functions.timeformats import parse_activity_time
 from vodflow.functions.timeutil import utc_date
 from vodflow.operators.avro import (avro_messages, conform, parse_action_lines, read_avro, rejects,
                                     with_contract_check, write_avro)
+from vodflow.operators.decode import quarantine
+from vodflow.operators.landing import decoded_landing_rows, merge_new_identities
 from vodflow.plans import inputs
-from vodflow.plans.oracle import PLAYBACK_ACTIONS_SQL, event_time_sql
-from vodflow.schemas import ACTION_FIELDS, ACTION_TYPES
-from vodflow.session import work_folder
+from vodflow.plans.oracle import DECODED_EVENTS_SQL, EVENT_COLUMNS_SQL, PLAYBACK_ACTIONS_SQL, event_time_sql
+from vodflow.schemas import ACTION_FIELDS, ACTION_TYPES, EVENT_FIELDS
+from vodflow.session import checkpoint_root, work_folder
 from vodflow.sources.tables import read_table
 
 
 def export_actions_avro(actions: DataFrame, records_path: str, rejects_path: str,
-                        keep: list[str] = ()) -> None:
-    """Validate every action, write valid ones as Avro files and rejects (with reason) as JSON."""
+                        keep: list[str] = (), messages_path: str | None = None) -> None:
+    """Validate every action, write valid ones as Avro files and rejects (with reason) as JSON.
+
+    With ``messages_path`` the valid records are also published as key-less Avro message
+    values (captured as parquet there). The validated rows are cached for the writes.
+    """
     checked = with_contract_check(actions).cache()
     try:
         write_avro(conform(checked), records_path)
         rejects(checked, list(keep) + ACTION_FIELDS if not keep else list(keep)).write.mode(
             "overwrite").json(rejects_path)
+        if messages_path:
+            avro_messages(conform(checked)).write.mode("overwrite").parquet(messages_path)
     finally:
         checked.unpersist()
 
@@ -30,7 +38,8 @@ def export_actions_avro(actions: DataFrame, records_path: str, rejects_path: str
 def playback_actions_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Provider actions as Avro action records (epoch-ms times); contract breakers set aside."""
     out = work_folder(spark, "actions_avro")
-    export_actions_avro(inputs.actions(spark, folder), f"{out}/records", f"{out}/rejects")
+    export_actions_avro(inputs.actions(spark, folder), f"{out}/records", f"{out}/rejects",
+                        messages_path=f"{out}/messages")
     return read_avro(spark, f"{out}/records").select(*ACTION_FIELDS)
 
 
@@ -114,3 +123,36 @@ PLAYBACK_ACTIONS_AVRO_SQL = f"SELECT {_AVRO_COLUMNS} FROM ({_checked_sql(PLAYBAC
 ACTION_AVRO_FILES_SQL = f"SELECT {_AVRO_COLUMNS} FROM ({_checked_sql(_LINES_SQL, '')}) WHERE reason IS NULL"
 
 ACTION_AVRO_REJECTS_SQL = f"SELECT file_path, line_no, reason FROM ({_checked_sql(_LINES_SQL, '')}) WHERE reason IS NOT NULL"
+
+
+def merge_messages(spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str) -> int:
+    """Land messages into the decoded events table, inserting only new identities.
+
+    Undecodable messages are also written to ``quarantine_path`` (position, reason, raw
+    text). Merging the same or an overlapping input again adds nothing.
+    """
+    checkpoint_root(spark)
+    quarantine(messages, keep=["topic", "partition", "offset"]).write.mode("append").json(quarantine_path)
+    return merge_new_identities(spark, decoded_landing_rows(messages), table_path)
+
+
+def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    cols = ["topic", "partition", "offset", "arrival", "arrival_day"] + EVENT_FIELDS
+    return spark.read.parquet(table_path).select(*cols)
+
+
+def playback_events_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages merged into the landed events table, then merged again (a rerun adds nothing)."""
+    out = work_folder(spark, "events_landed")
+    msgs = inputs.messages(spark, folder)
+    merge_messages(spark, msgs, f"{out}/events", f"{out}/quarantine")
+    merge_messages(spark, msgs, f"{out}/events", f"{out}/quarantine")
+    return read_landed(spark, f"{out}/events")
+
+
+# DuckDB: one row per message identity with its decoded fields.
+PLAYBACK_EVENTS_MERGE_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", arrival, CAST(arrival AS DATE) AS arrival_day,
+       {EVENT_COLUMNS_SQL}
+FROM ({DECODED_EVENTS_SQL})
+"""

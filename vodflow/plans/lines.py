@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from vodflow.operators.lines import blank, contains_term, duplicate_lines
+from vodflow.operators.lines import blank, contains_term, count_lines_containing, duplicate_lines
 from vodflow.sources.tables import read_table
+from vodflow.sources.text import read_lines
 
 # The literal the log filter keeps.
 LOG_TERM = "ERROR"
@@ -39,6 +40,4 @@ SELECT count(*) FILTER (WHERE contains(value, 'a')) AS lines_with_a,
 
 def text_line_counts(spark: SparkSession, path: str, a: str = "a", b: str = "b") -> DataFrame:
     """Smoke test of a text source: lines containing ``a`` and lines containing ``b``."""
-    from vodflow.operators.lines import count_lines_containing
-    from vodflow.sources.text import read_lines
     return count_lines_containing(read_lines(spark, path), {"lines_with_a": a, "lines_with_b": b})
