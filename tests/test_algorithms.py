@@ -177,3 +177,32 @@ def test_events_merge_over_overlapping_runs(spark, folder, duck, tmp_path):
     got = rows_of_spark(exports.read_landed(spark, table))
     a, b = diff(got, rows_of_duck(duck, exports.PLAYBACK_EVENTS_MERGE_SQL))
     assert not a and not b
+
+
+def test_sessions_across_chunks_brute_force(spark):
+    from vodflow.operators.sessions import sessionize
+    rnd = random.Random(9)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for h in ["A", "B", "C"]:
+        t = base
+        for _ in range(80):
+            t += dt.timedelta(minutes=rnd.choice([0, 1, 7, 29, 30, 31, 55, 200]))
+            rows.append((h, t, rnd.choice(["x", "y", "z", None])))
+    rows += rows[:5]  # repeated rows
+    df = spark.createDataFrame(rows, "householdId string, event_time timestamp, contentId string")
+    want = []
+    for h in ["A", "B", "C"]:
+        evs = sorted(((t, c) for k, t, c in rows if k == h), key=lambda e: (e[0], e[1] or ""))
+        cur = [evs[0]]
+        for e in evs[1:]:
+            if (e[0] - cur[-1][0]).total_seconds() < 1800:
+                cur.append(e)
+            else:
+                want.append((h, cur[0][0], cur[-1][0] + dt.timedelta(minutes=30), len(cur),
+                             len({c for _, c in cur if c})))
+                cur = [e]
+        want.append((h, cur[0][0], cur[-1][0] + dt.timedelta(minutes=30), len(cur), len({c for _, c in cur if c})))
+    for chunk_minutes in (10, 60):
+        got = sessionize(df, chunk_micros=chunk_minutes * 60_000_000).collect()
+        assert sorted(tuple(r) for r in got) == sorted(want), chunk_minutes

@@ -5,27 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vodflow.operators.components import connected_components
+from vodflow.operators.sessions import sessionize
 from vodflow.plans import inputs
 from vodflow.plans.oracle import TIMED_EVENTS_SQL as _TEV
 from vodflow.session import checkpoint_root
 
-# Idle time that separates two viewing sessions.
-SESSION_GAP = "30 minutes"
-
-
-def sessionize(events: DataFrame, key: str = "householdId", time: str = "event_time") -> DataFrame:
-    """Sessions per key: runs where each event is less than the gap after the previous one.
-
-    A session window merges events whose [t, t + gap) spans overlap, so the session ends
-    at its last event plus the gap. Works on batch and on watermarked streams.
-    """
-    g = events.groupBy(key, F.session_window(time, SESSION_GAP).alias("s")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("contentId").alias("titles"))
-    return g.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "events", "titles")
-
-
 def household_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Viewing sessions of each household of the default provider."""
     ev = inputs.timed_decoded(spark, folder)
