@@ -16,7 +16,8 @@ def sessionize(events: DataFrame, key: str = "householdId", time: str = "event_t
     previous one. One row per session: key, session_start (first event), session_end
     (last event plus the gap), events, and distinct non-NULL ``item`` values.
 
-    Skew-safe in three steps, none of which gathers one key's events in one task:
+    Needs the session's checkpoint folder. Skew-safe in three steps, none of which
+    gathers one key's events in one task:
     1. sub-sessions per (key, time chunk), a session window over each chunk;
     2. per key, sub-sessions whose spans [first, last + gap) overlap are merged in time
        order (a key has about one sub-session per busy chunk, so this step is small);
@@ -24,7 +25,9 @@ def sessionize(events: DataFrame, key: str = "householdId", time: str = "event_t
        with distinct items combined map-side.
     """
     us = F.unix_micros(time)
-    ev = events.select(key, time, item, F.floor(us / F.lit(chunk_micros)).alias("__chunk"))
+    # The narrow (key, time, item, chunk) projection is checkpointed to the shared
+    # checkpoint folder: both uses below read it instead of decoding the input twice.
+    ev = events.select(key, time, item, F.floor(us / F.lit(chunk_micros)).alias("__chunk")).checkpoint()
     # Spark's session window joins spans that merely touch; one microsecond less makes an
     # event exactly one gap after the previous start a new session, as the rule requires.
     gap = f"{gap_micros - 1} microseconds"
@@ -37,10 +40,10 @@ def sessionize(events: DataFrame, key: str = "householdId", time: str = "event_t
     new = F.when(prev_end.isNull() | (F.col("sub_start") >= prev_end), 1).otherwise(0)
     sub = sub.withColumn("__new", new).withColumn(
         "__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    bounds = sub.groupBy(key, "__sid").agg(F.min("sub_start").alias("session_start"),
-                                           F.max("sub_end").alias("session_end"))
-    sub = sub.join(bounds, [key, "__sid"]).select(key, "__chunk", "sub_start", "sub_end",
-                                                  "session_start", "session_end")
+    per_session = Window.partitionBy(key, "__sid")
+    sub = sub.select(key, "__chunk", "sub_start", "sub_end",
+                     F.min("sub_start").over(per_session).alias("session_start"),
+                     F.max("sub_end").over(per_session).alias("session_end"))
     tagged = ev.join(sub, [key, "__chunk"]).where(
         (F.col(time) >= F.col("sub_start")) & (F.col(time) < F.col("sub_end")))
     return tagged.groupBy(key, "session_start", "session_end").agg(
