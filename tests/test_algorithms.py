@@ -172,8 +172,11 @@ def test_events_merge_over_overlapping_runs(spark, folder, duck, tmp_path):
     table, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
     first = msgs.where(F.col("partition") < 12)
     second = msgs.where(F.col("partition") >= 6)
-    added = [exports.merge_messages(spark, m, table, quarantine) for m in (first, second, msgs)]
-    assert added[2] == 0
+    sizes = []
+    for m in (first, second, msgs):
+        exports.merge_messages(spark, m, table, quarantine)
+        sizes.append(spark.read.parquet(table).count())
+    assert sizes[1] == sizes[2]
     got = rows_of_spark(exports.read_landed(spark, table))
     a, b = diff(got, rows_of_duck(duck, exports.PLAYBACK_EVENTS_MERGE_SQL))
     assert not a and not b

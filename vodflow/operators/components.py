@@ -9,28 +9,34 @@ from pyspark.sql import DataFrame, functions as F
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int = 100,
+                         checkpoint_every: int = 3) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has (src, dst) string columns, ``nodes`` a ``node`` column. Each round every
     node takes the smallest label among itself and its neighbours; the round's changes
-    are counted and the loop stops when none change. Rounds checkpoint the labels to the
-    session's checkpoint folder so the lineage stays short and a lost executor only
-    repeats the current round. Neighbour minima aggregate map-side, so a hub node with
-    many links does not gather them into one task.
+    are counted and the loop stops when none change. Every few rounds the labels are
+    checkpointed to the session's checkpoint folder, so the lineage stays short and a
+    lost executor only repeats the rounds since then; in between they are cached.
+    Neighbour minima aggregate map-side, so a hub node with many links does not gather
+    them into one task.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    cached = None
     for i in range(max_iterations):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy("dst").agg(F.min("label").alias("offer")))
         nxt = (labels.join(offers.withColumnRenamed("dst", "node"), "node", "left")
                      .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
                              (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
-        nxt = nxt.checkpoint()
+        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
         changed = nxt.where("changed").count()
+        if cached is not None:
+            cached.unpersist()
+        cached = nxt if nxt.is_cached else None
         labels = nxt.select("node", "label")
         log.info("components round %d: %d labels changed", i + 1, changed)
         if changed == 0:

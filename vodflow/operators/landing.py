@@ -28,19 +28,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_new_identities(spark: SparkSession, rows: DataFrame, path: str) -> int:
+def merge_new_identities(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append the rows whose identity the table at ``path`` does not hold yet.
 
     The anti-join also matches on arrival_day, the table's partition column (equal
     identities have equal arrivals), so dynamic partition pruning reads only the days
-    the new rows fall in. The new rows are checkpointed before the append so the job
-    never reads files it is writing. Returns the number of rows added.
+    the new rows fall in. The table's files are listed when the job is planned, so the
+    append never reads what it writes; the job commit makes the new files visible at
+    once, so a failed run adds nothing and can simply be rerun.
     """
     if table_exists(spark, path):
         existing = spark.read.parquet(path).select(*IDENTITY, "arrival_day")
         rows = rows.join(existing, IDENTITY + ["arrival_day"], "left_anti")
-    new = rows.checkpoint()
-    n = new.count()
-    if n:
-        new.write.mode("append").partitionBy("arrival_day").parquet(path)
-    return n
+    rows.write.mode("append").partitionBy("arrival_day").parquet(path)

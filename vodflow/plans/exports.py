@@ -13,7 +13,7 @@ from vodflow.operators.landing import decoded_landing_rows, merge_new_identities
 from vodflow.plans import inputs
 from vodflow.plans.oracle import DECODED_EVENTS_SQL, EVENT_COLUMNS_SQL, PLAYBACK_ACTIONS_SQL, event_time_sql
 from vodflow.schemas import ACTION_FIELDS, ACTION_TYPES, EVENT_FIELDS
-from vodflow.session import checkpoint_root, work_folder
+from vodflow.session import work_folder
 from vodflow.sources.tables import read_table
 
 
@@ -125,15 +125,14 @@ ACTION_AVRO_FILES_SQL = f"SELECT {_AVRO_COLUMNS} FROM ({_checked_sql(_LINES_SQL,
 ACTION_AVRO_REJECTS_SQL = f"SELECT file_path, line_no, reason FROM ({_checked_sql(_LINES_SQL, '')}) WHERE reason IS NOT NULL"
 
 
-def merge_messages(spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str) -> int:
+def merge_messages(spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Land messages into the decoded events table, inserting only new identities.
 
     Undecodable messages are also written to ``quarantine_path`` (position, reason, raw
     text). Merging the same or an overlapping input again adds nothing.
     """
-    checkpoint_root(spark)
     quarantine(messages, keep=["topic", "partition", "offset"]).write.mode("append").json(quarantine_path)
-    return merge_new_identities(spark, decoded_landing_rows(messages), table_path)
+    merge_new_identities(spark, decoded_landing_rows(messages), table_path)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
