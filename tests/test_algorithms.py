@@ -209,3 +209,41 @@ def test_sessions_across_chunks_brute_force(spark):
     for chunk_minutes in (10, 60):
         got = sessionize(df, chunk_micros=chunk_minutes * 60_000_000).collect()
         assert sorted(tuple(r) for r in got) == sorted(want), chunk_minutes
+
+
+def test_catalog_refresh_sees_rows_added_between_batches(spark, tmp_path):
+    """Made-up messages and catalog rows: a title added to the catalog after the first
+    batch enriches later events only."""
+    from vodflow.plans import streams
+    from vodflow.schemas import MESSAGE_SCHEMA
+
+    def msgs(ids, offset0):
+        rows = [(None, ('{"provider":"VIDORA","contentId":"TF%s","householdId":"H%d"}' % (k, i)).encode(), "t", 0,
+                 offset0 + i, dt.datetime(2026, 3, 2), 0) for i, k in enumerate(ids)]
+        return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+    src, cat, out = str(tmp_path / "msgs"), str(tmp_path / "catalog"), str(tmp_path / "out")
+    catalog_schema = "qsversionid string, uuid string, feingenre string, beitragmrgid string"
+    spark.createDataFrame([("00000001", "u1", "g", "b")], catalog_schema).write.parquet(cat)
+    msgs(["00000001", "00000002"], 0).write.parquet(src)
+    streams.run_refreshing_catalog_stream(spark, src, cat, out).awaitTermination()
+    spark.createDataFrame([("00000002", "u2", "g", "b")], catalog_schema).write.mode("append").parquet(cat)
+    msgs(["00000001", "00000002"], 10).write.mode("append").parquet(src)
+    streams.run_refreshing_catalog_stream(spark, src, cat, out).awaitTermination()
+    got = sorted((r.videoId, r.sourceId) for r in spark.read.parquet(f"{out}/data").collect())
+    assert got == [("TF00000001", "H0"), ("TF00000001", "H0"), ("TF00000002", "H1")]
+
+
+def test_sql_over_stream_equals_dataframe_mapping(spark, folder, tmp_path):
+    from vodflow.operators.enrich import CANONICAL_MAPPING_SQL
+    from vodflow.plans import streams
+    from vodflow.sources.messages import stream_message_table
+    from vodflow.streaming.runner import sql_over_stream
+    enriched = streams.enriched_stream(stream_message_table(spark, f"{folder}/playback_messages.parquet"),
+                                       inputs.catalog(spark, folder), "VIDORA")
+    mapped = sql_over_stream(enriched, "enriched_for_test", CANONICAL_MAPPING_SQL)
+    assert mapped.isStreaming
+    run_to_end(mapped, str(tmp_path / "cp"), path=str(tmp_path / "data"))
+    got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "data")).collect()), key=repr)
+    want = sorted(map(tuple, inputs.actions(spark, folder).collect()), key=repr)
+    assert got == want

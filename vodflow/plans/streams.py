@@ -27,7 +27,7 @@ from vodflow.sources.catalog import read_catalog
 from vodflow.sources.messages import stream_message_table
 from vodflow.sources.tables import table_path
 from vodflow.sources.text import stream_lines
-from vodflow.streaming.runner import publish_to_topic, run_to_end, start
+from vodflow.streaming.runner import publish_to_topic, run_to_end, sql_over_stream, start
 
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +180,8 @@ def catalog_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_preview(spark: SparkSession, folder: str, rows: int = 20, truncate: bool = True) -> DataFrame:
     """Show each micro-batch of the mapped stream on the console; returns per-batch row counts."""
     out = work_folder(spark, "preview")
-    acts = actions_stream(_message_stream(spark, folder), inputs.catalog(spark, folder), inputs.DEFAULT_PROVIDER)
+    enriched = enriched_stream(_message_stream(spark, folder), inputs.catalog(spark, folder), inputs.DEFAULT_PROVIDER)
+    acts = sql_over_stream(enriched, "enriched_preview_" + out.rsplit("-", 1)[-1], CANONICAL_MAPPING_SQL)
     q = run_to_end(acts, f"{out}/_checkpoint", fmt="console",
                    options={"numRows": str(rows), "truncate": str(truncate).lower()})
     progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in q.recentProgress]

@@ -61,3 +61,12 @@ def publish_to_topic(stream: DataFrame, checkpoint: str, topic: str, *, bootstra
                      options={"kafka.bootstrap.servers": bootstrap_servers, "topic": topic})
     captured = rows.withColumn("topic", F.lit(topic))
     return start(captured, checkpoint, fmt="parquet", path=folder, available_now=available_now)
+
+
+def sql_over_stream(stream: DataFrame, view: str, sql: str) -> DataFrame:
+    """Name a stream as a temporary view and query it with SQL; the result is a stream.
+
+    ``sql`` refers to the view as ``{table}``.
+    """
+    stream.createOrReplaceTempView(view)
+    return stream.sparkSession.sql(sql.format(table=view))
