@@ -34,13 +34,15 @@ def build_session(app_name: str = "vodflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when it is
-    unset (a local run) does the job take a fresh local folder and register it.
+    On a cluster this setting names storage every executor can reach, and a job fails
+    when it is missing. Only a local-mode run without it takes a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to storage every executor can reach")
         root = tempfile.mkdtemp(prefix="vodflow-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)
