@@ -1,4 +1,7 @@
-"""Distributed algorithms against brute-force versions, and approximate reports against exact counts."""
+"""Distributed algorithms against brute-force versions, and approximate reports against exact counts.
+
+Hand-built inputs in this module are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -125,11 +125,20 @@ def avro_messages(records: DataFrame) -> DataFrame:
     return value.select(F.lit(None).cast("binary").alias("key"), "value")
 
 
+_TO_AVRO_PROBED: dict[str, bool] = {}
+
+
 def _to_avro_available(spark) -> bool:
-    """Whether the Avro SQL functions are deployed (they come with the spark-avro package)."""
-    try:
-        schema = '{"type":"record","name":"p","fields":[{"name":"a","type":"string"}]}'
-        spark.range(0).select(to_avro(F.struct(F.lit("x").alias("a")), schema)).collect()
-        return True
-    except Exception:
-        return False
+    """Whether the Avro SQL functions are deployed (they come with the spark-avro package).
+
+    Probed once per application.
+    """
+    app = spark.sparkContext.applicationId
+    if app not in _TO_AVRO_PROBED:
+        try:
+            schema = '{"type":"record","name":"p","fields":[{"name":"a","type":"string"}]}'
+            spark.range(0).select(to_avro(F.struct(F.lit("x").alias("a")), schema)).collect()
+            _TO_AVRO_PROBED[app] = True
+        except Exception:
+            _TO_AVRO_PROBED[app] = False
+    return _TO_AVRO_PROBED[app]
