@@ -250,3 +250,30 @@ def test_sql_over_stream_equals_dataframe_mapping(spark, folder, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "data")).collect()), key=repr)
     want = sorted(map(tuple, inputs.actions(spark, folder).collect()), key=repr)
     assert got == want
+
+
+def test_identity_groups_brute_force_on_events(spark, folder):
+    from vodflow.plans import households
+    rows = inputs.decoded(spark, folder).select("userId", "householdId", "deviceId").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in rows:
+        nodes = [p + v for p, v in (("user:", r.userId), ("household:", r.householdId), ("device:", r.deviceId)) if v]
+        for n in nodes:
+            find(n)
+        for a in nodes[1:]:
+            ra, rb = find(nodes[0]), find(a)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in list(parent):
+        groups.setdefault(find(n), []).append(n)
+    want = {n: min(g) for g in groups.values() for n in g}
+    got = {r.node: r.component for r in households.household_device_components(spark, folder).collect()}
+    assert got == want

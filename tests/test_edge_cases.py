@@ -223,3 +223,15 @@ def test_partitioned_export_rerun_replaces(spark, tmp_path):
     assert len(back) == 6
     assert {(r.territory, str(r.event_day)) for r in back} == {("DE", "2026-03-02"), (None, "None"),
                                                                ("AT", "2026-03-03")}
+
+
+def test_truncated_action_line_has_no_fields(spark):
+    lines = [("f", 1, '{"territory":"DE","proposition":"P","timestamp":"2026-03-02T10:00:00Z","actionType":"WATCH_VOD",'
+                      '"sourceId":"H","uuid":"u","videoId":"TF1","genre":"Dra'),
+             ("f", 2, '{"territory":"DE","proposition":3,"extra":{"a":1}}')]
+    df = spark.createDataFrame(lines, "file_path string, line_no int, value string")
+    rows = {r.line_no: r for r in parse_action_lines(df).collect()}
+    assert all(rows[1][c] is None for c in ACTION_FIELDS)
+    assert rows[2].territory == "DE" and rows[2].proposition == "3"
+    reasons = {r.line_no: r.reason for r in with_contract_check(parse_action_lines(df)).collect()}
+    assert reasons == {1: "territory", 2: "timestamp"}
