@@ -277,3 +277,20 @@ def test_identity_groups_brute_force_on_events(spark, folder):
     want = {n: min(g) for g in groups.values() for n in g}
     got = {r.node: r.component for r in households.household_device_components(spark, folder).collect()}
     assert got == want
+
+
+def test_action_stream_restart_adds_only_new_files(spark, folder, tmp_path):
+    from vodflow.plans import streams
+    msgs = inputs.messages(spark, folder)
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    msgs.where(F.col("partition") < 10).write.parquet(src)
+    cat = f"{folder}/content_catalog.parquet"
+    streams.run_actions_stream(spark, src, cat, out).awaitTermination()
+    first = spark.read.parquet(f"{out}/topic").count()
+    streams.run_actions_stream(spark, src, cat, out).awaitTermination()
+    assert spark.read.parquet(f"{out}/topic").count() == first
+    msgs.where(F.col("partition") >= 10).write.mode("append").parquet(src)
+    streams.run_actions_stream(spark, src, cat, out).awaitTermination()
+    got = sorted(map(tuple, streams.read_published_actions(spark, f"{out}/topic").collect()), key=repr)
+    want = sorted(map(tuple, inputs.actions(spark, folder).collect()), key=repr)
+    assert got == want
