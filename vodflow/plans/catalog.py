@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vodflow.functions.keys import catalog_key_wellformed
 from vodflow.plans import inputs
@@ -25,28 +25,31 @@ def catalog_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(cat: DataFrame) -> DataFrame:
     """One row of defect counters over the catalog.
 
-    The catalog is first reduced to its distinct rows with their multiplicity; key
-    totals come from a window over those, and one final aggregate gives every counter.
+    The catalog is first reduced to its distinct rows with their multiplicity (rows with
+    a NULL key stay spread over their other values), one aggregate over those gives
+    every counter but one, and the rows of repeated keys come from a scalar subquery
+    over the per-key counts.
     """
     g = cat.groupBy(*CATALOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    g = g.withColumn("key_rows", F.sum("n").over(Window.partitionBy("qsversionid")))
     k, genre = F.col("qsversionid"), F.col("feingenre")
     n = F.col("n")
 
     def rows_where(cond):
         return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("bigint")
 
-    return g.agg(
+    per_key = cat.where(k.isNotNull()).groupBy("qsversionid").agg(F.count(F.lit(1)).alias("c"))
+    dup_rows = per_key.where(F.col("c") > 1).agg(F.sum("c")).scalar()
+    counters = g.agg(
         F.sum(n).cast("bigint").alias("catalog_rows"),
         rows_where(k.isNull()).alias("null_keys"),
         rows_where(k.isNotNull() & ~catalog_key_wellformed(k)).alias("malformed_keys"),
-        rows_where(k.isNotNull() & (F.col("key_rows") > 1)).alias("duplicate_key_rows"),
         F.sum(n - 1).cast("bigint").alias("repeated_rows"),
         rows_where(genre.isNull()).alias("null_genres"),
         rows_where(genre == F.lit("")).alias("empty_genres"),
         rows_where(genre.rlike(r"^[ \t\r\n]") | genre.rlike(r"[ \t\r\n]\z")).alias("padded_genres"),
         rows_where(F.col("uuid").isNull()).alias("null_uuids"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in [
+    ).withColumn("duplicate_key_rows", dup_rows)
+    return counters.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in [
         "catalog_rows", "null_keys", "malformed_keys", "duplicate_key_rows", "repeated_rows",
         "null_genres", "empty_genres", "padded_genres", "null_uuids"]])
 
