@@ -16,14 +16,15 @@ def signatures(pairs: DataFrame, item: str, member: str, num_hashes: int = 64) -
     return sig.select(item, F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def similar_pairs(sig: DataFrame, item: str, bands: int = 16, threshold: float = 0.5) -> DataFrame:
+def similar_pairs(sig: DataFrame, item: str, bands: int = 16, threshold: float = 0.5,
+                  num_hashes: int | None = None) -> DataFrame:
     """Item pairs whose signatures agree in a full band, with estimated Jaccard >= threshold.
 
     Each band of the signature hashes to a bucket; pairs come only from items sharing a
     bucket, and each pair is kept once (a < b) with the share of agreeing hash values
     as its estimated similarity.
     """
-    n = sig.select(F.size("sig")).first()[0]
+    n = num_hashes or sig.select(F.size("sig")).first()[0]
     rows = n // bands
     banded = sig.select(item, "sig", F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))

@@ -46,7 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="vodflow-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
