@@ -294,3 +294,32 @@ def test_action_stream_restart_adds_only_new_files(spark, folder, tmp_path):
     got = sorted(map(tuple, streams.read_published_actions(spark, f"{out}/topic").collect()), key=repr)
     want = sorted(map(tuple, inputs.actions(spark, folder).collect()), key=repr)
     assert got == want
+
+
+def test_stream_sessions_equal_batch_over_many_batches(spark, tmp_path):
+    from vodflow.operators.sessions import sessionize
+    from vodflow.plans import streams
+    from vodflow.operators.stream_sessions import latest_sessions
+    rnd = random.Random(21)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for h in ["A", "B", "C", "D"]:
+        t = base
+        for _ in range(60):
+            t += dt.timedelta(minutes=rnd.choice([0, 3, 12, 29, 30, 31, 45, 90]))
+            rows.append((h, t, rnd.choice(["x", "y", "z", None])))
+    rows.sort(key=lambda r: r[1])
+    # deliver in six files; swap neighbours so some events arrive slightly out of order
+    for i in range(0, len(rows) - 1, 7):
+        rows[i], rows[i + 1] = rows[i + 1], rows[i]
+    schema = "householdId string, event_time timestamp, contentId string"
+    src = str(tmp_path / "src")
+    size = len(rows) // 6 + 1
+    for k in range(6):
+        spark.createDataFrame(rows[k * size:(k + 1) * size], schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out = str(tmp_path / "out")
+    streams.run_session_stream(stream, out).awaitTermination()
+    got = sorted(tuple(r) for r in latest_sessions(spark.read.parquet(f"{out}/data")).collect())
+    want = sorted(tuple(r) for r in sessionize(spark.createDataFrame(rows, schema)).collect())
+    assert got == want

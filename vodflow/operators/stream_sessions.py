@@ -1,0 +1,101 @@
+"""Viewing sessions maintained incrementally on a stream.
+
+State is kept per hash bucket of households: for each household, its open sessions
+(first and last event time, event count, distinct titles). Each micro-batch merges its
+events into those sessions and emits every session that changed, plus a tombstone for
+every session key that disappeared because sessions merged or a session started earlier.
+Reading the emitted rows and keeping the newest row per (household, session_start),
+without tombstones, gives the same sessions as the batch job. A session whose last
+event plus the gap lies behind the event-time watermark is final and leaves the state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+GAP_US = 30 * 60 * 1_000_000
+SESSION_BUCKETS = 256
+
+SESSION_ROWS = ("householdId string, session_start timestamp, session_end timestamp, events long, "
+                "titles long, deleted boolean")
+SESSION_STATE = ("hh array<string>, starts array<long>, lasts array<long>, counts array<long>, "
+                 "titles array<array<string>>")
+
+
+def _sweep(items: list[tuple[int, int, int, set]]) -> list[list]:
+    """Merge (start, last, count, titles) items whose gap to the previous last is under GAP_US."""
+    out: list[list] = []
+    for start, last, count, titles in sorted(items, key=lambda x: (x[0], x[1])):
+        if out and start - out[-1][1] < GAP_US:
+            cur = out[-1]
+            cur[1] = max(cur[1], last)
+            cur[2] += count
+            cur[3] |= titles
+        else:
+            out.append([start, last, count, set(titles)])
+    return out
+
+
+def _rows(hh: str, sessions: list[list], deleted: bool = False) -> list[dict]:
+    return [{"householdId": hh, "session_start": s[0], "session_end": s[1] + GAP_US, "events": s[2],
+             "titles": len(s[3]), "deleted": deleted} for s in sessions]
+
+
+def _update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    open_: dict[str, list[list]] = {}
+    if state.exists:
+        hh, starts, lasts, counts, titles = state.get
+        for h, s, la, c, t in zip(hh, starts, lasts, counts, titles):
+            open_.setdefault(h, []).append([s, la, c, set(t)])
+    events: dict[str, list] = {}
+    if not state.hasTimedOut:
+        for pdf in pdfs:
+            for h, t, c in zip(pdf["householdId"].tolist(), pdf["t_us"].tolist(), pdf["contentId"].tolist()):
+                events.setdefault(h, []).append((int(t), int(t), 1, {c} if c is not None else set()))
+    out: list[dict] = []
+    for h, evs in events.items():
+        before = open_.get(h, [])
+        after = _sweep([(s[0], s[1], s[2], s[3]) for s in before] + evs)
+        old = {s[0]: s for s in before}
+        new_keys = {s[0] for s in after}
+        out += _rows(h, [s for s in after if s[0] not in old or old[s[0]][1:3] != s[1:3] or old[s[0]][3] != s[3]])
+        out += _rows(h, [s for s in before if s[0] not in new_keys], deleted=True)
+        open_[h] = after
+    wm = state.getCurrentWatermarkMs() * 1000
+    keep = {h: [s for s in ss if s[1] + GAP_US > wm] for h, ss in open_.items()}
+    keep = {h: ss for h, ss in keep.items() if ss}
+    if keep:
+        flat = [(h, s) for h, ss in keep.items() for s in ss]
+        state.update(([h for h, _ in flat], [s[0] for _, s in flat], [s[1] for _, s in flat],
+                      [s[2] for _, s in flat], [sorted(s[3]) for _, s in flat]))
+        state.setTimeoutTimestamp(int(min(s[1] for _, s in flat) + GAP_US) // 1000 + 1)
+    elif state.exists:
+        state.remove()
+    if out:
+        pdf = pd.DataFrame(out)
+        pdf["session_start"] = pd.to_datetime(pdf["session_start"], unit="us", utc=True)
+        pdf["session_end"] = pd.to_datetime(pdf["session_end"], unit="us", utc=True)
+        yield pdf[["householdId", "session_start", "session_end", "events", "titles", "deleted"]]
+
+
+def session_changes(events: DataFrame, watermark: str = "1 hour", buckets: int = SESSION_BUCKETS) -> DataFrame:
+    """Session upserts and tombstones for a stream of (householdId, event_time, contentId)."""
+    prepared = events.select("householdId", "event_time", "contentId",
+                             F.unix_micros("event_time").alias("t_us"),
+                             F.pmod(F.xxhash64("householdId"), F.lit(buckets)).alias("bucket"))
+    return (prepared.withWatermark("event_time", watermark).groupBy("bucket")
+            .applyInPandasWithState(_update, SESSION_ROWS, SESSION_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def latest_sessions(changes: DataFrame) -> DataFrame:
+    """Final sessions from emitted changes: newest row per key (by ``batch``), tombstones dropped."""
+    best = changes.groupBy("householdId", "session_start").agg(
+        F.max_by(F.struct("session_end", "events", "titles", "deleted"), "batch").alias("b"))
+    return best.where(~F.col("b.deleted")).select(
+        "householdId", "session_start", F.col("b.session_end").alias("session_end"),
+        F.col("b.events").alias("events"), F.col("b.titles").alias("titles"))

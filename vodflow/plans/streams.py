@@ -18,6 +18,7 @@ from vodflow.operators.decode import decode_events, provider_events
 from vodflow.operators.enrich import (CANONICAL_MAPPING_SQL, action_json, canonical_actions,
                                       join_catalog, select_catalog)
 from vodflow.operators.stateful import request_dedup_stream
+from vodflow.operators.stream_sessions import latest_sessions, session_changes
 from vodflow.plans import inputs
 from vodflow.plans.oracle import ENRICHED_SQL, event_time_sql
 from vodflow.operators.pipeline import build_actions
@@ -300,3 +301,24 @@ FROM (SELECT *, {event_time_sql('activityTimestamp')} AS event_time FROM ({ENRIC
 WHERE event_time IS NOT NULL AND (epoch_us(arrival) - epoch_us(event_time)) <= 7200000000
 GROUP BY 1, 2, 3
 """
+
+
+# --- viewing sessions on the stream ---------------------------------------------------------
+
+def run_session_stream(events: DataFrame, out: str, available_now: bool = True):
+    """Maintain sessions on a stream; each micro-batch's changes land in ``batch=<id>``."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/data/batch={batch_id}")
+
+    return start(session_changes(events), f"{out}/_checkpoint", foreach_batch=per_batch,
+                 available_now=available_now)
+
+
+def household_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewing sessions of the default provider's households, maintained on the message stream."""
+    out = work_folder(spark, "sessions_stream")
+    ev = with_activity_time(provider_events(decode_events(_message_stream(spark, folder), keep=[]),
+                                            inputs.DEFAULT_PROVIDER))
+    ev = ev.where(F.col("householdId").isNotNull() & F.col("event_time").isNotNull())
+    run_session_stream(ev, out).awaitTermination()
+    return latest_sessions(spark.read.parquet(f"{out}/data"))
