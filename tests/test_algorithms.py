@@ -94,8 +94,9 @@ def test_connected_components_brute_force(spark):
     want = {n: min(g) for g in groups.values() for n in g}
     e = spark.createDataFrame(edges, "src string, dst string")
     v = spark.createDataFrame([(n,) for n in nodes], "node string")
-    got = {r.node: r.component for r in connected_components(e, v).collect()}
-    assert got == want
+    for shortcut in (False, True):
+        got = {r.node: r.component for r in connected_components(e, v, shortcut=shortcut).collect()}
+        assert got == want
 
 
 def test_minhash_estimates_close_to_exact(spark):

@@ -10,12 +10,14 @@ log = logging.getLogger(__name__)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+                         checkpoint_every: int = 3, shortcut: bool = False) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has (src, dst) string columns, ``nodes`` a ``node`` column. Each round every
-    node takes the smallest label among itself and its neighbours, then the label of its
-    label (pointer jumping, so long chains collapse in few rounds); the round's changes
+    node takes the smallest label among itself and its neighbours; with ``shortcut`` it
+    then also takes the label of its label (pointer jumping: long chains collapse in
+    logarithmically many rounds, at the cost of one more join per round, which does not
+    pay off on shallow graphs such as user-household-device links); the round's changes
     are counted and the loop stops when none change. Every few rounds the labels are
     checkpointed to the session's checkpoint folder, so the lineage stays short and a
     lost executor only repeats the rounds since then; in between they are cached.
@@ -33,12 +35,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int
         hooked = (labels.join(offers.withColumnRenamed("dst", "node"), "node", "left")
                   .select("node", F.col("label").alias("old"),
                           F.least("label", F.coalesce("offer", "label")).alias("label")))
-        # Shortcut: a node also takes its label's label (a node of the same component with a
-        # smaller or equal name), which halves label chains each round.
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        nxt = (hooked.join(parent, "label", "left")
-                     .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
-                     .select("node", "label", (F.col("label") < F.col("old")).alias("changed")))
+        if shortcut:
+            # a node also takes its label's label: a node of the same component whose name
+            # is not larger, which halves label chains each round
+            parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+            hooked = (hooked.join(parent, "label", "left")
+                      .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        nxt = hooked.select("node", "label", (F.col("label") < F.col("old")).alias("changed"))
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
         changed = nxt.where("changed").count()
         if cached is not None:
