@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, functions as F
@@ -11,8 +10,6 @@ from vodflow.functions.jsonpack import json_of
 from vodflow.functions.keys import content_key
 from vodflow.schemas import ACTION_FIELDS, CATALOG_COLUMNS
 
-log = logging.getLogger(__name__)
-
 # Catalogs up to this size (bytes of their four text columns) are broadcast to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Per-row overhead added to the text bytes when sizing a catalog for broadcast.
