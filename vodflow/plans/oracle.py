@@ -127,3 +127,30 @@ SELECT "partition", "offset", requestId, contentId, qsversionid, uuid, feingenre
 """
 
 ENRICHED_ROWS_SQL = f"SELECT {EVENT_COLUMNS_SQL}, qsversionid, uuid, feingenre, beitragmrgid FROM ({ENRICHED_SQL})"
+
+# JSON text of the actions: keys in wire order, NULL fields omitted.
+ACTION_JSON_SQL = f"""
+SELECT CAST(json_merge_patch('{{}}', to_json(struct_pack(territory, proposition, "timestamp", actionType,
+       sourceId, deviceId, uuid, "language", videoId, genre, channel))) AS VARCHAR) AS value
+FROM ({PLAYBACK_ACTIONS_SQL})
+"""
+
+# Normalised JSON of every decoded message: schema order, NULL fields (nested ones too) omitted.
+EVENTS_JSON_SQL = f"""
+SELECT "partition", "offset", CAST(json_merge_patch('{{}}', to_json(struct_pack({EVENT_COLUMNS_SQL}))) AS VARCHAR) AS value
+FROM ({DECODED_EVENTS_SQL})
+"""
+
+# Landing-folder lines replayed as compact JSON of the 11 fields; blank lines give nothing,
+# lines that are not one JSON object give '{{}}'.
+REPLAY_JSON_SQL = """
+SELECT CAST(json_merge_patch('{}', to_json(struct_pack(
+         territory := json_extract_string(j, '$.territory'), proposition := json_extract_string(j, '$.proposition'),
+         "timestamp" := json_extract_string(j, '$.timestamp'), actionType := json_extract_string(j, '$.actionType'),
+         sourceId := json_extract_string(j, '$.sourceId'), deviceId := json_extract_string(j, '$.deviceId'),
+         uuid := json_extract_string(j, '$.uuid'), "language" := json_extract_string(j, '$.language'),
+         videoId := json_extract_string(j, '$.videoId'), genre := json_extract_string(j, '$.genre'),
+         channel := json_extract_string(j, '$.channel')))) AS VARCHAR) AS value
+FROM (SELECT CASE WHEN json_valid(value) THEN (CASE WHEN json_type(value) = 'OBJECT' THEN value END) END AS j
+      FROM action_lines WHERE NOT regexp_full_match(value, '\\s*'))
+"""
