@@ -11,7 +11,8 @@ from vodflow.operators.avro import (avro_messages, conform, parse_action_lines,
 from vodflow.operators.decode import quarantine
 from vodflow.operators.landing import decoded_landing_rows, merge_new_identities
 from vodflow.plans import inputs
-from vodflow.plans.oracle import DECODED_EVENTS_SQL, EVENT_COLUMNS_SQL, PLAYBACK_ACTIONS_SQL, event_time_sql
+from vodflow.plans.oracle import (DECODED_EVENTS_SQL, EVENT_COLUMNS_SQL, PLAYBACK_ACTIONS_SQL, TIMED_ACTIONS_SQL,
+                                  event_time_sql)
 from vodflow.schemas import ACTION_FIELDS, ACTION_TYPES, EVENT_FIELDS
 from vodflow.session import work_folder
 from vodflow.sources.tables import read_table
@@ -155,3 +156,10 @@ SELECT DISTINCT topic, "partition", "offset", arrival, CAST(arrival AS DATE) AS
        {EVENT_COLUMNS_SQL}
 FROM ({DECODED_EVENTS_SQL})
 """
+
+# DuckDB: the exported rows as reading the folder back must give them.
+ACTIONS_PARTITIONED_EXPORT_SQL = f"""
+SELECT territory, proposition, "timestamp", actionType, sourceId, deviceId, uuid, "language", videoId, genre,
+       channel, day AS event_day
+FROM ({TIMED_ACTIONS_SQL})
+"""
