@@ -1,7 +1,8 @@
 """Command line for the main jobs, for spark-submit or ``python -m vodflow``.
 
     python -m vodflow actions --messages M --catalog C --catalog-format csv --output O [--provider P]
-    python -m vodflow actions-stream --messages M --catalog C --output O [--servers S --topic T] [--continuous]
+    python -m vodflow actions-stream (--messages M | --from-servers S --from-topic T) --catalog C --output O
+                                     [--servers S --topic T] [--continuous]
     python -m vodflow replay --landing L --output O [--servers S --topic T] [--continuous]
     python -m vodflow land --messages M --table T --quarantine Q
 
@@ -26,8 +27,11 @@ def main(argv: list[str] | None = None) -> None:
     s = sub.add_parser("actions-stream", help="stream: messages -> action JSON messages")
     r = sub.add_parser("replay", help="stream: landing-folder action files -> compact JSON messages")
     m = sub.add_parser("land", help="merge messages into the decoded events table")
+    a.add_argument("--messages", required=True)
+    s.add_argument("--messages", help="folder of captured message files")
+    s.add_argument("--from-servers", help="message bus to read the playback topic from")
+    s.add_argument("--from-topic", help="playback topic, read from the earliest offset")
     for p in (a, s):
-        p.add_argument("--messages", required=True)
         p.add_argument("--catalog", required=True)
         p.add_argument("--catalog-format", default="parquet")
         p.add_argument("--output", required=True)
@@ -48,9 +52,12 @@ def main(argv: list[str] | None = None) -> None:
         playback.run_actions_job(spark, args.messages, args.catalog, args.output, args.provider,
                                  args.catalog_format)
     elif args.job == "actions-stream":
+        if not args.messages and not (args.from_servers and args.from_topic):
+            ap.error("actions-stream needs --messages or --from-servers with --from-topic")
         streams.run_actions_stream(spark, args.messages, args.catalog, args.output, args.provider,
                                    args.catalog_format, args.topic, args.servers,
-                                   available_now=not args.continuous).awaitTermination()
+                                   available_now=not args.continuous, source_servers=args.from_servers,
+                                   source_topic=args.from_topic).awaitTermination()
     elif args.job == "replay":
         streams.run_action_replay(spark, args.landing, args.output, args.topic, args.servers,
                                   available_now=not args.continuous).awaitTermination()

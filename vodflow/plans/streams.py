@@ -25,7 +25,7 @@ from vodflow.plans.oracle import ENRICHED_SQL, event_time_sql
 from vodflow.schemas import ACTION_FIELDS, ACTION_SCHEMA, CATALOG_COLUMNS, EVENT_FIELDS, MESSAGE_SCHEMA
 from vodflow.session import work_folder
 from vodflow.sources.catalog import read_catalog
-from vodflow.sources.messages import stream_message_table
+from vodflow.sources.messages import kafka_topic_stream, stream_message_table
 from vodflow.sources.tables import table_path
 from vodflow.sources.text import stream_lines
 from vodflow.streaming.runner import publish_to_topic, run_to_end, sql_over_stream, start
@@ -51,16 +51,22 @@ def actions_stream(messages: DataFrame, catalog: DataFrame, provider: str) -> Da
     return build_actions(messages, catalog, provider)
 
 
-def run_actions_stream(spark: SparkSession, messages_path: str, catalog_path: str, out: str,
+def run_actions_stream(spark: SparkSession, messages_path: str | None, catalog_path: str, out: str,
                        provider: str = inputs.DEFAULT_PROVIDER, catalog_format: str = "parquet",
                        topic: str = "viewing-actions", bootstrap_servers: str | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, source_servers: str | None = None,
+                       source_topic: str | None = None):
     """Start the stream: publish each new action's JSON (key NULL) with its own checkpoint.
 
-    With ``bootstrap_servers`` the values go to the topic on the message bus; otherwise
-    they are captured under ``out``/topic. Progress lives in ``out``/_checkpoint.
+    Messages come from ``source_topic`` on ``source_servers`` (every partition from the
+    earliest offset) or, without them, from message files under ``messages_path``. With
+    ``bootstrap_servers`` the values go to the topic on the message bus; otherwise they
+    are captured under ``out``/topic. Progress lives in ``out``/_checkpoint.
     """
-    messages = stream_message_table(spark, messages_path)
+    if source_servers and source_topic:
+        messages = kafka_topic_stream(spark, source_servers, source_topic)
+    else:
+        messages = stream_message_table(spark, messages_path)
     catalog = read_catalog(spark, catalog_path, catalog_format)
     values = action_json(actions_stream(messages, catalog, provider)).withColumn(
         "key", F.lit(None).cast("binary")).withColumn("value", F.encode("value", "UTF-8"))
