@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     r = sub.add_parser("replay", help="stream: landing-folder action files -> compact JSON messages")
     m = sub.add_parser("land", help="merge messages into the decoded events table")
     a.add_argument("--messages", required=True)
+    a.add_argument("--quarantine", help="folder for messages that cannot be decoded")
     s.add_argument("--messages", help="folder of captured message files")
     s.add_argument("--from-servers", help="message bus to read the playback topic from")
     s.add_argument("--from-topic", help="playback topic, read from the earliest offset")
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"vodflow-{args.job}")
     if args.job == "actions":
         playback.run_actions_job(spark, args.messages, args.catalog, args.output, args.provider,
-                                 args.catalog_format)
+                                 args.catalog_format, quarantine_path=args.quarantine)
     elif args.job == "actions-stream":
         if not args.messages and not (args.from_servers and args.from_topic):
             ap.error("actions-stream needs --messages or --from-servers with --from-topic")

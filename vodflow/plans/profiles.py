@@ -13,6 +13,7 @@ from vodflow.operators.offsets import offset_gaps as gaps_of
 from vodflow.plans import inputs
 from vodflow.plans.oracle import DECODED_EVENTS_SQL as _EV, TIMED_EVENTS_SQL as _TEV
 from vodflow.schemas import EVENT_FIELDS
+from vodflow.session import work_folder
 
 POS_ARRIVAL = ("partition", "offset", "timestamp")
 
@@ -91,8 +92,11 @@ def unknown_event_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def playback_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages whose payload cannot be decoded, with position, reason and raw text."""
-    return quarantine(inputs.messages(spark, folder))
+    """Messages whose payload cannot be decoded, with position, reason and raw text, written
+    to their own folder and read back."""
+    out = work_folder(spark, "quarantine")
+    quarantine(inputs.messages(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("partition", "offset", "reason", "raw")
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
