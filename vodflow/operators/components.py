@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph, by iterated min-label propagation."""
+"""Connected components of an undirected graph, by alternating star contractions."""
 
 from __future__ import annotations
 
@@ -9,46 +9,43 @@ from pyspark.sql import DataFrame, functions as F
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int = 100,
-                         checkpoint_every: int = 3, shortcut: bool = False) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours to the smallest node it knows."""
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    smallest = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("root"))
+    return (both.where(F.col("lo") > F.col("hi")).join(smallest, "hi")
+            .select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node links itself and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("root"))
+    moved = (links.join(smallest, "hi").where(F.col("lo") != F.col("root"))
+             .select(F.col("lo").alias("hi"), F.col("root").alias("lo")))
+    return moved.unionByName(smallest.select("hi", F.col("root").alias("lo"))).distinct()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` has (src, dst) string columns, ``nodes`` a ``node`` column. Each round every
-    node takes the smallest label among itself and its neighbours; with ``shortcut`` it
-    then also takes the label of its label (pointer jumping: long chains collapse in
-    logarithmically many rounds, at the cost of one more join per round, which does not
-    pay off on shallow graphs such as user-household-device links); the round's changes
-    are counted and the loop stops when none change. Every few rounds the labels are
-    checkpointed to the session's checkpoint folder, so the lineage stays short and a
-    lost executor only repeats the rounds since then; in between they are cached.
-    Neighbour minima aggregate map-side, so a hub node with many links does not gather
-    them into one task.
+    ``edges`` has (src, dst) columns, ``nodes`` a ``node`` column of the same type; NULL ends
+    link nothing. Each round replaces the links by fewer, shorter ones that keep the same
+    components (a long chain halves), and the loop runs until a round changes nothing: every
+    node then links straight to the smallest of its component. The links of each round are
+    checkpointed to the session's checkpoint folder, so the lineage stays short and a lost
+    executor repeats one round at most. Minima combine map-side, so a hub node with many
+    links is not gathered into one task.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    cached = None
-    for i in range(max_iterations):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy("dst").agg(F.min("label").alias("offer")))
-        hooked = (labels.join(offers.withColumnRenamed("dst", "node"), "node", "left")
-                  .select("node", F.col("label").alias("old"),
-                          F.least("label", F.coalesce("offer", "label")).alias("label")))
-        if shortcut:
-            # a node also takes its label's label: a node of the same component whose name
-            # is not larger, which halves label chains each round
-            parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-            hooked = (hooked.join(parent, "label", "left")
-                      .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        nxt = hooked.select("node", "label", (F.col("label") < F.col("old")).alias("changed"))
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
-        changed = nxt.where("changed").count()
-        if cached is not None:
-            cached.unpersist()
-        cached = nxt if nxt.is_cached else None
-        labels = nxt.select("node", "label")
-        log.info("components round %d: %d labels changed", i + 1, changed)
-        if changed == 0:
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct().checkpoint())
+    seen, rounds = None, 0
+    while True:
+        mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if mark[0] == 0 or mark == seen:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        seen, rounds = mark, rounds + 1
+        links = _small_star(_large_star(links)).checkpoint()
+        log.info("components round %d: %d links", rounds, mark[0])
+    labels = links.select(F.col("hi").alias("node"), "lo")
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("lo", "node").alias("component")))
