@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vodflow.llm.tables import free_name, saved, text_or_empty
 from vodflow.sources.tables import read_table
@@ -111,8 +111,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keyed = docs.withColumns({own_id: i, own_hash: F.xxhash64(text), text_col: text})
     lost = lost.select(bare("id").alias(own_id), bare("text_hash").alias(own_hash), bare("lost").alias(own_lost))
     joined = keyed.join(lost, [own_id, own_hash], "left").select(*[bare(f"`{c}`") for c in docs.columns], own_lost)
-    schema = StructType(docs.schema.fields[:]).add(n_lines, LongType()).add(n_dropped, LongType())
-    return joined.mapInArrow(_without_lost(docs.columns.index(text_col), min_chars), schema)
+    # Columns go through the task by position, as their names may be anything.
+    fields = [StructField(str(k), f.dataType) for k, f in enumerate(docs.schema.fields)]
+    schema = StructType([*fields, StructField("n", LongType()), StructField("d", LongType())])
+    cut = joined.toDF(*map(str, range(len(fields) + 1))).mapInArrow(_without_lost(docs.columns.index(text_col), min_chars), schema)
+    return cut.toDF(*docs.columns, n_lines, n_dropped)
 
 
 def _without_lost(at: int, min_chars: int):
@@ -132,7 +135,7 @@ def _without_lost(at: int, min_chars: int):
                     n_dropped.append(total - kept)
                 columns = part.columns[:-1]
                 columns[at] = pa.array(texts, pa.string())
-                names = [str(k) for k in range(len(columns) + 2)]
+                names = [*map(str, range(len(columns))), "n", "d"]
                 yield pa.record_batch([*columns, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], names)
     return drop
 
