@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from vodflow.session import work_folder
 
@@ -32,3 +36,26 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted = "_" + wanted
     return wanted
+
+
+def add_in_tasks(docs: DataFrame, source_col: str, added: dict[str, DataType],
+                 start: Callable[[], Callable[[pa.Array], list[pa.Array]]], rows: int = 500) -> DataFrame:
+    """``docs`` plus columns that Python tasks compute from ``source_col``.
+
+    ``start`` is called once in each task and returns the function that maps up to ``rows`` values
+    to one array for each name in ``added``. Names taken in ``docs`` get underscores in front. Inside
+    the tasks columns are named by position, as those of ``docs`` may have any names.
+    """
+    fields = [StructField(str(k), f.dataType) for k, f in enumerate(docs.schema.fields)]
+    new = [StructField(str(len(fields) + k), kind) for k, kind in enumerate(added.values())]
+    names, at = [str(k) for k in range(len(fields) + len(new))], docs.columns.index(source_col)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for batch in batches:
+            for first in range(0, batch.num_rows, rows):
+                part = batch.slice(first, rows)
+                yield pa.record_batch([*part.columns, *compute(part.column(at))], names)
+
+    out = docs.toDF(*names[:len(fields)]).mapInArrow(scan, StructType([*fields, *new]))
+    return out.toDF(*docs.columns, *(free_name(docs, name) for name in added))
