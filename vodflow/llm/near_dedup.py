@@ -128,7 +128,7 @@ def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, percent: int, miss:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80, miss: float = 1e-6) -> DataFrame:
-    """One row per row of ``docs``: id, n_shingles, component_id and kept.
+    """One row per row of ``docs``: id, text_hash, n_shingles, component_id and kept.
 
     Texts are linked if their sets of ``width``-word shingles (A-Z in lower case, words between
     blanks) have 100 * intersection >= ``percent`` * union; a component is what links reach, and its
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = first_ids.join(least, "component").select(F.col("node").alias("of_node"), "component_id")
     found = sketches.drop("bands").join(labels, F.col("node") == F.col("of_node"), "left")
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+    return found.select(F.col("id").alias(id_col), "text_hash", "n_shingles", component.alias("component_id"),
                         F.col("id").eqNullSafe(component).alias("kept"))
 
 
@@ -207,4 +207,4 @@ def _verified(rows: DataFrame, members: DataFrame, width: int, percent: int, mis
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, on four-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"), width=4)
+    return near_duplicates(read_table(spark, folder, "documents"), width=4).drop("text_hash")

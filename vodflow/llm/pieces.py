@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
@@ -31,10 +34,8 @@ class PieceModel:
     text are read from the table backwards.
     """
 
-    def __init__(self, model_file: str) -> None:
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    def __init__(self, content: bytes) -> None:
+        model = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.end_id = model.eos_id()
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
@@ -151,19 +152,15 @@ class PieceModel:
         return re.sub("[\udc80-\udcff]", "\ufffd", data.decode("utf-8", "surrogateescape"))
 
 
-_LOADED: dict[str, PieceModel] = {}
-
+@lru_cache(maxsize=1)
+def _model(content: bytes) -> PieceModel:
+    """The model of a worker process, which its tasks share."""
+    return PieceModel(content)
 
-def _model(name: str, content: bytes) -> PieceModel:
-    """The model of a worker process, built once from the content that the tasks carry."""
-    if name not in _LOADED:
-        import tempfile
 
-        with tempfile.NamedTemporaryFile(suffix=".model") as file:
-            file.write(content)
-            file.flush()
-            _LOADED[name] = PieceModel(file.name)
-    return _LOADED[name]
+def _broadcast_model(docs: DataFrame, model_file: str) -> Broadcast:
+    with open(model_file, "rb") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
@@ -173,10 +170,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> D
     each UTF-8 byte. Other columns pass unchanged; an empty table gives no rows. The model file
     (below 1 MB) is read on the driver and sent along with the tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model_file, open(model_file, "rb").read()))
+    shared = _broadcast_model(docs, model_file)
 
     def start():
-        model = _model(*shared.value)
+        model = _model(shared.value)
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             encoded = [model.encode(text or "") for text in texts.to_pylist()]
@@ -192,10 +189,10 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "ids") ->
 
     NULL or no ids give empty text. Other columns pass unchanged.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast((model_file, open(model_file, "rb").read()))
+    shared = _broadcast_model(encoded, model_file)
 
     def start():
-        model = _model(*shared.value)
+        model = _model(shared.value)
         return lambda lists: [pa.array([model.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else ""
                                         for ids in lists], pa.string())]
 

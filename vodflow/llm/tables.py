@@ -30,6 +30,13 @@ def fold_of(id_col: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
 
 
+def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose id and text hash are not among those of ``dropped`` (id, text_hash); NULL ids match too."""
+    gone = dropped.select(F.col(id_col).alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
+    same = docs[id_col].eqNullSafe(gone["gone_id"]) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == gone["gone_hash"])
+    return docs.join(gone, same, "left_anti")
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}
