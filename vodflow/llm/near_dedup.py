@@ -21,6 +21,7 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 36  # signature positions that each round of verification adds
 CHUNK_BYTES = 1 << 20
 BLOCK_NODES, BLOCK_SHINGLES = 1500, 3_000_000
+BROADCAST_MEMBERS = 500_000  # some 50 MB
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, HASHES), np.uint32)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -187,6 +188,8 @@ def _verified(rows: DataFrame, members: DataFrame, width: int, percent: int, mis
         F.count(F.lit(1)) / BLOCK_NODES, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = members.join(sizes, "cluster").withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
     placed = placed.withColumnsRenamed({"id": "of_id", "text_hash": "of_hash"})
+    if members.count() <= BROADCAST_MEMBERS:  # more of them meet the texts in a shuffle
+        placed = F.broadcast(placed)
     texts = rows.join(placed, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")))
     dealt = texts.select("node", "text", "cluster", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("node", "text", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
