@@ -17,7 +17,7 @@ from vodflow.sources.tables import read_table
 FREQUENT, CLASSES = 64, 7
 CONTEXTS = CLASSES + 1  # the last one: no frequent word yet
 CLASS_SAMPLE = 4_000
-TOKENS_PER_ROW = 3_000_000
+TOKENS_PER_ROW = 2_000_000
 SEATED_ONE_BY_ONE = 32
 STRENGTH = 1.0
 UNKNOWN_SHARE = 0.5  # of what is left for words that no restaurant serves
@@ -262,7 +262,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                    .withColumn("row", F.monotonically_increasing_id()), "tokens")
     places = tokens.select("row", F.posexplode(F.arrays_zip("words", "contexts", "uses")).alias("number", "of"))
     places = places.select("row", "number", F.col("of.words").alias("word"), F.col("of.contexts").alias("context"), F.col("of.uses").alias("uses"))
-    vocabulary = saved(places.groupBy("word").agg(*[
+    # A word has a few rows for each row of tokens, so there is nothing to combine before the shuffle.
+    vocabulary = saved(places.select("word", "context", "uses").repartition("word").groupBy("word").agg(*[
         F.sum(F.when(F.col("context") == k, F.col("uses")).otherwise(0)).alias(f"u{k}") for k in range(CONTEXTS)]), "vocabulary")
     model, chain = fit_restaurants(vocabulary)
     trained = int(chain[0].customers[-1])
