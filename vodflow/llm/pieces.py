@@ -20,7 +20,7 @@ from vodflow.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS, CACHED_PAIRS = 250_000, 1_000_000
+CACHED_WORDS, CACHED_PAIRS = 500_000, 1_000_000
 
 
 class PieceModel:
