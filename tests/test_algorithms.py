@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vodflow.operators.components import connected_components
 from vodflow.operators.minhash import signatures, similar_pairs
 from vodflow.operators.offsets import offset_gaps
-from vodflow.operators.stateful import request_dedup_batch, request_dedup_stream
+from vodflow.operators.redelivery import drop_redeliveries
 from vodflow.plans import activity, inputs, profiles, recommend
 from vodflow.streaming.runner import run_to_end
 
@@ -63,15 +63,15 @@ def test_request_dedup_batch_and_stream(spark):
     df = spark.createDataFrame(rows, schema)
     def norm(rs):
         return sorted(((r[0], r[1], r[2], r[3]) for r in rs), key=repr)
-    assert norm(request_dedup_batch(df).collect()) == _dedup_brute(rows)
+    assert norm(drop_redeliveries(df).collect()) == _dedup_brute(rows)
     src = tempfile.mkdtemp(prefix="dedup-src-")
     ordered = sorted(rows, key=lambda r: (r[3], r[0], r[1]))
     for k in range(4):  # the input arrives as four files, in arrival order
         spark.createDataFrame(ordered[k * 11:(k + 1) * 11], schema).coalesce(1).write.mode("append").parquet(src)
     out = tempfile.mkdtemp(prefix="dedup-out-")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    run_to_end(request_dedup_stream(stream), os.path.join(out, "cp"), path=os.path.join(out, "data"))
-    assert norm(spark.read.parquet(os.path.join(out, "data")).collect()) == _dedup_brute(rows)
+    run_to_end(stream, os.path.join(out, "cp"), path=os.path.join(out, "data"))
+    assert norm(drop_redeliveries(spark.read.parquet(os.path.join(out, "data"))).collect()) == _dedup_brute(rows)
 
 
 def test_connected_components_brute_force(spark):
@@ -94,9 +94,8 @@ def test_connected_components_brute_force(spark):
     want = {n: min(g) for g in groups.values() for n in g}
     e = spark.createDataFrame(edges, "src string, dst string")
     v = spark.createDataFrame([(n,) for n in nodes], "node string")
-    for shortcut in (False, True):
-        got = {r.node: r.component for r in connected_components(e, v, shortcut=shortcut).collect()}
-        assert got == want
+    got = {r.node: r.component for r in connected_components(e, v).collect()}
+    assert got == want
 
 
 def test_minhash_estimates_close_to_exact(spark):
@@ -179,7 +178,7 @@ def test_events_merge_over_overlapping_runs(spark, folder, duck, tmp_path):
     sizes = []
     for m in (first, second, msgs):
         exports.merge_messages(spark, m, table, quarantine)
-        sizes.append(spark.read.parquet(table).count())
+        sizes.append((spark.read.parquet(table).count(), spark.read.json(quarantine).count()))
     assert sizes[1] == sizes[2]
     got = rows_of_spark(exports.read_landed(spark, table))
     a, b = diff(got, rows_of_duck(duck, exports.PLAYBACK_EVENTS_MERGE_SQL))
@@ -300,7 +299,6 @@ def test_action_stream_restart_adds_only_new_files(spark, folder, tmp_path):
 def test_stream_sessions_equal_batch_over_many_batches(spark, tmp_path):
     from vodflow.operators.sessions import sessionize
     from vodflow.plans import streams
-    from vodflow.operators.stream_sessions import latest_sessions
     rnd = random.Random(21)
     base = dt.datetime(2026, 3, 2)
     rows = []
@@ -310,9 +308,7 @@ def test_stream_sessions_equal_batch_over_many_batches(spark, tmp_path):
             t += dt.timedelta(minutes=rnd.choice([0, 3, 12, 29, 30, 31, 45, 90]))
             rows.append((h, t, rnd.choice(["x", "y", "z", None])))
     rows.sort(key=lambda r: r[1])
-    # deliver in six files; swap neighbours so some events arrive slightly out of order
-    for i in range(0, len(rows) - 1, 7):
-        rows[i], rows[i + 1] = rows[i + 1], rows[i]
+    rnd.shuffle(rows)  # delivered in six files, in any order
     schema = "householdId string, event_time timestamp, contentId string"
     src = str(tmp_path / "src")
     size = len(rows) // 6 + 1
@@ -321,6 +317,49 @@ def test_stream_sessions_equal_batch_over_many_batches(spark, tmp_path):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
     out = str(tmp_path / "out")
     streams.run_session_stream(stream, out).awaitTermination()
-    got = sorted(tuple(r) for r in latest_sessions(spark.read.parquet(f"{out}/data")).collect())
+    got = sorted(tuple(r) for r in streams.sessions_so_far(spark, out).collect())
     want = sorted(tuple(r) for r in sessionize(spark.createDataFrame(rows, schema)).collect())
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    names = [f"n{i:03d}" for i in range(250)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
+    got = connected_components(edges, spark.createDataFrame([(n,) for n in names], "node string")).collect()
+    assert len(got) == 250 and {r.component for r in got} == {"n000"}
+
+
+def test_streams_do_not_depend_on_how_messages_arrive(spark, folder, tmp_path):
+    """Topic partitions that advance one after the other give the batch results, in either order."""
+    from vodflow.plans import streams
+    from vodflow.sources.tables import read_table, stream_parquet
+    table = read_table(spark, folder, "playback_messages")
+    results = []
+    for order in ((0, 1), (1, 0)):
+        src, out = str(tmp_path / f"in{order[0]}"), str(tmp_path / f"out{order[0]}")
+        for k in order:
+            table.where(F.col("partition") % 2 == k).coalesce(1).write.mode("append").parquet(src)
+        stream = stream_parquet(spark, src, table.schema, max_files_per_trigger=1)
+        actions = streams.timed_actions_stream(stream, inputs.catalog(spark, folder), inputs.DEFAULT_PROVIDER)
+        streams.run_title_windows(actions, out).awaitTermination()
+        results.append(sorted(map(tuple, streams.window_counts(spark, f"{out}/data").collect()), key=repr))
+    assert results[0] == results[1] == sorted(map(tuple, streams.stream_title_windows(spark, folder).select(
+        "window_start", "window_end", "videoId", "plays").collect()), key=repr)
+
+
+def test_only_one_valid_object_decodes_and_the_rest_is_quarantined(spark):
+    """The payloads are made up, and most are damaged on purpose."""
+    from vodflow.operators.decode import decode_events, quarantine
+    good = ['{"provider":"V"}', ' {"provider":"V","x":[1,{"a":2}]} ']
+    bad = ['{"provider":"V"} trailing', '{"provider":"V"}{"provider":"V"}', '{"provider":"V"},{"provider":"V"}', '{"provider":"V"}]',
+           '{"provider":"V"}}', "{'provider':'V'}", '{"provider":NaN}', '{"provider":"a\tb"}', '[{"provider":"V"}]', "1", "null", '{"provider":"V"', ""]
+    rows = [(0, k, v.encode()) for k, v in enumerate(good + bad)]
+    messages = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    assert {r.offset for r in decode_events(messages).where("provider IS NOT NULL").collect()} == {0, 1}
+    assert {r.offset for r in quarantine(messages).collect()} == set(range(2, len(rows)))
+
+
+def test_lone_carriage_return_stays_in_its_line(spark, tmp_path):
+    from vodflow.sources.text import read_lines
+    (tmp_path / "a.txt").write_bytes(b"one\rtwo\nthree\r\n")
+    assert sorted(r.value for r in read_lines(spark, str(tmp_path)).collect()) == ["one\rtwo", "three\r"]

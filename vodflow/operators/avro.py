@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.avro.functions import to_avro
 
+from vodflow.functions.jsonpack import one_object
 from vodflow.functions.timeformats import with_activity_time
 from vodflow.schemas import (ACTION_FIELDS, ACTION_SCHEMA, ACTION_TYPES, AVRO_ACTION_SCHEMA_JSON,
                              AVRO_REQUIRED_FIELDS)
 
 # Field that receives the raw text of a line Spark's JSON parser rejects.
-_CORRUPT = "__corrupt_line"
 # Spark's built-in Avro file format, addressed by class so no extra package is needed.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -51,17 +51,12 @@ def parse_action_lines(lines: DataFrame, keep: list[str] = ("file_path", "line_n
     """JSON action lines -> the 11 text fields; blank lines give nothing.
 
     Names match case-sensitively, other keys are ignored, a number or object given for
-    a field becomes its JSON text, and a line that is not one valid JSON object (a
-    truncated one included) has every field NULL. The line is parsed once, inside a
-    generator; only lines the parser flagged are checked again.
+    a field becomes its JSON text, and a line that is not exactly one valid JSON object has
+    every field NULL. The line is parsed once, inside a generator.
     """
     keep = list(keep)
     nonblank = lines.where(~F.col("value").rlike(r"^\s*\z"))
-    schema = T.StructType(ACTION_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = nonblank.select(*keep, "value", F.inline(F.array(
-        F.from_json("value", schema, {"columnNameOfCorruptRecord": _CORRUPT}))))
-    whole = F.col(_CORRUPT).isNull() | F.json_object_keys("value").isNotNull()
-    return parsed.select(*keep, *[F.when(whole, F.col(c)).alias(c) for c in ACTION_FIELDS])
+    return nonblank.select(*keep, F.inline(one_object(F.col("value"), ACTION_SCHEMA))).select(*keep, *ACTION_FIELDS)
 
 
 def write_avro(records: DataFrame, path: str, mode: str = "overwrite") -> None:

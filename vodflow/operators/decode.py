@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
+from vodflow.functions.jsonpack import one_object
 from vodflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
 POSITION = ["partition", "offset"]
@@ -17,35 +18,19 @@ def message_text(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFra
                            F.col("value").cast("string").alias("value"))
 
 
-# Field that receives the raw text of a payload Spark's JSON parser rejects.
-_CORRUPT = "__corrupt_payload"
-_PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
-
-
 def event_struct(value: Column | str = "value") -> Column:
-    """Parse a message value with the fixed 22-field event schema (never inferred).
+    """A message value parsed with the fixed 22-field event schema (never inferred).
 
-    The result has the 22 fields plus a marker field that is set when the parser
-    rejected (part of) the payload. Use ``event_fields`` to read the fields.
+    NULL unless the value is exactly one valid JSON object. Names match case-sensitively and
+    unknown names are ignored. A number, boolean, object or array given for a text field becomes
+    its JSON text. A geoIP that is not an object becomes NULL while the other fields are kept.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.get(_event_array(value), F.lit(0))
 
 
-def event_fields(value: Column | str = "value") -> list[Column]:
-    """The 22 decoded fields, over the columns produced by ``inline`` of ``event_struct``.
-
-    Names match case-sensitively and unknown names are ignored. A number, boolean, object
-    or array given for a text field becomes its JSON text. A geoIP that is not an object
-    becomes NULL while the other fields are kept. NULL, empty or invalid payloads (a
-    truncated object included), and payloads that are not objects, give all fields NULL.
-    Only payloads the parser flagged are checked a second time for being one valid
-    object, so the common case parses once.
-    """
+def _event_array(value: Column | str) -> Column:
     v = F.col(value) if isinstance(value, str) else value
-    whole = F.col(_CORRUPT).isNull() | F.json_object_keys(v.cast("string")).isNotNull()
-    return [F.when(whole, F.col(n)).alias(n) for n in EVENT_FIELDS]
+    return one_object(v.cast("string"), EVENT_SCHEMA)
 
 
 def decode_events(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
@@ -55,8 +40,8 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFr
     on decoded fields cannot be pushed beneath; so each payload is parsed exactly once
     however many predicates and columns later steps use.
     """
-    parsed = messages.select(*keep, "value", F.inline(F.array(event_struct("value"))))
-    return parsed.select(*keep, *event_fields("value"))
+    parsed = messages.select(*keep, F.inline(_event_array("value")))
+    return parsed.select(*keep, *EVENT_FIELDS)
 
 
 def provider_events(events: DataFrame, provider: str) -> DataFrame:
@@ -67,7 +52,7 @@ def provider_events(events: DataFrame, provider: str) -> DataFrame:
 def object_keys(value: Column | str = "value") -> Column:
     """Top-level keys of a JSON object payload; NULL when it is not one valid object."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v.cast("string"))
+    return F.when(event_struct(v).isNotNull(), F.json_object_keys(v.cast("string")))
 
 
 def with_decode_verdict(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
@@ -80,11 +65,12 @@ def with_decode_verdict(messages: DataFrame, keep: Sequence[str] = POSITION) ->
     """
     text = F.col("value").cast("string")
     raw_geo = F.get_json_object(text, "$.geoIP")
-    parsed_geo = event_struct(text).getField("geoIP")
+    event = F.col("__event")
     reason = (F.when(text.isNull() | (F.length(text) == 0), F.lit("empty"))
-              .when(F.json_object_keys(text).isNull(), F.lit("malformed"))
-              .when(raw_geo.isNotNull() & parsed_geo.isNull(), F.lit("bad_field")))
-    return messages.select(*keep, "value", reason.alias("reason"))
+              .when(event.isNull(), F.lit("malformed"))
+              .when(raw_geo.isNotNull() & event["geoIP"].isNull(), F.lit("bad_field")))
+    parsed = messages.select(*keep, "value", F.explode(_event_array("value")).alias("__event"))
+    return parsed.select(*keep, "value", reason.alias("reason"))
 
 
 def quarantine(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vodflow.functions.timeutil import utc_date
@@ -21,23 +22,30 @@ def decoded_landing_rows(messages: DataFrame) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there are files at ``path``. Any error but a missing path is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        return bool(spark.read.format("binaryFile").load(path).limit(1).select("path").collect())
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
-def merge_new_identities(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append the rows whose identity the table at ``path`` does not hold yet.
+def new_messages(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
+    """Messages whose identity the table at ``path`` does not hold yet.
 
     The anti-join also matches on arrival_day, the table's partition column (equal
     identities have equal arrivals), so dynamic partition pruning reads only the days
-    the new rows fall in. The table's files are listed when the job is planned, so the
-    append never reads what it writes; the job commit makes the new files visible at
-    once, so a failed run adds nothing and can simply be rerun.
+    the messages fall in. The table's files are listed here, so a later append never reads
+    what it writes.
     """
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*IDENTITY, "arrival_day")
-        rows = rows.join(existing, IDENTITY + ["arrival_day"], "left_anti")
-    rows.write.mode("append").partitionBy("arrival_day").parquet(path)
+    if not table_exists(spark, path):
+        return messages
+    existing = spark.read.parquet(path).select(*IDENTITY, "arrival_day")
+    dated = messages.withColumn("arrival_day", utc_date("timestamp"))
+    return dated.join(existing, IDENTITY + ["arrival_day"], "left_anti").select(messages.columns)
+
+
+def land(rows: DataFrame, path: str) -> None:
+    """Append decoded rows, clustered by day; the job commit makes all new files visible at once."""
+    rows.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(path)

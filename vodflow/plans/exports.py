@@ -9,7 +9,7 @@ from vodflow.functions.timeutil import utc_date
 from vodflow.operators.avro import (avro_messages, conform, parse_action_lines, read_avro, rejects,
                                     with_contract_check, write_avro)
 from vodflow.operators.decode import quarantine
-from vodflow.operators.landing import decoded_landing_rows, merge_new_identities
+from vodflow.operators.landing import decoded_landing_rows, land, new_messages
 from vodflow.plans import inputs
 from vodflow.plans.oracle import (DECODED_EVENTS_SQL, EVENT_COLUMNS_SQL, PLAYBACK_ACTIONS_SQL, TIMED_ACTIONS_SQL,
                                   event_time_sql)
@@ -129,11 +129,12 @@ ACTION_AVRO_REJECTS_SQL = f"SELECT file_path, line_no, reason FROM ({_checked_sq
 def merge_messages(spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Land messages into the decoded events table, inserting only new identities.
 
-    Undecodable messages are also written to ``quarantine_path`` (position, reason, raw
-    text). Merging the same or an overlapping input again adds nothing.
+    New messages that can't be decoded are also written to ``quarantine_path`` (position, reason, raw
+    text). Merging the same or an overlapping input again adds nothing to either.
     """
+    messages = new_messages(spark, messages, table_path)
     quarantine(messages, keep=["topic", "partition", "offset"]).write.mode("append").json(quarantine_path)
-    merge_new_identities(spark, decoded_landing_rows(messages), table_path)
+    land(decoded_landing_rows(messages), table_path)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:

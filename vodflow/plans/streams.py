@@ -18,8 +18,8 @@ from vodflow.operators.decode import decode_events, provider_events
 from vodflow.operators.enrich import (CANONICAL_MAPPING_SQL, action_json, canonical_actions,
                                       join_catalog, select_catalog)
 from vodflow.operators.pipeline import build_actions
-from vodflow.operators.stateful import request_dedup_stream
-from vodflow.operators.stream_sessions import latest_sessions, session_changes
+from vodflow.operators.redelivery import drop_redeliveries
+from vodflow.operators.sessions import sessionize
 from vodflow.plans import inputs
 from vodflow.plans.oracle import ENRICHED_SQL, event_time_sql
 from vodflow.schemas import ACTION_FIELDS, ACTION_SCHEMA, CATALOG_COLUMNS, EVENT_FIELDS, MESSAGE_SCHEMA
@@ -210,19 +210,13 @@ def playback_events_json_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Drop actions whose event time is more than this before their own arrival.
 LATE_LIMIT_SECONDS = 2 * 3600
-# Watermark delay on event time: the late limit plus slack for event times that claim to
-# be ahead of arrival, so no action within the limit is ever behind the watermark.
-WINDOW_WATERMARK = "3 hours"
-
 
 def title_windows(actions_with_times: DataFrame) -> DataFrame:
-    """Plays per (UTC hour window, videoId), late actions dropped, state bounded by a watermark."""
+    """Plays per (UTC hour window, videoId) of a bounded set of actions, late actions dropped."""
     a = actions_with_times.where(
         F.col("event_time").isNotNull()
         & (seconds_between("arrival", "event_time") <= F.lit(LATE_LIMIT_SECONDS)))
-    g = (a.withWatermark("event_time", WINDOW_WATERMARK)
-          .groupBy(F.window("event_time", "1 hour").alias("w"), "videoId")
-          .agg(F.count(F.lit(1)).alias("plays")))
+    g = a.groupBy(F.window("event_time", "1 hour").alias("w"), "videoId").agg(F.count(F.lit(1)).alias("plays"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "videoId", "plays")
 
@@ -235,28 +229,21 @@ def timed_actions_stream(messages: DataFrame, catalog: DataFrame, provider: str)
     return with_activity_time(acts, "activityTimestamp", "layout_no", "event_time")
 
 
-def run_title_windows(stream: DataFrame, out: str, available_now: bool = True):
-    """Run the windowed count in update mode; each micro-batch's changed windows land in
-    their own ``batch=<id>`` folder (overwritten if the batch is replayed).
+def run_title_windows(actions: DataFrame, out: str, available_now: bool = True):
+    """Count each micro-batch on its own, into its ``batch=<id>`` folder (overwritten if the batch is replayed).
 
-    Update mode emits a window's full count whenever it changes, including windows the
-    watermark has not closed yet, so a bounded run ends with every window present; the
-    watermark still drops closed windows from state.
+    No state is kept and no watermark drops a row, so the sums over all batches don't depend on how
+    the input was split or in which order it came.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/data/batch={batch_id}")
+        title_windows(batch).write.mode("overwrite").parquet(f"{out}/data/batch={batch_id}")
 
-    return start(stream, f"{out}/_checkpoint", output_mode="update", foreach_batch=per_batch,
-                 available_now=available_now)
+    return start(actions, f"{out}/_checkpoint", foreach_batch=per_batch, available_now=available_now)
 
 
-def latest_window_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The newest emitted count of every (window_start, videoId)."""
-    rows = spark.read.parquet(path)
-    best = rows.groupBy("window_start", "videoId").agg(
-        F.max_by(F.struct("window_end", "plays"), "batch").alias("b"))
-    return best.select("window_start", F.col("b.window_end").alias("window_end"), "videoId",
-                       F.col("b.plays").alias("plays"))
+def window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Plays of every (window_start, videoId) over all micro-batches so far."""
+    return spark.read.parquet(path).groupBy("window_start", "window_end", "videoId").agg(F.sum("plays").alias("plays"))
 
 
 def stream_title_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,8 +251,8 @@ def stream_title_windows(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "title_windows")
     acts = timed_actions_stream(_message_stream(spark, folder), inputs.catalog(spark, folder),
                                 inputs.DEFAULT_PROVIDER)
-    run_title_windows(title_windows(acts), out).awaitTermination()
-    return latest_window_counts(spark, f"{out}/data")
+    run_title_windows(acts, out).awaitTermination()
+    return window_counts(spark, f"{out}/data")
 
 
 def stream_request_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,8 +260,8 @@ def stream_request_dedup(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "request_dedup")
     ev = decode_events(_message_stream(spark, folder), keep=["partition", "offset", "timestamp"])
     ev = ev.withColumnRenamed("timestamp", "arrival")
-    run_to_end(request_dedup_stream(ev), f"{out}/_checkpoint", path=f"{out}/data")
-    return spark.read.parquet(f"{out}/data")
+    run_to_end(ev.select("partition", "offset", "requestId", "arrival"), f"{out}/_checkpoint", path=f"{out}/data")
+    return drop_redeliveries(spark.read.parquet(f"{out}/data"))
 
 
 # --- landing-folder replay -----------------------------------------------------------------
@@ -312,12 +299,14 @@ GROUP BY 1, 2, 3
 # --- viewing sessions on the stream ---------------------------------------------------------
 
 def run_session_stream(events: DataFrame, out: str, available_now: bool = True):
-    """Maintain sessions on a stream; each micro-batch's changes land in ``batch=<id>``."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/data/batch={batch_id}")
+    """Land what sessions need of each event; ``sessions_so_far`` reads it."""
+    narrow = events.select("householdId", "event_time", "contentId")
+    return start(narrow, f"{out}/_checkpoint", path=f"{out}/data", available_now=available_now)
 
-    return start(session_changes(events), f"{out}/_checkpoint", foreach_batch=per_batch,
-                 available_now=available_now)
+
+def sessions_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """Sessions of all landed events, however late or in which order they came."""
+    return sessionize(spark.read.parquet(f"{out}/data"))
 
 
 def household_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,4 +316,4 @@ def household_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
                                             inputs.DEFAULT_PROVIDER))
     ev = ev.where(F.col("householdId").isNotNull() & F.col("event_time").isNotNull())
     run_session_stream(ev, out).awaitTermination()
-    return latest_sessions(spark.read.parquet(f"{out}/data"))
+    return sessions_so_far(spark, out)

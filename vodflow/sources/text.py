@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` (recursively) as ``value``, line ending removed."""
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+    """Every line of the text files under ``path`` (recursively) as ``value``, without its newline.
+
+    Only a newline ends a line; a carriage return is text like any other.
+    """
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New text files under ``path`` as a stream of lines."""
-    r = spark.readStream.format("text")
+    r = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.load(path)
