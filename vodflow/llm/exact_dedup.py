@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vodflow.llm.tables import text_or_empty
+from vodflow.llm.tables import in_tasks, text_or_empty
 from vodflow.sources.tables import read_table
 
 FANOUT = 16
@@ -136,7 +136,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         yield from _batches(groups)
 
     contents = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).cast("binary").alias("content"))
-    merged = contents.mapInArrow(merge_local, _ENTRY).repartition("bucket").mapInArrow(merge_bucket, _ENTRY)
+    merged = contents.transform(in_tasks, merge_local, _ENTRY).repartition("bucket").transform(in_tasks, merge_bucket, _ENTRY)
     return merged.select(F.lower(F.hex("digest")).alias("text_sha256"),
                          F.when(F.col("top") > SMALLEST_ID, F.col("top")).alias("keep_id"),
                          F.col("n").alias("group_size"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType
 
-from vodflow.llm.tables import add_in_tasks, fold_of
+from vodflow.llm.tables import add_in_tasks, fold_of, in_tasks
 from vodflow.sources.tables import read_table
 
 ORDER, DISCOUNT = 4, 0.75
@@ -98,7 +98,7 @@ def _sorted(rows: dict[str, np.ndarray], width: int, columns: int) -> tuple[np.n
     text = "".join(key.rjust(ORDER) for key in rows)
     hashes = _hashes(_codes(text), width)[::ORDER] if rows else np.zeros(0, np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], np.array(list(rows.values()), np.float32).reshape(-1, columns)[order]
+    return hashes[order], np.array(list(rows.values()), np.float32).reshape(len(rows), columns)[order]
 
 
 def _find(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +164,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     sample = _sample(known, lang_col, text_col, rows_per_language, 1).select(lang_col, text_col)
     counts: dict[str, dict[str, int]] = {}
-    counted = sample.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n"))
+    counted = sample.transform(in_tasks, count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n"))
     for lang, gram, n in counted.collect():  # strings of ORDER characters in the bounded sample
         counts.setdefault(lang, {})[gram] = n
     models = CharModels.fit(counts)
@@ -182,7 +182,7 @@ def _calibrate(models: CharModels, sample: DataFrame, text_col: str, lang_col: s
             yield pa.record_batch([pa.array([p[0] for p in pairs], pa.string()),
                                    pa.array([p[1] for p in pairs], pa.list_(pa.float64()))], ["lang", "entropies"])
 
-    rows = [r for r in sample.select(lang_col, text_col).mapInArrow(read, "lang string, entropies array<double>").collect()
+    rows = [r for r in sample.select(lang_col, text_col).transform(in_tasks, read, "lang string, entropies array<double>").collect()
             if r.lang in models.languages]
     if rows:
         entropies, right = np.array([r.entropies for r in rows]), [models.languages.index(r.lang) for r in rows]

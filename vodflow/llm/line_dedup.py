@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from vodflow.llm.tables import free_name, saved, text_or_empty
+from vodflow.llm.tables import free_name, in_tasks, saved, text_or_empty
 from vodflow.sources.tables import read_table
 
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -97,7 +97,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     i, text, bare = F.coalesce(F.col(id_col).cast("long"), F.lit(SMALLEST_ID)), text_or_empty(text_col), F.col
     scanned = docs.select(i.alias("id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
-    lines = saved(scanned.select("id", "text_hash", "text").mapInArrow(
+    lines = saved(scanned.select("id", "text_hash", "text").transform(in_tasks, 
         _lines_of(min_chars), "line binary, id long, text_hash long"), "lines")
     runs = LineRuns(min_docs)
     for k in range(batches):
@@ -114,7 +114,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Columns go through the task by position, as their names may be anything.
     fields = [StructField(str(k), f.dataType) for k, f in enumerate(docs.schema.fields)]
     schema = StructType([*fields, StructField("n", LongType()), StructField("d", LongType())])
-    cut = joined.toDF(*map(str, range(len(fields) + 1))).mapInArrow(_without_lost(docs.columns.index(text_col), min_chars), schema)
+    cut = joined.toDF(*map(str, range(len(fields) + 1))).transform(in_tasks, _without_lost(docs.columns.index(text_col), min_chars), schema)
     return cut.toDF(*docs.columns, n_lines, n_dropped)
 
 

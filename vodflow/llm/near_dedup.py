@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vodflow.llm.hashing import Substrings, mixed
-from vodflow.llm.tables import saved, text_or_empty
+from vodflow.llm.tables import in_tasks, saved, text_or_empty
 from vodflow.operators.components import connected_components
 from vodflow.sources.tables import read_table
 
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = text_or_empty(text_col)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    sketches = saved(rows.mapInArrow(sketch, f"id {id_type}, text_hash long, n_shingles long, node long, bands array<long>"), "sketches")
+    sketches = saved(rows.transform(in_tasks, sketch, f"id {id_type}, text_hash long, n_shingles long, node long, bands array<long>"), "sketches")
 
     banded = sketches.where("node IS NOT NULL").select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")

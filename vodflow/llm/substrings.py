@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from vodflow.llm.hashing import Substrings
-from vodflow.llm.tables import saved, text_or_empty
+from vodflow.llm.tables import in_tasks, saved, text_or_empty
 from vodflow.sources.tables import read_table
 
 ANCHOR = 32  # bytes of the strings that tie equal windows together
@@ -152,7 +152,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = text_or_empty(text_col).cast("binary")
     keyed = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("doc"))
     place = F.min(F.struct("doc", "start", "n")).alias("place")
-    kinds = (keyed.select("doc", "text").mapInArrow(_scan(length, True), f"{_RUN}, uses long")
+    kinds = (keyed.select("doc", "text").transform(in_tasks, _scan(length, True), f"{_RUN}, uses long")
              .groupBy("anchor", "run").agg(F.sum("uses").alias("uses"), place))
     around = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("uses").alias("most"))
     around = around.where((F.col("kinds") > 1) | (F.col("most") > 1)).drop("most")
@@ -160,7 +160,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Runs that occur again as a whole.
     again = kinds.where("uses > 1").select("anchor", "run")
-    settled = keyed.select("doc", "text").mapInArrow(_scan(length, False), _RUN).join(again, ["anchor", "run"]).select("doc", "start", "n")
+    settled = keyed.select("doc", "text").transform(in_tasks, _scan(length, False), _RUN).join(again, ["anchor", "run"]).select("doc", "start", "n")
 
     # Runs that differ around a common anchor, with their bytes.
     open_runs = kinds.where("kinds > 1")
@@ -169,7 +169,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "anchor", "doc", "start", "uses", "kinds", F.substring("text", F.col("start") + 1, F.col("n") + (length - 1)).alias("bytes")), "run-bytes")
     few = surroundings.where(F.col("kinds") <= ROWS_PER_BUCKET).withColumn("bucket", F.pmod(F.hash("anchor"), F.lit(buckets)))
     refined = few.groupBy("bucket").applyInArrow(_spans_in_bucket(length), "doc long, start int, n int")
-    single = surroundings.where(F.col("kinds") > ROWS_PER_BUCKET).mapInArrow(
+    single = surroundings.where(F.col("kinds") > ROWS_PER_BUCKET).transform(in_tasks, 
         _windows(length), "anchor long, window long, doc long, start int, uses long")
     twice = single.groupBy("anchor", "window").count().where("count > 1").drop("count")
     counted = single.where("uses = 1").join(twice, ["anchor", "window"]).select("doc", "start", F.lit(1).alias("n"))
@@ -178,7 +178,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = keyed.join(spans, "doc", "left").select("id", "text", "spans")
     schema = StructType([StructField("id", docs.schema[id_col].dataType), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                          StructField("kept", BinaryType())])
-    return cut.mapInArrow(_cut(length), schema).withColumnRenamed("id", id_col)
+    return cut.transform(in_tasks, _cut(length), schema).withColumnRenamed("id", id_col)
 
 
 def _cut(length: int):

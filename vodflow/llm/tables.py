@@ -30,6 +30,18 @@ def fold_of(id_col: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
 
 
+# Texts can be long, so that Spark's default of 10,000 rows a batch may take too much memory.
+ROWS_PER_BATCH = 1_000
+
+
+def in_tasks(df: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow(scan, schema)``, with the session's batches limited to ROWS_PER_BATCH rows."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= ROWS_PER_BATCH:
+        conf.set(name, str(ROWS_PER_BATCH))
+    return df.mapInArrow(scan, schema)
+
+
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` whose id and text hash are not among those of ``dropped`` (id, text_hash); NULL ids match too."""
     gone = dropped.select(F.col(id_col).alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
@@ -64,5 +76,5 @@ def add_in_tasks(docs: DataFrame, source_col: str, added: dict[str, DataType],
                 part = batch.slice(first, rows)
                 yield pa.record_batch([*part.columns, *compute(part.column(at))], names)
 
-    out = docs.toDF(*names[:len(fields)]).mapInArrow(scan, StructType([*fields, *new]))
+    out = docs.toDF(*names[:len(fields)]).transform(in_tasks, scan, StructType([*fields, *new]))
     return out.toDF(*docs.columns, *(free_name(docs, name) for name in added))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vodflow.llm.hashing import mixed
-from vodflow.llm.tables import fold_of, saved, text_or_empty
+from vodflow.llm.tables import fold_of, in_tasks, saved, text_or_empty
 from vodflow.sources.tables import read_table
 
 FREQUENT, CLASSES = 64, 7
@@ -196,6 +196,18 @@ def _tables(customers: np.ndarray, new: np.ndarray, discount: float, words: np.n
     return tables
 
 
+def _large(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Join small batches of words, as each round of seating costs as much for a few of them as for thousands."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _uses(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return batch.column(0).to_numpy(), np.column_stack([batch.column(k + 1).to_numpy() for k in range(CONTEXTS)]).astype(np.float64)
 
@@ -205,13 +217,13 @@ def _seating_totals(vocabulary: DataFrame, model: Restaurants, chain: list[Total
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CONTEXTS + 1)
-        for batch in batches:
+        for batch in _large(batches):
             tables, above = model.seat(*_uses(batch), before, sample)
             total += [*tables.sum(axis=0), above.sum()]
         yield pa.record_batch([pa.array(range(CONTEXTS + 1), pa.int32()), pa.array(total)], ["restaurant", "tables"])
 
     tables = np.zeros(CONTEXTS + 1)
-    for k, n in vocabulary.mapInArrow(seat, "restaurant int, tables double").groupBy("restaurant").sum("tables").collect():
+    for k, n in vocabulary.transform(in_tasks, seat, "restaurant int, tables double").groupBy("restaurant").sum("tables").collect():
         tables[k] = n
     return Totals(np.append(before.customers[:-1], tables[:-1].sum()), tables)
 
@@ -258,7 +270,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     classes = frequent_word_classes(rows.where(~F.col("held_out")).select("text"))
     kind = ("doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
             "words array<long>, contexts array<int>, uses array<long>")
-    tokens = saved(rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(_tokens(classes), kind)
+    tokens = saved(rows.withColumn("text", F.col("text").cast("binary")).transform(in_tasks, _tokens(classes), kind)
                    .withColumn("row", F.monotonically_increasing_id()), "tokens")
     places = tokens.select("row", F.posexplode(F.arrays_zip("words", "contexts", "uses")).alias("number", "of"))
     places = places.select("row", "number", F.col("of.words").alias("word"), F.col("of.contexts").alias("context"), F.col("of.uses").alias("uses"))
@@ -269,14 +281,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     trained = int(chain[0].customers[-1])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _large(batches):
             words, uses = _uses(batch)
             logs = np.log10(model.predictive(words, uses, chain)).astype(np.float32)
             yield pa.record_batch([pa.array(words), pa.array(uses.sum(axis=1).astype(np.int64)),
                                    pa.FixedSizeListArray.from_arrays(pa.array(logs.ravel()), CONTEXTS).cast(pa.list_(pa.float32()))],
                                   ["word", "seen", "logs"])
 
-    known = vocabulary.mapInArrow(predict, "word long, seen long, logs array<float>")
+    known = vocabulary.transform(in_tasks, predict, "word long, seen long, logs array<float>")
     values = places.drop("uses").join(known, "word").select(
         "row", F.struct("number", F.get("logs", "context").alias("log"), "seen").alias("value"))
     values = values.groupBy("row").agg(F.sort_array(F.collect_list("value")).alias("values"))
@@ -297,7 +309,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                                        pa.array(np.full(len(lengths), trained)), pa.array(sums[1]), pa.array(sums[2])],
                                       ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = tokens.select("row", "doc_ids", "held_out", "lengths", "tokens").join(values, "row").drop("row").mapInArrow(
+    scored = tokens.select("row", "doc_ids", "held_out", "lengths", "tokens").join(values, "row").drop("row").transform(in_tasks, 
         score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
 
