@@ -19,7 +19,7 @@ from vodflow.sources.tables import read_table
 BANDS, BAND_ROWS = 42, 6
 HASHES = BANDS * BAND_ROWS
 BATCH = 36  # signature positions that each round of verification adds
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 BLOCK_NODES, BLOCK_SHINGLES = 1500, 3_000_000
 BROADCAST_MEMBERS = 500_000  # some 50 MB
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, HASHES), np.uint32)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -20,7 +20,7 @@ from vodflow.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS, CACHED_PAIRS = 500_000, 1_000_000
+CACHED_WORDS, CACHED_PAIRS = 250_000, 500_000
 
 
 class PieceModel:
@@ -52,10 +52,6 @@ class PieceModel:
                 self.ids[piece] = i
                 self.scores[piece] = model.get_score(i)
                 self.bytes_of.append(piece.replace(SPACE, " ").encode("utf-8"))
-        self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
         # No merge crosses a place where a space follows another character, if no piece does.
         inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -63,6 +59,15 @@ class PieceModel:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a word; decoding does without it."""
+        automaton = ahocorasick.Automaton()
+        for piece in self.ids:
+            automaton.add_word(piece, piece)
+        automaton.make_automaton()
+        return automaton
+
     def _merged(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
         """Pieces of a short text by merging pair after pair, and the two pieces merged last."""
         parts, last = list(text), None

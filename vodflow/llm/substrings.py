@@ -14,7 +14,7 @@ from vodflow.llm.tables import in_tasks, saved, text_or_empty
 from vodflow.sources.tables import read_table
 
 ANCHOR = 32  # bytes of the strings that tie equal windows together
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 ROWS_PER_BUCKET = 4096
 _LOW = np.uint64(0xFFFFFFFF)
 _RUN = "anchor long, run long, doc long, start int, n int"

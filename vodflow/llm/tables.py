@@ -35,11 +35,18 @@ ROWS_PER_BATCH = 1_000
 
 
 def in_tasks(df: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow(scan, schema)``, with the session's batches limited to ROWS_PER_BATCH rows."""
+    """``df.mapInArrow(scan, schema)``, with the session's batches limited to ROWS_PER_BATCH rows.
+
+    Worker processes wait for later tasks, so what a task has used of Arrow's memory is given back at its end.
+    """
+    def scan_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from scan(batches)
+        pa.default_memory_pool().release_unused()
+
     conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(conf.get(name)) <= ROWS_PER_BATCH:
         conf.set(name, str(ROWS_PER_BATCH))
-    return df.mapInArrow(scan, schema)
+    return df.mapInArrow(scan_and_release, schema)
 
 
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
