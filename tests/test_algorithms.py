@@ -31,8 +31,9 @@ def test_offset_gaps_brute_force(spark):
         for a, b in zip(offs, offs[1:]):
             if b > a + 1:
                 want.add((p, a + 1, b - 1, b - a - 1))
-    got = {tuple(r) for r in offset_gaps(df).collect()}
-    assert got == want
+    for block in (7, 100_000):
+        got = sorted(tuple(r) for r in offset_gaps(df, block).collect())
+        assert got == sorted(want)
 
 
 def _dedup_brute(rows):

@@ -214,15 +214,16 @@ def test_partitioned_export_rerun_replaces(spark, tmp_path):
     from vodflow.plans.exports import export_partitioned, read_partitioned
     rows = [("DE", "P", "2026-03-02T10:00:00.000Z", "WATCH_VOD", "H", None, "u", "", "TF1", "Drama", ""),
             (None, "P", "junk", "WATCH_VOD", "H", "d", "u", "", "TF2", None, ""),
-            ("AT", None, "2026-03-03 23:59:59", "WATCH_VOD", None, "d", "u", "", "TF3", "", "")]
+            ("AT", None, "2026-03-03 23:59:59", "WATCH_VOD", None, "d", "u", "", "TF3", "", ""),
+            ("", "P", "2026-03-03 23:59:59", "WATCH_VOD", "H", "d", "u", "", "TF4", "", "")]
     df = spark.createDataFrame(rows * 2, ", ".join(f"{c} string" for c in ACTION_FIELDS))
     out = str(tmp_path / "by_day")
-    export_partitioned(df, out, files_per_partition=2)
-    export_partitioned(df, out, files_per_partition=2)
+    export_partitioned(df, out)
+    export_partitioned(df, out)
     back = read_partitioned(spark, out).collect()
-    assert len(back) == 6
+    assert sorted((tuple(r)[:-1] for r in back), key=repr) == sorted(rows * 2, key=repr)
     assert {(r.territory, str(r.event_day)) for r in back} == {("DE", "2026-03-02"), (None, "None"),
-                                                               ("AT", "2026-03-03")}
+                                                               ("AT", "2026-03-03"), ("", "2026-03-03")}
 
 
 def test_truncated_action_line_has_no_fields(spark):

@@ -2,10 +2,12 @@
 
     python -m vodflow actions --messages M --catalog C --catalog-format csv --output O [--provider P]
     python -m vodflow actions-stream (--messages M | --from-servers S --from-topic T) --catalog C --output O
-                                     [--servers S --topic T] [--continuous]
+                                     [--servers S --topic T] [--avro] [--continuous]
     python -m vodflow replay --landing L --output O [--servers S --topic T] [--continuous]
     python -m vodflow land --messages M --table T --quarantine Q
 
+``--catalog-format table`` with ``--metastore`` reads the catalog from a table of the Hive metastore.
+
 Connection settings for the database jobs are passed to the functions in
 ``vodflow.plans.database`` by the calling job; they are not taken from this command line
 so that credentials never appear in process listings.
@@ -37,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--catalog-format", default="parquet")
         p.add_argument("--output", required=True)
         p.add_argument("--provider", default=DEFAULT_PROVIDER)
+        p.add_argument("--metastore", action="store_true", help="look up tables in the Hive metastore")
+    s.add_argument("--avro", action="store_true", help="publish Avro records instead of JSON")
     for p in (s, r):
         p.add_argument("--servers")
         p.add_argument("--topic", default="viewing-actions")
@@ -48,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     m.add_argument("--quarantine", required=True)
     args = ap.parse_args(argv)
 
-    spark = build_session(f"vodflow-{args.job}")
+    spark = build_session(f"vodflow-{args.job}", metastore=getattr(args, "metastore", False))
     if args.job == "actions":
         playback.run_actions_job(spark, args.messages, args.catalog, args.output, args.provider,
                                  args.catalog_format, quarantine_path=args.quarantine)
@@ -58,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         streams.run_actions_stream(spark, args.messages, args.catalog, args.output, args.provider,
                                    args.catalog_format, args.topic, args.servers,
                                    available_now=not args.continuous, source_servers=args.from_servers,
-                                   source_topic=args.from_topic).awaitTermination()
+                                   source_topic=args.from_topic, avro=args.avro).awaitTermination()
     elif args.job == "replay":
         streams.run_action_replay(spark, args.landing, args.output, args.topic, args.servers,
                                   available_now=not args.continuous).awaitTermination()

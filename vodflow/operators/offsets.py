@@ -4,32 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+# Offsets that are sorted together; longer partitions are split into blocks of this many.
+BLOCK_OFFSETS = 100_000
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+
+def offset_gaps(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """Runs of missing offsets between each partition's smallest and largest offset.
 
-    Each present offset whose successor is missing opens a gap, and each present offset
-    whose predecessor is missing closes one. Both tests are anti-joins on the exact
-    (partition, offset) pairs, which hash-distribute evenly however large a partition
-    is. Only the gap boundaries, far fewer than offsets, are then ranked per partition
-    to pair each gap's start with its end.
+    Each offset is compared with the next one in its block of ``block_offsets``, however large the
+    partition is. Gaps between blocks are found from the first and last offset of each. An offset
+    delivered more than once counts once.
     """
-    present = messages.select("partition", "offset").distinct()
-    bounds = present.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    succ = present.select("partition", (F.col("offset") - 1).alias("offset"))
-    pred = present.select("partition", (F.col("offset") + 1).alias("offset"))
-    # offsets o with o+1 missing (and o below the maximum): a gap starts at o+1
-    starts = (present.join(succ, ["partition", "offset"], "left_anti")
-              .join(bounds, "partition").where(F.col("offset") < F.col("hi"))
-              .select("partition", (F.col("offset") + 1).alias("gap_start")))
-    # offsets o with o-1 missing (and o above the minimum): a gap ends at o-1
-    ends = (present.join(pred, ["partition", "offset"], "left_anti")
-            .join(bounds, "partition").where(F.col("offset") > F.col("lo"))
-            .select("partition", (F.col("offset") - 1).alias("gap_end")))
-    ws = Window.partitionBy("partition").orderBy("gap_start")
-    we = Window.partitionBy("partition").orderBy("gap_end")
-    s = starts.withColumn("k", F.row_number().over(ws))
-    e = ends.withColumn("k", F.row_number().over(we))
-    return (s.join(e, ["partition", "k"])
-            .select("partition", "gap_start", "gap_end",
-                    (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")))
+    blocks = messages.where(F.col("offset").isNotNull()).select(
+        "partition", "offset", F.floor(F.col("offset") / block_offsets).alias("block"))
+    within = blocks.select("partition", "offset", F.lead("offset").over(
+        Window.partitionBy("partition", "block").orderBy("offset")).alias("next"))
+    edges = blocks.groupBy("partition", "block").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    between = edges.select("partition", F.col("last").alias("offset"), F.lead("first").over(
+        Window.partitionBy("partition").orderBy("block")).alias("next"))
+    return within.unionByName(between).where(F.col("next") > F.col("offset") + 1).select(
+        "partition", (F.col("offset") + 1).alias("gap_start"), (F.col("next") - 1).alias("gap_end"),
+        (F.col("next") - F.col("offset") - 1).alias("missing"))

@@ -63,27 +63,26 @@ def action_avro_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects(with_contract_check(parsed), ["file_path", "line_no"])
 
 
-def export_partitioned(actions: DataFrame, path: str, files_per_partition: int = 16) -> None:
+def export_partitioned(actions: DataFrame, path: str) -> None:
     """Write actions as JSON lines partitioned by UTC event day and territory.
 
     Dynamic partition overwrite replaces exactly the partitions this run writes, so a
-    rerun over the same input does not duplicate rows. Rows are clustered by the
-    partition columns plus a hash bucket, so each folder gets at most
-    ``files_per_partition`` files written by as many tasks: a busy day and territory is
-    split across tasks instead of landing in one.
+    rerun over the same input does not duplicate rows. Rows are clustered by day and
+    territory, and Spark splits the busy ones by size. Folder names can't tell an empty territory
+    from a missing one, so each line also holds it as ``territory_text``.
     """
-    day = utc_date(parse_activity_time("timestamp"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in ACTION_FIELDS]), F.lit(files_per_partition))
-    rows = actions.withColumn("event_day", day)
-    (rows.repartition("event_day", "territory", bucket).write
+    rows = actions.withColumn("event_day", utc_date(parse_activity_time("timestamp"))).withColumn(
+        "territory_text", F.col("territory"))
+    (rows.hint("rebalance", "event_day", "territory").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_day", "territory").json(path))
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    schema = ", ".join(f"{c} string" for c in ACTION_FIELDS) + ", event_day date"
+    """The exported actions with their event day, every field as it was written."""
+    schema = ", ".join(f"{c} string" for c in ACTION_FIELDS) + ", territory_text string, event_day date"
     df = spark.read.schema(schema).option("basePath", path).json(path)
-    return df.select(*ACTION_FIELDS, "event_day")
+    return df.withColumn("territory", F.col("territory_text")).select(*ACTION_FIELDS, "event_day")
 
 
 def actions_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:

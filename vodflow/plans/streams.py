@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from vodflow.functions.jsonpack import json_of
 from vodflow.functions.timeformats import with_activity_time
 from vodflow.functions.timeutil import seconds_between
-from vodflow.operators.avro import parse_action_lines
+from vodflow.operators.avro import avro_messages, conform, parse_action_lines, rejects, with_contract_check
 from vodflow.operators.decode import decode_events, provider_events
 from vodflow.operators.enrich import (CANONICAL_MAPPING_SQL, action_json, canonical_actions,
                                       join_catalog, select_catalog)
@@ -55,24 +55,38 @@ def run_actions_stream(spark: SparkSession, messages_path: str | None, catalog_p
                        provider: str = inputs.DEFAULT_PROVIDER, catalog_format: str = "parquet",
                        topic: str = "viewing-actions", bootstrap_servers: str | None = None,
                        available_now: bool = True, source_servers: str | None = None,
-                       source_topic: str | None = None):
-    """Start the stream: publish each new action's JSON (key NULL) with its own checkpoint.
+                       source_topic: str | None = None, avro: bool = False,
+                       source_connection: dict[str, str] | None = None, connection: dict[str, str] | None = None):
+    """Start the stream: publish each new action (key NULL) with its own checkpoint.
 
     Messages come from ``source_topic`` on ``source_servers`` (every partition from the
     earliest offset) or, without them, from message files under ``messages_path``. With
     ``bootstrap_servers`` the values go to the topic on the message bus; otherwise they
-    are captured under ``out``/topic. Progress lives in ``out``/_checkpoint.
+    are captured under ``out``/topic. Progress lives in ``out``/_checkpoint. ``source_connection``
+    and ``connection`` hold further ``kafka.`` settings of the two.
+
+    Values are JSON texts or, with ``avro``, Avro action records. Actions that break the Avro contract
+    are then not published; a second query with its own checkpoint keeps them, with the first
+    failing field, under ``out``/rejects. The query returned is the publishing one.
     """
     if source_servers and source_topic:
-        messages = kafka_topic_stream(spark, source_servers, source_topic)
+        messages = kafka_topic_stream(spark, source_servers, source_topic, options=source_connection)
     else:
         messages = stream_message_table(spark, messages_path)
     catalog = read_catalog(spark, catalog_path, catalog_format)
-    values = action_json(actions_stream(messages, catalog, provider)).withColumn(
-        "key", F.lit(None).cast("binary")).withColumn("value", F.encode("value", "UTF-8"))
-    q = publish_to_topic(values, f"{out}/_checkpoint", topic, bootstrap_servers=bootstrap_servers,
-                         folder=f"{out}/topic", available_now=available_now)
-    return q
+    actions = actions_stream(messages, catalog, provider)
+    if avro:
+        checked = with_contract_check(actions)
+        values = avro_messages(conform(checked))
+        aside = start(rejects(checked, ACTION_FIELDS), f"{out}/_checkpoint_rejects", fmt="json", path=f"{out}/rejects",
+                      available_now=available_now)
+        if available_now:
+            aside.awaitTermination()
+    else:
+        values = action_json(actions).withColumn(
+            "key", F.lit(None).cast("binary")).withColumn("value", F.encode("value", "UTF-8"))
+    return publish_to_topic(values, f"{out}/_checkpoint", topic, bootstrap_servers=bootstrap_servers,
+                            folder=f"{out}/topic", available_now=available_now, connection=connection)
 
 
 def read_published_actions(spark: SparkSession, topic_folder: str) -> DataFrame:
@@ -100,6 +114,14 @@ def actions_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/topic").select(F.col("value").cast("string").alias("value"))
 
 
+def actions_avro_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions published by the stream as key-less Avro records; returns the messages as the topic holds them."""
+    out = work_folder(spark, "actions_avro_topic")
+    run_actions_stream(spark, table_path(folder, "playback_messages"), table_path(folder, "content_catalog"), out,
+                       avro=True).awaitTermination()
+    return spark.read.parquet(f"{out}/topic").select("key", "value")
+
+
 def actions_to_folder(spark: SparkSession, messages_path: str, catalog: DataFrame, out: str,
                       provider: str = inputs.DEFAULT_PROVIDER):
     """Run the action stream into a parquet folder (exactly once), bounded to what is there."""

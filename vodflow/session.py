@@ -20,13 +20,19 @@ RECOMMENDED_CONF = {
 }
 
 
+def session_settings(conf: dict[str, str] | None = None, metastore: bool = False) -> dict[str, str]:
+    """The recommended settings, overridden by ``conf``; with ``metastore`` tables are looked up in the Hive metastore."""
+    catalog = {"spark.sql.catalogImplementation": "hive"} if metastore else {}
+    return {**RECOMMENDED_CONF, **catalog, **(conf or {})}
+
+
 def build_session(app_name: str = "vodflow", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, metastore: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for k, v in session_settings(conf, metastore).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
@@ -52,7 +58,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/vodflow/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")

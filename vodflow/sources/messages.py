@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vodflow.schemas import MESSAGE_SCHEMA
-from vodflow.sources.tables import stream_parquet, table_path
+from vodflow.sources.tables import stream_parquet
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
@@ -25,10 +25,6 @@ def stream_message_table(spark: SparkSession, path: str,
     return stream_parquet(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def messages_of(spark: SparkSession, folder: str, name: str = "playback_messages") -> DataFrame:
-    return read_message_table(spark, table_path(folder, name))
-
-
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        starting_offsets: str = "earliest",
                        max_offsets_per_trigger: int | None = None,

@@ -48,17 +48,19 @@ def run_to_end(stream: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
 
 
 def publish_to_topic(stream: DataFrame, checkpoint: str, topic: str, *, bootstrap_servers: str | None = None,
-                     folder: str | None = None, available_now: bool = True) -> StreamingQuery:
+                     folder: str | None = None, available_now: bool = True,
+                     connection: dict[str, str] | None = None) -> StreamingQuery:
     """Publish (key, value) rows to a topic.
 
     With ``bootstrap_servers`` the rows go to the message bus (delivery at least once);
     with ``folder`` they are captured as parquet with their topic, which is exactly once
-    because the file sink commits output and progress together.
+    because the file sink commits output and progress together. ``connection`` holds further
+    ``kafka.`` settings, such as security.
     """
     rows = stream.select("key", "value")
     if bootstrap_servers:
         return start(rows, checkpoint, fmt="kafka", available_now=available_now,
-                     options={"kafka.bootstrap.servers": bootstrap_servers, "topic": topic})
+                     options={**(connection or {}), "kafka.bootstrap.servers": bootstrap_servers, "topic": topic})
     captured = rows.withColumn("topic", F.lit(topic))
     return start(captured, checkpoint, fmt="parquet", path=folder, available_now=available_now)
 
