@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,40 +17,81 @@ from vodflow.llm.tables import add_in_tasks, fold_of, in_tasks
 from vodflow.sources.tables import read_table
 
 ORDER, DISCOUNT = 4, 0.75
-PAD = " " * (ORDER - 1)
-LETTERS = re.compile(r"[^\W\d_]+")
+SPACE = ord(" ")
 UNKNOWN = "und"
-CACHED_WORDS = 200_000
+# Characters handled at once, so that the arrays stay in the processor's cache.
+PIECE = 1 << 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashes(codes: np.ndarray, width: int) -> np.ndarray:
-    """64-bit hash of the ``width`` characters that end at each position from ORDER - 1 on."""
-    out = np.full(len(codes) - ORDER + 1, width, np.uint64)
-    for k in range(width, 0, -1):
-        out = (out + codes[ORDER - k:len(codes) - k + 1]) * MULTIPLIER
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, itself if it is a letter, and else a space."""
+    return np.array([c if chr(c).isalpha() else SPACE for c in range(sys.maxunicode + 1)], np.uint32)
+
+
+def _strings(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ORDER characters up to each letter and each end of a word, and how many of these each text has.
+
+    A string is a column of the array. All that stands before the word is replaced by spaces. Texts come
+    in pieces of PIECE characters, so a text can have strings in several pieces.
+    """
+    lowered = [(text or "").lower() for text in texts]
+    codes = _letters()[np.frombuffer(f"{' ' * (ORDER - 1)}{' '.join(lowered)} ".encode("utf-32-le"), "<u4")]
+    ends = np.cumsum([len(text) + 1 for text in lowered]) + ORDER - 1
+    for first in range(ORDER - 1, len(codes), PIECE):
+        last = min(first + PIECE, len(codes))
+        chars = [codes[first:last], codes[first - 1:last - 1]]
+        for back in range(2, ORDER):
+            chars.append(np.where(chars[-1] == SPACE, np.uint32(SPACE), codes[first - back:last - back]))
+        counted = np.flatnonzero((chars[0] != SPACE) | (chars[1] != SPACE))
+        yield np.stack([c[counted] for c in reversed(chars)]), np.diff(np.searchsorted(counted + first, ends), prepend=0)
+
+
+def _hashes(strings: np.ndarray) -> np.ndarray:
+    out = np.full(strings.shape[1], len(strings), np.uint64)
+    for chars in strings:
+        out += chars
+        out *= MULTIPLIER
         out ^= out >> np.uint64(29)
     return out
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+class HashedRows:
+    """Rows of numbers in the order of their strings' hashes, with the first place of each run of leading bits."""
+
+    def __init__(self, strings: np.ndarray, rows: np.ndarray) -> None:
+        hashes = _hashes(strings)
+        order, bits = np.argsort(hashes), len(hashes).bit_length() + 2
+        self.hashes = np.append(hashes[order], np.uint64(2 ** 64 - 1))
+        self.rows = np.concatenate([rows[order], np.zeros((1, rows.shape[1]))]).astype(np.float32)
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def find(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each string is there, and its place."""
+        wanted = _hashes(strings)
+        at = self.starts[wanted >> self.shift]
+        before = np.flatnonzero(self.hashes[at] < wanted)
+        while len(before):
+            at[before] += 1
+            before = before[self.hashes[at[before]] < wanted[before]]
+        return self.hashes[at] == wanted, at
 
 
 @dataclass
 class CharModels:
-    """Character models of several languages over shared sorted arrays of n-gram hashes.
+    """Character models of several languages over shared sorted arrays of hashes.
 
-    ``grams[k]`` holds the hashes of (k+1)-character strings and, for each language, their discounted
-    probability after the first k; ``contexts[k]`` those of k characters and the weight they leave to
-    the shorter context. A string that a language lacks has probability 0 there, an unseen context
-    leaves all weight.
+    ``grams[k]`` holds, for each language, the bits that the last of k+1 characters takes after the
+    others; ``contexts[k]`` the bits it takes to leave k characters for the shorter context. Strings
+    that training lacks in all languages are not stored, as their bits follow from shorter ones.
     """
 
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    uniform: float
+    alphabet: int
+    grams: list[HashedRows] = field(default_factory=list)
+    contexts: list[HashedRows] = field(default_factory=list)
     sharpness: float = 50.0
     highest_entropy: float = float("inf")
 
@@ -67,69 +109,51 @@ class CharModels:
                     total[gram[:-1]] += n
                     kinds[gram[:-1]] += 1
                 for gram, n in level.items():
-                    row = grams[k].setdefault(gram, np.zeros(len(languages), np.float32))
+                    row = grams[k].setdefault(gram, np.zeros(len(languages)))
                     row[column] = max(n - DISCOUNT, 0) / total[gram[:-1]]
                 for context, n in total.items():
-                    row = contexts[k].setdefault(context, np.ones(len(languages), np.float32))
+                    row = contexts[k].setdefault(context, np.ones(len(languages)))
                     row[column] = DISCOUNT * kinds[context] / n
                 level = Counter(gram[1:] for gram in level)  # in how many contexts the shorter string occurs
-        alphabet = len(grams[0]) + 1
-        return cls(languages, [_sorted(g, k + 1, len(languages)) for k, g in enumerate(grams)],
-                   [_sorted(c, k, len(languages)) for k, c in enumerate(contexts)], 1 / alphabet)
-
-    def bits(self, words: list[str]) -> np.ndarray:
-        """For each word, the bits it takes in each language, then its length with the end."""
-        codes = _codes("".join(f"{PAD}{word} " for word in words))
-        p = np.full((len(codes) - ORDER + 1, len(self.languages)), self.uniform, np.float32)
-        for k in range(ORDER):
-            found, at = _find(self.grams[k][0], _hashes(codes, k + 1))
-            known, of = _find(self.contexts[k][0], _hashes(np.concatenate([[np.uint64(0)], codes[:-1]]), k))
-            p *= np.where(known[:, None], self.contexts[k][1][of], 1)
-            p += np.where(found[:, None], self.grams[k][1][at], 0)
-        lengths = np.array([len(word) + 1 for word in words])
-        ends = np.cumsum(lengths + ORDER - 1)
-        sums = np.concatenate([np.zeros((1, p.shape[1])), np.cumsum(-np.log2(p, dtype=np.float64), axis=0)])
-        # position i of p is the character at i + ORDER - 1; a word's own ones lie after its padding
-        bits = sums[ends - ORDER + 1] - sums[ends - lengths - ORDER + 1]
-        return np.column_stack([bits, lengths]).astype(np.float32)
-
-
-def _sorted(rows: dict[str, np.ndarray], width: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    text = "".join(key.rjust(ORDER) for key in rows)
-    hashes = _hashes(_codes(text), width)[::ORDER] if rows else np.zeros(0, np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], np.array(list(rows.values()), np.float32).reshape(len(rows), columns)[order]
-
-
-def _find(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(hashes, wanted), max(len(hashes) - 1, 0))
-    return hashes[at] == wanted, at
-
-
-class Reader:
-    """Entropies of texts under the models; the bits of frequent words are kept."""
-
-    def __init__(self, models: CharModels) -> None:
-        self.models, self.at = models, {}
-        self.rows = np.zeros((0, len(models.languages) + 1), np.float32)
-
-    def entropies(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Bits a character in each language; None for a text without letters."""
-        words = [LETTERS.findall((text or "").lower()) for text in texts]
-        new = list(set().union(*words).difference(self.at))
-        if len(self.at) + len(new) > CACHED_WORDS and self.at:
-            self.at, self.rows = {}, self.rows[:0]
-            new = list(set().union(*words))
-        if new:
-            parts = [self.models.bits(new[k:k + 20_000]) for k in range(0, len(new), 20_000)]
-            self.at.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.rows = np.concatenate([self.rows, *parts])
-        out = []
-        for own in words:
-            total = self.rows[np.fromiter(map(self.at.__getitem__, own), np.int64, len(own))].sum(axis=0, dtype=np.float64)
-            out.append(total[:-1] / total[-1] if own else None)
+        models = cls(languages, len(grams[0]) + 1)
+        for k in range(ORDER if languages else 0):
+            models.contexts.append(HashedRows(_columns(contexts[k], k), -np.log2(list(contexts[k].values()))))
+            strings = _columns(grams[k], k + 1)
+            models.grams.append(HashedRows(strings, -np.log2(list(grams[k].values()) + 2.0 ** -models._shorter(strings))))
+        return models
+
+    def bits(self, strings: np.ndarray) -> np.ndarray:
+        """For each string, the bits its last character takes in each language."""
+        if not len(strings):
+            return np.full((strings.shape[1], len(self.languages)), np.log2(self.alphabet), np.float32)
+        table = self.grams[len(strings) - 1]
+        known, at = table.find(strings)
+        out, unknown = table.rows[at], np.flatnonzero(~known)
+        if len(unknown):
+            out[unknown] = self._shorter(strings[:, unknown])
         return out
 
+    def _shorter(self, strings: np.ndarray) -> np.ndarray:
+        """The bits by way of the shorter context."""
+        table = self.contexts[len(strings) - 1]
+        known, at = table.find(strings[:-1])
+        return np.where(known[:, None], table.rows[at], 0) + self.bits(strings[1:])
+
+    def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Bits a character of each text in each language, and which texts have letters; the others take 0."""
+        bits, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for strings, counts in _strings(texts):
+            some = np.flatnonzero(counts)
+            if len(some):
+                starts = (np.cumsum(counts) - counts)[some]
+                bits[some] += np.add.reduceat(self.bits(strings), starts, axis=0, dtype=np.float64)
+                sizes += counts
+        return bits / np.maximum(sizes, 1)[:, None], sizes > 0
+
+
+def _columns(strings: dict[str, np.ndarray], width: int) -> np.ndarray:
+    return np.array([[ord(c) for c in s] for s in strings], np.uint32).reshape(len(strings), width).T
+
 
 def _sample(docs: DataFrame, lang_col: str, text_col: str, per_language: int, salt: int) -> DataFrame:
     """About ``per_language`` rows of each language at most, chosen by a hash of their text."""
@@ -150,17 +174,15 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: dict[str, Counter] = {}
+            texts: dict[str, list[str]] = {}
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
-            for lang, counted in words.items():
-                grams: Counter = Counter()
-                for word, n in counted.items():
-                    padded = f"{PAD}{word} "
-                    for k in range(len(word) + 1):
-                        grams[padded[k:k + ORDER]] += n
-                yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(list(grams), pa.string()),
-                                       pa.array(list(grams.values()), pa.int64())], ["lang", "gram", "n"])
+                texts.setdefault(lang, []).append(text)
+            for lang, own in texts.items():
+                for strings, _ in _strings(own):
+                    _, at, n = np.unique(_hashes(strings), return_index=True, return_counts=True)
+                    grams = np.ascontiguousarray(strings[:, at].T).view(f"<U{ORDER}").ravel()
+                    yield pa.record_batch([pa.array([lang] * len(n), pa.string()), pa.array(grams.tolist(), pa.string()),
+                                           pa.array(n, pa.int64())], ["lang", "gram", "n"])
 
     sample = _sample(known, lang_col, text_col, rows_per_language, 1).select(lang_col, text_col)
     counts: dict[str, dict[str, int]] = {}
@@ -175,10 +197,9 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
 def _calibrate(models: CharModels, sample: DataFrame, text_col: str, lang_col: str) -> None:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(models)
         for batch in batches:
-            pairs = [(lang, e.tolist()) for lang, e in zip(batch.column(0).to_pylist(), reader.entropies(batch.column(1).to_pylist()))
-                     if e is not None]
+            entropies, lettered = models.entropies(batch.column(1).to_pylist())
+            pairs = [(lang, e) for lang, e, some in zip(batch.column(0).to_pylist(), entropies.tolist(), lettered) if some]
             yield pa.record_batch([pa.array([p[0] for p in pairs], pa.string()),
                                    pa.array([p[1] for p in pairs], pa.list_(pa.float64()))], ["lang", "entropies"])
 
@@ -207,19 +228,18 @@ def predict_languages(docs: DataFrame, models: CharModels, text_col: str = "text
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def start():
-        models, reader = shared.value, Reader(shared.value)
+        models = shared.value
 
         def predict(texts: pa.Array) -> list[pa.Array]:
-            out = []
-            for e in reader.entropies(texts.to_pylist()) if models.languages else [None] * len(texts):
-                if e is None:
-                    out.append((UNKNOWN, 0.0, True))
-                else:
-                    best = int(np.argmin(e))
-                    out.append((models.languages[best], float(1 / np.exp(-models.sharpness * (e - e[best])).sum()),
-                                bool(e[best] > models.highest_entropy)))
-            lang, score, rejected = zip(*out)
-            return [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())]
+            if not models.languages:
+                return [pa.array([value] * len(texts), kind) for value, kind in
+                        ((UNKNOWN, pa.string()), (0.0, pa.float64()), (True, pa.bool_()))]
+            entropies, lettered = models.entropies(texts.to_pylist())
+            best, least = entropies.argmin(axis=1), entropies.min(axis=1)
+            score = 1 / np.exp(-models.sharpness * (entropies - least[:, None])).sum(axis=1)
+            names = [models.languages[k] if some else UNKNOWN for k, some in zip(best, lettered)]
+            return [pa.array(names, pa.string()), pa.array(np.where(lettered, score, 0.0)),
+                    pa.array(~lettered | (least > models.highest_entropy))]
         return predict
 
     return add_in_tasks(docs, text_col, {"lang_pred": StringType(), "score": DoubleType(), "rejected": BooleanType()}, start)
