@@ -159,7 +159,8 @@ def _sample(docs: DataFrame, lang_col: str, text_col: str, per_language: int, sa
     """About ``per_language`` rows of each language at most, chosen by a hash of their text."""
     sizes = docs.groupBy(lang_col).count().withColumnRenamed("count", "rows_of_language")
     share = F.pmod(F.xxhash64(F.lit(salt), F.col(text_col)), F.lit(1 << 20)) / float(1 << 20)
-    return docs.join(sizes, lang_col).where(share * F.col("rows_of_language") < per_language)
+    # one row for each language, of which the models hold whole columns in every task
+    return docs.join(F.broadcast(sizes), lang_col).where(share * F.col("rows_of_language") < per_language)
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
