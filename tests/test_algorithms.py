@@ -147,6 +147,26 @@ def test_heavy_hitters_thresholds(spark, folder):
         assert abs(est - counts[t]) <= 0.001 * n
 
 
+def test_titles_with_one_audience_are_linked_once(spark):
+    pairs = spark.range(1000).selectExpr("format_string('t%04d', id) AS title", "explode(sequence(1, 5)) AS household")
+    pairs = pairs.union(spark.sql("SELECT 't9999', explode(sequence(1, 6))"))
+    got = similar_pairs(signatures(pairs, "title", "household"), "title", threshold=0.0).collect()
+    assert {r.item_a for r in got} == {"t0000"} and len(got) == 1000
+    assert all((r.similarity == 1.0) == (r.item_b != "t9999") for r in got)
+
+
+def test_recommendations_recover_a_planted_preference(spark):
+    """Made-up plays: even households watch most of the even titles, odd ones most of the odd titles."""
+    plays = spark.range(60).selectExpr("id AS h", "explode(sequence(0, 23)) AS t") \
+        .where("h % 2 = t % 2 AND (h + t * 7) % 5 != 0") \
+        .selectExpr("concat('h', h) AS sourceId", "concat('t', t) AS videoId", "CAST(1 + h % 3 AS FLOAT) AS plays")
+    numbers = recommend.numbered(plays, "sourceId", "n").collect()
+    assert sorted(r.n for r in numbers) == list(range(60)) and len({r.sourceId for r in numbers}) == 60
+    got = recommend.recommend_titles(plays, top=10, rank=4).collect()
+    assert len(got) == 600
+    assert all(int(r.sourceId[1:]) % 2 == int(r.videoId[1:]) % 2 for r in got)
+
+
 def test_taste_clusters_and_recommendations_run(spark, folder):
     clusters = recommend.household_taste_clusters(spark, folder, k=4)
     assert clusters.count() == clusters.select("sourceId").distinct().count() > 0

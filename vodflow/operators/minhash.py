@@ -20,19 +20,25 @@ def similar_pairs(sig: DataFrame, item: str, bands: int = 16, threshold: float =
                   num_hashes: int | None = None) -> DataFrame:
     """Item pairs whose signatures agree in a full band, with estimated Jaccard >= threshold.
 
-    Each band of the signature hashes to a bucket; pairs come only from items sharing a
-    bucket, and each pair is kept once (a < b) with the share of agreeing hash values
-    as its estimated similarity.
+    Items with the same signature are each paired, at similarity 1, with the smallest of them only,
+    which stands for all of them in the other pairs: a thousand equal items give 999 rows, not
+    half a million. Each band of a signature hashes to a bucket; pairs come only from items sharing
+    a bucket, and each pair is kept once (a < b) with the share of agreeing hash values as its
+    estimated similarity.
     """
     n = num_hashes or sig.select(F.size("sig")).first()[0]
     rows = n // bands
-    banded = sig.select(item, "sig", F.posexplode(F.array(*[
+    distinct = sig.groupBy("sig").agg(F.min(item).alias("item_a"))
+    equal = sig.join(distinct, "sig").where(F.col(item) > F.col("item_a")).select(
+        "item_a", F.col(item).alias("item_b"), F.lit(1.0).alias("similarity"))
+    a = distinct.select("item_a", F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    a = banded.select(F.col(item).alias("item_a"), F.col("sig").alias("sig_a"), "band", "bucket")
-    b = banded.select(F.col(item).alias("item_b"), F.col("sig").alias("sig_b"), "band", "bucket")
-    cand = a.join(b, ["band", "bucket"]).where(F.col("item_a") < F.col("item_b")) \
-        .select("item_a", "item_b", "sig_a", "sig_b").dropDuplicates(["item_a", "item_b"])
+    b = a.withColumnRenamed("item_a", "item_b")
+    candidates = a.join(b, ["band", "bucket"]).where(F.col("item_a") < F.col("item_b")) \
+        .select("item_a", "item_b").distinct()
+    signed = candidates.join(distinct.withColumnRenamed("sig", "sig_a"), "item_a") \
+        .join(distinct.select(F.col("item_a").alias("item_b"), F.col("sig").alias("sig_b")), "item_b")
     agree = F.aggregate(F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)),
                         F.lit(0), lambda acc, x: acc + x)
-    est = cand.select("item_a", "item_b", (agree / F.lit(float(n))).alias("similarity"))
-    return est.where(F.col("similarity") >= threshold)
+    est = signed.select("item_a", "item_b", (agree / F.lit(float(n))).alias("similarity"))
+    return est.where(F.col("similarity") >= threshold).unionByName(equal)
