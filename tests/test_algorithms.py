@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vodflow.operators.components import connected_components
-from vodflow.operators.minhash import signatures, similar_pairs
+from vodflow.operators.minhash import similar_pairs
 from vodflow.operators.offsets import offset_gaps
 from vodflow.operators.redelivery import drop_redeliveries
 from vodflow.plans import activity, inputs, profiles, recommend
@@ -99,21 +99,38 @@ def test_connected_components_brute_force(spark):
     assert got == want
 
 
-def test_minhash_estimates_close_to_exact(spark):
+def test_similar_pairs_equal_exact(spark):
     rnd = random.Random(11)
     sets = {f"t{i}": set(rnd.sample(range(400), 60)) for i in range(12)}
     sets["t_copy"] = set(sets["t0"])
     sets["t_near"] = set(list(sets["t1"])[:55]) | {1000, 1001, 1002, 1003, 1004}
     pairs = spark.createDataFrame([(t, f"h{m}") for t, ms in sets.items() for m in ms], "title string, household string")
     got = {(r.item_a, r.item_b): r.similarity
-           for r in similar_pairs(signatures(pairs, "title", "household", 128), "title", bands=32,
-                                  threshold=0.6).collect()}
+           for r in similar_pairs(pairs, "title", "household", threshold=0.6).collect()}
     assert got[("t0", "t_copy")] == 1.0
     exact = len(sets["t1"] & sets["t_near"]) / len(sets["t1"] | sets["t_near"])
-    assert abs(got[("t1", "t_near")] - exact) < 0.15
+    assert got[("t1", "t_near")] == exact
     for (a, b), s in got.items():
-        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        assert j > 0.4, (a, b, s, j)
+        assert s == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.6, (a, b, s)
+
+
+def test_title_pairs_at_the_threshold_are_all_found(spark, folder):
+    audiences = {}
+    for r in recommend._views(spark, folder).select("videoId", "sourceId").distinct().collect():
+        audiences.setdefault(r.videoId, set()).add(r.sourceId)
+    first = {}
+    for title in sorted(audiences):
+        first.setdefault(frozenset(audiences[title]), title)
+    want = {(first[frozenset(a)], t): 1.0 for t, a in audiences.items() if first[frozenset(a)] != t}
+    titles = sorted(first.values())
+    for k, a in enumerate(titles):
+        for b in titles[k + 1:]:
+            shared = len(audiences[a] & audiences[b])
+            if 2 * shared >= len(audiences[a] | audiences[b]):
+                want[a, b] = shared / len(audiences[a] | audiences[b])
+    got = recommend.title_similarity_minhash(spark, folder).collect()
+    assert len(got) == len(want) and {(r.title_a, r.title_b): r.similarity for r in got} == want
+    assert 0.5 in want.values()
 
 
 def test_approx_households_within_ten_percent(spark, folder):
@@ -150,7 +167,7 @@ def test_heavy_hitters_thresholds(spark, folder):
 def test_titles_with_one_audience_are_linked_once(spark):
     pairs = spark.range(1000).selectExpr("format_string('t%04d', id) AS title", "explode(sequence(1, 5)) AS household")
     pairs = pairs.union(spark.sql("SELECT 't9999', explode(sequence(1, 6))"))
-    got = similar_pairs(signatures(pairs, "title", "household"), "title", threshold=0.0).collect()
+    got = similar_pairs(pairs, "title", "household", threshold=0.0).collect()
     assert {r.item_a for r in got} == {"t0000"} and len(got) == 1000
     assert all((r.similarity == 1.0) == (r.item_b != "t9999") for r in got)
 

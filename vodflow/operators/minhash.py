@@ -1,11 +1,31 @@
-"""MinHash signatures and LSH banding over (item, member) pairs, as aggregations."""
+"""Pairs of items with similar member sets: MinHash finds the candidates, exact counts decide them."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
+MISSED = 1e-4  # chance that a pair right at the threshold shares no band
+MOST_HASHES = 256
+
 
-def signatures(pairs: DataFrame, item: str, member: str, num_hashes: int = 64) -> DataFrame:
+def banding(threshold: float) -> tuple[int, int] | None:
+    """Number of bands and hashes in each, so that a pair at ``threshold`` is missed with a chance of MISSED at most.
+
+    Longer bands give fewer candidates far below the threshold, but need more hashes; the longest
+    that need no more than MOST_HASHES are taken. None if the threshold is too low for any.
+    """
+    fitting = None
+    for rows in range(1, 9):
+        chance = min(max(threshold ** rows, 1e-12), 1 - 1e-12)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-chance))
+        if bands * rows <= MOST_HASHES:
+            fitting = bands, rows
+    return fitting
+
+
+def signatures(pairs: DataFrame, item: str, member: str, num_hashes: int) -> DataFrame:
     """Per item, the minimum of ``num_hashes`` seeded 64-bit hashes over its members.
 
     A min aggregate combines map-side, so an item with a huge member set is never
@@ -16,29 +36,41 @@ def signatures(pairs: DataFrame, item: str, member: str, num_hashes: int = 64) -
     return sig.select(item, F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def similar_pairs(sig: DataFrame, item: str, bands: int = 16, threshold: float = 0.5,
-                  num_hashes: int | None = None) -> DataFrame:
-    """Item pairs whose signatures agree in a full band, with estimated Jaccard >= threshold.
+def similar_pairs(pairs: DataFrame, item: str, member: str, threshold: float = 0.5) -> DataFrame:
+    """Item pairs (item_a < item_b) whose member sets have a Jaccard similarity >= threshold, and that similarity.
 
-    Items with the same signature are each paired, at similarity 1, with the smallest of them only,
-    which stands for all of them in the other pairs: a thousand equal items give 999 rows, not
-    half a million. Each band of a signature hashes to a bucket; pairs come only from items sharing
-    a bucket, and each pair is kept once (a < b) with the share of agreeing hash values as its
-    estimated similarity.
+    ``pairs`` holds distinct (item, member) rows and is read several times. Items with equal sets are each
+    paired, at similarity 1, with the smallest of them only, which stands for all of them in the other
+    pairs: a thousand equal items give 999 rows, not half a million. Candidates share a band of
+    their signatures, or any member where the threshold is too low for bands. Their shared members are
+    counted by a join, from the smaller set of the two.
     """
-    n = num_hashes or sig.select(F.size("sig")).first()[0]
-    rows = n // bands
-    distinct = sig.groupBy("sig").agg(F.min(item).alias("item_a"))
-    equal = sig.join(distinct, "sig").where(F.col(item) > F.col("item_a")).select(
-        "item_a", F.col(item).alias("item_b"), F.lit(1.0).alias("similarity"))
-    a = distinct.select("item_a", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    b = a.withColumnRenamed("item_a", "item_b")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("item_a") < F.col("item_b")) \
-        .select("item_a", "item_b").distinct()
-    signed = candidates.join(distinct.withColumnRenamed("sig", "sig_a"), "item_a") \
-        .join(distinct.select(F.col("item_a").alias("item_b"), F.col("sig").alias("sig_b")), "item_b")
-    agree = F.aggregate(F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda acc, x: acc + x)
-    est = signed.select("item_a", "item_b", (agree / F.lit(float(n))).alias("similarity"))
-    return est.where(F.col("similarity") >= threshold).unionByName(equal)
+    sets = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("size"), *[
+        F.bit_xor(F.xxhash64(F.lit(f"set {k}"), F.col(member))).alias(f"x{k}") for k in range(2)]).checkpoint()
+    same = ["size", "x0", "x1"]
+    distinct = sets.groupBy(*same).agg(F.min(item).alias("first"))
+    equal = sets.join(distinct, same).where(F.col(item) > F.col("first")).select(
+        F.col("first").alias("item_a"), F.col(item).alias("item_b"), F.lit(1.0).alias("similarity"))
+    members = pairs.join(distinct.select(F.col("first").alias(item), "size"), item).select(
+        F.col(item).alias("item"), F.col(member).alias("member"), "size").checkpoint()
+
+    shape = banding(threshold)
+    if shape is None:
+        buckets = members.select("item", "size", F.col("member").alias("bucket"))
+    else:
+        bands, rows = shape
+        sig = signatures(members, "item", "member", bands * rows)
+        buckets = sig.join(members.select("item", "size").distinct(), "item").select("item", "size", F.explode(F.array(*[
+            F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("bucket"))
+    buckets = buckets.checkpoint()
+    small, large = (buckets.select("bucket", F.struct("size", "item").alias(side)) for side in ("small", "large"))
+    candidates = small.join(large, "bucket").where(
+        (F.col("small") < F.col("large")) & (F.col("small.size") / F.col("large.size") >= threshold)) \
+        .select("small", "large").distinct()
+    shared = candidates.join(members.select(F.col("item").alias("of"), "member"), F.col("small.item") == F.col("of")) \
+        .join(members.select(F.col("item").alias("in"), F.col("member").alias("found")),
+              (F.col("large.item") == F.col("in")) & (F.col("member") == F.col("found"))) \
+        .groupBy("small", "large").agg(F.count(F.lit(1)).alias("n"))
+    similarity = F.col("n") / (F.col("small.size") + F.col("large.size") - F.col("n"))
+    return shared.select(F.least("small.item", "large.item").alias("item_a"), F.greatest("small.item", "large.item").alias("item_b"),
+                         similarity.alias("similarity")).where(F.col("similarity") >= threshold).unionByName(equal)
