@@ -4,7 +4,7 @@ import math
 import os
 import random
 import sys
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -88,18 +88,27 @@ def test_word_model_counts_exactly_and_sums_to_one(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t)
         assert (got[i].held_out, got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (i % 5 == 0, len(t), sum(counts[w] > 0 for w in t), total)
         assert abs(got[i].base_score - base) < 1e-6 * abs(base) and got[i].score < 0
-    uses = defaultdict(lambda: [0] * word_model.CONTEXTS)
-    rnd = random.Random(2)
-    for _ in range(20_000):
-        uses[int(rnd.paretovariate(0.7)) % 5000][rnd.randrange(word_model.CONTEXTS)] += 1
-    rows = [(w, *u) for w, u in uses.items()] + [(-1, *[0] * word_model.CONTEXTS)]  # one word that training lacks
-    vocabulary = spark.createDataFrame(rows, "word long, " + ", ".join(f"u{k} long" for k in range(word_model.CONTEXTS)))
-    model, chain = word_model.fit_restaurants(vocabulary)
-    words, counted = (word_model.np.array(x) for x in ([r[0] for r in rows], [r[1:] for r in rows]))
-    assert abs(model.predictive(words, counted.astype(float), chain).sum(axis=0) - 1).max() < 1e-6
+    rnd, np = random.Random(2), word_model.np
+    chain = [int(rnd.paretovariate(0.7)) % 500 for _ in range(20_000)]
+    uses = Counter(zip(chain, chain[1:] + chain[:1]))
+    rows = [(a, b, n) for (a, b), n in uses.items()] + [(chain[0], -1, 0), (-1, chain[0], 0)]  # one word that training lacks
+    model = word_model.fit_restaurants(spark.createDataFrame(rows, "before long, word long, uses long"))
+    words = {r.word: r for r in model.words.collect()}
+    gains = {(r.before, r.word): r.gain for r in model.pairs.collect()}
+    share = np.array([w.share for w in words.values()])
+    for before, of in words.items():
+        gain = np.array([gains.get((before, w), 0.0) for w in words])
+        assert abs(word_model.probability(gain, np.array([of.open]), share, of.seen).sum() - 1) < 1e-6
     assert word_model.score_texts(spark.createDataFrame([], SCHEMA), word_model.F.col("doc_id") == 0).collect() == []
 
 
+def test_word_model_knows_the_word_before(spark):
+    """Made-up texts of 200 word pairs, each as common as the others; held-out texts keep or swap them."""
+    texts = [f"a{k} b{k}" for k in range(200)] * 5 + [f"a{k} b{(k + d) % 200}" for d in (0, 1) for k in range(200)]
+    got = {r.doc_id: r.score for r in word_model.score_texts(corpus(spark, texts), word_model.F.col("doc_id") >= 1000).collect()}
+    assert all(got[1000 + k] > got[1200 + k] + 1 for k in range(200))
+
+
 def test_language_and_quality_on_held_out_documents(spark, folder):
     from vodflow.sources.tables import read_table
     found = language.document_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")

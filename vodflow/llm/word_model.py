@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -14,15 +15,12 @@ from vodflow.llm.hashing import mixed
 from vodflow.llm.tables import fold_of, in_tasks, saved, text_or_empty
 from vodflow.sources.tables import read_table
 
-FREQUENT, CLASSES = 64, 7
-CONTEXTS = CLASSES + 1  # the last one: no frequent word yet
-CLASS_SAMPLE = 4_000
-TOKENS_PER_ROW = 2_000_000
+TOKENS_PER_ROW = 500_000
 SEATED_ONE_BY_ONE = 32
 STRENGTH = 1.0
 UNKNOWN_SHARE = 0.5  # of what is left for words that no restaurant serves
 BURN_IN, SAMPLES = 1, 3
-END = b""  # the token after the last word; no word is empty
+END = b""  # the token after the last word, and what comes before the first; no word is empty
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -30,153 +28,48 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _classes(follows: np.ndarray) -> np.ndarray:
-    """Class of each word, from how often each follows each: merge the two classes that cost the least mutual information."""
-    groups = [[k] for k in range(len(follows))]
-
-    def information(m: np.ndarray) -> np.ndarray:
-        expected = m.sum(1, keepdims=True) * m.sum(0, keepdims=True) / max(m.sum(), 1)
-        return np.where(m > 0, m * np.log(np.where(m > 0, m, 1) / np.where(expected > 0, expected, 1)), 0).sum()
-
-    def joined(m: np.ndarray, a: int, b: int) -> np.ndarray:
-        m = m.copy()
-        m[a] += m[b]
-        m[:, a] += m[:, b]
-        return np.delete(np.delete(m, b, 0), b, 1)
-
-    while len(groups) > CLASSES:
-        smallest = int(np.argmin(follows.sum(1)))
-        others = [k for k in range(len(groups)) if k != smallest]
-        best = max(others, key=lambda k: information(joined(follows, min(k, smallest), max(k, smallest))))
-        a, b = sorted((best, smallest))
-        follows = joined(follows, a, b)
-        groups[a] += groups.pop(b)
-    out = np.zeros(sum(map(len, groups)), np.int64)
-    for k, group in enumerate(groups):
-        out[group] = k
-    return out
-
-
-def frequent_word_classes(texts: DataFrame) -> dict[bytes, int]:
-    """The FREQUENT commonest words of a bounded sample of ``texts`` (text) and the class of each.
-
-    Words are in one class if the same frequent words come next after them, which mostly means that
-    they belong to one language or kind of text.
-    """
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = texts.where(share * texts.count() < CLASS_SAMPLE)
-    words = sample.select(F.array_remove(F.split(F.lower("text"), r"[\x09-\x0D ]+"), "").alias("words"))
-    common = [r.word for r in words.select(F.explode("words").alias("word")).groupBy("word").count()
-              .orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
-    if not common:
-        return {}
-    at = {word: k for k, word in enumerate(common)}
-    only = words.select(F.filter("words", lambda w: w.isin(common)).alias("w")).where(F.size("w") > 1)
-    pairs = only.select(F.explode(F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("a"), F.slice("w", 2, F.size("w")).alias("b"))).alias("p"))
-    follows = np.zeros((len(common), len(common)))
-    for a, b, n in pairs.groupBy("p.a", "p.b").count().collect():  # at most FREQUENT squared
-        follows[at[a], at[b]] = n
-    return dict(zip((w.encode("utf-8") for w in common), _classes(follows).tolist()))
-
-
-def _tokens(classes: dict[bytes, int]):
-    """Rows of many texts each: their tokens as numbers, and what the numbers stand for."""
-    def row(ids: dict[bytes, int], docs: list[tuple], tokens: list[np.ndarray]) -> pa.RecordBatch:
-        keys, numbers, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-        training = np.concatenate([np.full(len(t), not held) for (_, held), t in zip(docs, tokens)])
-        trained = np.bincount(numbers, weights=training, minlength=len(keys)).astype(np.int64)
-        by_use = np.argsort(-counts)  # frequent tokens get small numbers, which compress well
-        rank = np.empty(len(keys), np.int32)
-        rank[by_use] = np.arange(len(keys))
-        hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in ids], np.uint64).view(np.int64)
-        keys = keys[by_use]
-        one = lambda values, kind: pa.array([values], pa.list_(kind))
-        return pa.record_batch([
-            one([d for d, _ in docs], pa.int64()), one([h for _, h in docs], pa.bool_()), one([len(t) for t in tokens], pa.int32()),
-            pa.array([pa.compress(rank[numbers].tobytes(), "zstd", asbytes=True)]),
-            one(hashes[keys // CONTEXTS], pa.int64()), one((keys % CONTEXTS).astype(np.int32), pa.int32()),
-            one(trained[by_use], pa.int64())], ["doc_ids", "held_out", "lengths", "tokens", "words", "contexts", "uses"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: dict[bytes, int] = {}
-        docs, tokens, size = [], [], 0
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                for doc, held, text in zip(*(part.column(c).to_pylist() for c in ("id", "held_out", "text"))):
-                    words = words_of(text)
-                    for word in set(words).difference(ids):
-                        ids[word] = len(ids)
-                    numbers = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-                    own = np.fromiter((classes.get(w, -1) for w in words), np.int64, len(words))
-                    latest = np.maximum.accumulate(np.where(own >= 0, np.arange(len(words)), -1))
-                    context = np.full(len(words), CLASSES)
-                    context[1:] = np.where(latest[:-1] >= 0, own[latest[:-1]], CLASSES)
-                    docs.append((doc, held))
-                    tokens.append(numbers * CONTEXTS + context)
-                    size += len(words)
-                    if size > TOKENS_PER_ROW:
-                        yield row(ids, docs, tokens)
-                        ids, docs, tokens, size = {}, [], [], 0
-        if docs:
-            yield row(ids, docs, tokens)
-    return scan
-
-
-@dataclass
-class Totals:
-    """Customers and tables of each context restaurant and, last, of the parent they share."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-
-
-@dataclass
-class Restaurants:
-    """A Pitman-Yor restaurant for each context, whose tables are the customers of one parent restaurant."""
-
-    discount: float
-    parent_discount: float
-    vocabulary: int
-
-    def base(self, uses: np.ndarray) -> np.ndarray:
-        """Probability of a word before any is seen: all known words alike, and one share for any other word."""
-        known = (1 - UNKNOWN_SHARE) / max(self.vocabulary, 1)
-        return np.where(uses.sum(axis=1) > 0, known, UNKNOWN_SHARE)
-
-    def parent(self, customers: np.ndarray, tables: np.ndarray, base: np.ndarray, totals: Totals) -> np.ndarray:
-        new = (STRENGTH + self.parent_discount * totals.tables[-1]) * base
-        return (customers - self.parent_discount * tables + new) / (STRENGTH + totals.customers[-1])
-
-    def seat(self, words: np.ndarray, uses: np.ndarray, before: Totals, sample: int) -> tuple[np.ndarray, np.ndarray]:
-        """Draw how many tables serve each word, in each context and in the parent, given the totals before."""
-        base = self.base(uses)
-        guess = (uses.sum(axis=1) + base) / (before.customers[:-1].sum() + 1)
-        tables = np.column_stack([
-            _tables(uses[:, k], (STRENGTH + self.discount * before.tables[k]) * guess, self.discount, words, sample * 97 + k)
-            for k in range(CONTEXTS)])
-        above = _tables(tables.sum(axis=1), (STRENGTH + self.parent_discount * before.tables[-1]) * base,
-                        self.parent_discount, words, sample * 97 + CONTEXTS)
-        return tables, above
-
-    def predictive(self, words: np.ndarray, uses: np.ndarray, chain: list[Totals]) -> np.ndarray:
-        """Probability of each word in each context, averaged over the seatings after the burn-in."""
-        total = np.zeros(uses.shape)
-        for sample in range(BURN_IN, len(chain) - 1):
-            tables, above = self.seat(words, uses, chain[sample], sample)
-            now = chain[sample + 1]
-            parent = self.parent(tables.sum(axis=1), above, self.base(uses), now)
-            left = STRENGTH + self.discount * now.tables[:-1]
-            total += (uses - self.discount * tables + left * parent[:, None]) / (STRENGTH + now.customers[:-1])
-        return total / (len(chain) - 1 - BURN_IN)
-
-
-def _chance(words: np.ndarray, salt: int) -> np.ndarray:
-    """Uniform numbers that depend on the word and the salt only, so a repeated task draws the same."""
-    return (mixed(words.view(np.uint64) + np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(11)) / float(1 << 53)
-
-
-def _tables(customers: np.ndarray, new: np.ndarray, discount: float, words: np.ndarray, salt: int) -> np.ndarray:
+def _token_row(ids: dict[bytes, int], docs: list[tuple], tokens: list[np.ndarray]) -> pa.RecordBatch:
+    """One row of many texts: their tokens as numbers of word pairs, and the pairs as places in the row's words."""
+    keys, numbers, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    training = np.concatenate([np.full(len(t), not held) for (_, held), t in zip(docs, tokens)])
+    trained = np.bincount(numbers, weights=training, minlength=len(keys)).astype(np.int32)
+    by_use = np.argsort(-counts)  # frequent pairs get small numbers, which compress well
+    rank = np.empty(len(keys), np.int32)
+    rank[by_use] = np.arange(len(keys))
+    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in ids], np.uint64).view(np.int64)
+    keys = keys[by_use]
+    one = lambda values, kind: pa.array([values], pa.list_(kind))
+    return pa.record_batch([
+        one([d for d, _ in docs], pa.int64()), one([h for _, h in docs], pa.bool_()), one([len(t) for t in tokens], pa.int32()),
+        pa.array([pa.compress(rank[numbers].tobytes(), "zstd", asbytes=True)]), one(hashes, pa.int64()),
+        one((keys >> 32).astype(np.int32), pa.int32()), one((keys & 0xFFFFFFFF).astype(np.int32), pa.int32()),
+        one(trained[by_use], pa.int32())], ["doc_ids", "held_out", "lengths", "tokens", "words", "befores", "afters", "uses"])
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, docs, tokens, size = {END: 0}, [], [], 0
+    for batch in batches:
+        for doc, held, text in zip(*(batch.column(c).to_pylist() for c in ("id", "held_out", "text"))):
+            words = words_of(text)
+            for word in set(words).difference(ids):
+                ids[word] = len(ids)
+            numbers = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+            docs.append((doc, held))
+            tokens.append((np.roll(numbers, 1) << 32) + numbers)  # the last token is the end, which also comes before the first
+            size += len(words)
+            if size > TOKENS_PER_ROW:
+                yield _token_row(ids, docs, tokens)
+                ids, docs, tokens, size = {END: 0}, [], [], 0
+    if docs:
+        yield _token_row(ids, docs, tokens)
+
+
+def _chance(keys: np.ndarray, salt: int) -> np.ndarray:
+    """Uniform numbers that depend on the key and the salt only, so a repeated task draws the same."""
+    return (mixed(keys.view(np.uint64) + np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(11)) / float(1 << 53)
+
+
+def _tables(customers: np.ndarray, new: np.ndarray, discount: float, keys: np.ndarray, salt: int) -> np.ndarray:
     """Tables taken when the customers of each word are seated anew, one after the other.
 
     A customer opens a table with weight ``new`` and joins one with weight (seated - discount * tables).
@@ -188,16 +81,16 @@ def _tables(customers: np.ndarray, new: np.ndarray, discount: float, words: np.n
         if not len(more):
             return tables
         chance = new[more] / (seated - discount * tables[more] + new[more])
-        tables[more] += _chance(words[more], salt * 1009 + seated) < chance
+        tables[more] += _chance(keys[more], salt * 1009 + seated) < chance
     more = np.flatnonzero(customers > SEATED_ONE_BY_ONE)
     n, a, held = customers[more], new[more], discount * tables[more]
     expected = a * np.log((n - held + a) / (SEATED_ONE_BY_ONE - held + a))
-    tables[more] += np.minimum(np.floor(expected + _chance(words[more], salt * 1009)), n - SEATED_ONE_BY_ONE)
+    tables[more] += np.minimum(np.floor(expected + _chance(keys[more], salt * 1009)), n - SEATED_ONE_BY_ONE)
     return tables
 
 
 def _large(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """Join small batches of words, as each round of seating costs as much for a few of them as for thousands."""
+    """Join small batches, as each round of seating costs as much for a few of them as for thousands."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
@@ -208,108 +101,150 @@ def _large(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa
         yield pa.concat_batches(held)
 
 
-def _uses(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch.column(0).to_numpy(), np.column_stack([batch.column(k + 1).to_numpy() for k in range(CONTEXTS)]).astype(np.float64)
+def _discount(once: float, twice: float) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
 
 
-def _seating_totals(vocabulary: DataFrame, model: Restaurants, chain: list[Totals]) -> Totals:
-    before, sample = chain[-1], len(chain) - 1
+@dataclass
+class Model:
+    """A Pitman-Yor restaurant for each previous word, whose tables are the customers of one parent restaurant.
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS + 1)
-        for batch in _large(batches):
-            tables, above = model.seat(*_uses(batch), before, sample)
-            total += [*tables.sum(axis=0), above.sum()]
-        yield pa.record_batch([pa.array(range(CONTEXTS + 1), pa.int32()), pa.array(total)], ["restaurant", "tables"])
+    ``pairs`` (before, word, uses, gain) has what the seated customers of a word add to its weight after
+    another; ``words`` (word, seen, open, share) has for each sample the weight that a restaurant leaves to the
+    parent, and the parent's probability of the word. A word that training lacks has ``seen`` 0.
+    """
 
-    tables = np.zeros(CONTEXTS + 1)
-    for k, n in vocabulary.transform(in_tasks, seat, "restaurant int, tables double").groupBy("restaurant").sum("tables").collect():
-        tables[k] = n
-    return Totals(np.append(before.customers[:-1], tables[:-1].sum()), tables)
+    pairs: DataFrame
+    words: DataFrame
+    discount: float
+    trained: int
+    known: int
 
 
-def _discount(once: float, twice: float) -> float:
-    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+def probability(gain: np.ndarray, opened: np.ndarray, share: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Probability of words after others: ``opened`` and ``seen`` are those of the word before, ``share`` that of the word."""
+    return (gain + (opened * share).mean(axis=1)) / (STRENGTH + seen)
+
+
+def _by_word(pairs: DataFrame, sums: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Sums for each word over the pairs in which it comes second (first column) or first (second column)."""
+    sides = [F.struct(F.col(c).alias("word"), *[v[k].cast("long").alias(n) for n, v in sums.items()]) for k, c in enumerate(("word", "before"))]
+    return pairs.select(F.inline(F.array(*sides))).groupBy("word").agg(*[F.sum(n).alias(n) for n in sums])
 
 
-def fit_restaurants(vocabulary: DataFrame) -> tuple[Restaurants, list[Totals]]:
-    """Sample seatings for the words of ``vocabulary`` (word, u0, u1, ...: training uses in each context).
+def fit_restaurants(counts: DataFrame) -> Model:
+    """Sample seatings for all word pairs in ``counts`` (before, word, uses: in training).
 
-    Each round draws all tables anew, given the totals of the round before, which is all that words
-    share; the totals of every round are kept, so the same seatings can be drawn again word by word.
+    Each round draws the tables of every pair anew, given the parent's probabilities and the tables of
+    the round before. A pair used once has one table in every seating, so only the others are drawn.
     """
-    contexts = [F.col(f"u{k}") for k in range(CONTEXTS)]
-    every = sum(contexts[1:], contexts[0])
-    counts = vocabulary.agg(
-        *[F.sum(u) for u in contexts], F.count_if(every > 0), F.count_if(every == 1), F.count_if(every == 2),
-        sum([F.count_if(u == 1) for u in contexts], F.lit(0)), sum([F.count_if(u == 2) for u in contexts], F.lit(0))).first()
-    customers = np.array([c or 0 for c in counts[:CONTEXTS]], np.float64)
-    known, once, twice, once_there, twice_there = counts[CONTEXTS:]
-    model = Restaurants(_discount(once_there or 0, twice_there or 0), _discount(once, twice), known)
-    chain = [Totals(np.append(customers, customers.sum()), np.full(CONTEXTS + 1, float(known)))]
-    for _ in range(BURN_IN + SAMPLES):
-        chain.append(_seating_totals(vocabulary, model, chain))
-    return model, chain
+    none, once, any_use = F.lit(0), F.col("uses") == 1, F.col("uses") > 0
+    words = saved(_by_word(counts, {
+        "seen": (F.col("uses"), none), "served_once": (once, none), "opened_once": (none, once),
+        "served": (any_use, none), "opened": (none, any_use)}), "vocabulary")
+    a = counts.agg(F.count_if(once), F.count_if(F.col("uses") == 2)).first()
+    b = words.agg(F.count_if(F.col("served") == 1), F.count_if(F.col("served") == 2), F.count_if(F.col("seen") > 0), F.sum("seen")).first()
+    discount, parent_discount, known, trained = _discount(*a), _discount(*b[:2]), b[2], b[3] or 0
+    base = F.when(F.col("seen") > 0, (1 - UNKNOWN_SHARE) / max(known, 1)).otherwise(UNKNOWN_SHARE)
+
+    def weighed(words: DataFrame) -> DataFrame:
+        """With the weight each restaurant leaves to its parent, and the parent's probabilities."""
+        customers, tables = (float(x or 0) for x in words.agg(F.sum("served"), F.sum("above")).first())
+        new = STRENGTH + parent_discount * tables
+        return words.withColumn("left", STRENGTH + discount * F.col("opened")).withColumn("new", new * base).withColumn(
+            "parent", (F.col("served") - parent_discount * F.col("above") + F.col("new")) / (STRENGTH + customers))
+
+    def seat(sample: int):
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _large(batches):
+                before, word, uses, drawn, new = (batch.column(c).to_numpy() for c in ("before", "word", "uses", "drawn", "new"))
+                keys = mixed(before.view(np.uint64)) + word.view(np.uint64)
+                tables = _tables(uses.astype(np.float64), new, discount, keys, sample * 2).astype(np.int64)
+                yield pa.record_batch([before, word, uses, tables, drawn + tables * (sample >= BURN_IN)], ["before", "word", "uses", "tables", "drawn"])
+        return scan
+
+    def seat_above(sample: int):
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _large(batches):
+                word, served, new = (batch.column(c).to_numpy() for c in ("word", "served", "new"))
+                above = _tables(served.astype(np.float64), new, parent_discount, word, sample * 2 + 1).astype(np.int64)
+                yield batch.drop_columns(["new"]).append_column("above", pa.array(above))
+        return scan
+
+    pairs = counts.where("uses > 1").withColumn("drawn", F.lit(0).cast("long"))
+    words = weighed(words.withColumn("above", (F.col("served") > 0).cast("long")))
+    samples = []
+    for sample in range(BURN_IN + SAMPLES):
+        offered = pairs.select("before", "word", "uses", "drawn").join(words.select("word", "parent"), "word") \
+            .join(words.select(F.col("word").alias("before"), "left"), "before")
+        offered = offered.select("before", "word", "uses", "drawn", (F.col("left") * F.col("parent")).alias("new"))
+        pairs = saved(offered.transform(in_tasks, seat(sample), "before long, word long, uses long, tables long, drawn long"), "seating")
+        tables = _by_word(pairs, {"more_served": (F.col("tables"), none), "more_opened": (none, F.col("tables"))})
+        kept = ["word", "seen", "served_once", "opened_once", *samples]
+        more = lambda name: (F.col(f"{name}_once") + F.coalesce(f"more_{name}", none)).alias(name)
+        words = words.join(tables, "word", "left").select(*kept, more("served"), more("opened"), "new")
+        schema = ", ".join(f"{n} {t}" for n, t in words.drop("new").dtypes) + ", above long"
+        words = weighed(saved(words.transform(in_tasks, seat_above(sample), schema), "vocabulary"))
+        if sample >= BURN_IN:
+            words = words.withColumns({f"open{sample}": F.col("left"), f"share{sample}": F.col("parent")})
+            samples += [f"open{sample}", f"share{sample}"]
+    gained = pairs.select("before", "word", "uses", (F.col("uses") - discount * F.col("drawn") / SAMPLES).alias("gain"))
+    alone = counts.where("uses = 1").select("before", "word", "uses", F.lit(1 - discount).alias("gain"))
+    words = words.select("word", "seen", F.array(*samples[::2]).alias("open"), F.array(*samples[1::2]).alias("share"))
+    return Model(gained.unionByName(alone), words, discount, trained, known)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     The model learns from all rows that are not ``held_out``, and scores all. Tokens are the words and
-    one end; a NULL text is empty and has the end only. The context of a token is the class of the latest
-    frequent word before it. ``score`` is the log10 probability of the tokens, ``base_score`` that
+    one end; a NULL text is empty and has the end only. The context of a token is the word before
+    it. ``score`` is the log10 probability of the tokens, ``base_score`` that
     under add-one counts; for both, all words that training lacks are one and the same word. ``n_known``
     counts tokens that training has. Repeated rows are scored alike and count as often as they
     occur. Other columns are not read; an empty table gives no rows.
 
-    Texts are numbered in large rows that stay where they are: only the distinct words of each row
-    travel to be counted, and their probabilities travel back.
+    Texts are numbered in large rows: only the distinct word pairs of each row travel to be counted, and
+    what the row can't know of them travels back.
     """
     text = text_or_empty(text_col)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), text.alias("text"))
-    classes = frequent_word_classes(rows.where(~F.col("held_out")).select("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), text.cast("binary").alias("text"))
     kind = ("doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
-            "words array<long>, contexts array<int>, uses array<long>")
-    tokens = saved(rows.withColumn("text", F.col("text").cast("binary")).transform(in_tasks, _tokens(classes), kind)
-                   .withColumn("row", F.monotonically_increasing_id()), "tokens")
-    places = tokens.select("row", F.posexplode(F.arrays_zip("words", "contexts", "uses")).alias("number", "of"))
-    places = places.select("row", "number", F.col("of.words").alias("word"), F.col("of.contexts").alias("context"), F.col("of.uses").alias("uses"))
-    # A word has a few rows for each row of tokens, so there is nothing to combine before the shuffle.
-    vocabulary = saved(places.select("word", "context", "uses").repartition("word").groupBy("word").agg(*[
-        F.sum(F.when(F.col("context") == k, F.col("uses")).otherwise(0)).alias(f"u{k}") for k in range(CONTEXTS)]), "vocabulary")
-    model, chain = fit_restaurants(vocabulary)
-    trained = int(chain[0].customers[-1])
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _large(batches):
-            words, uses = _uses(batch)
-            logs = np.log10(model.predictive(words, uses, chain)).astype(np.float32)
-            yield pa.record_batch([pa.array(words), pa.array(uses.sum(axis=1).astype(np.int64)),
-                                   pa.FixedSizeListArray.from_arrays(pa.array(logs.ravel()), CONTEXTS).cast(pa.list_(pa.float32()))],
-                                  ["word", "seen", "logs"])
-
-    known = vocabulary.transform(in_tasks, predict, "word long, seen long, logs array<float>")
-    values = places.drop("uses").join(known, "word").select(
-        "row", F.struct("number", F.get("logs", "context").alias("log"), "seen").alias("value"))
-    values = values.groupBy("row").agg(F.sort_array(F.collect_list("value")).alias("values"))
-    values = values.select("row", F.col("values.log").alias("logs"), F.col("values.seen").alias("seen"))
-    base_total = trained + model.vocabulary + 1
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                lists = {c: batch.column(c)[k].values for c in ("doc_ids", "held_out", "lengths", "logs", "seen")}
-                numbers = np.frombuffer(pa.decompress(batch.column("tokens")[k].as_py(), 4 * int(np.sum(lists["lengths"].to_numpy())), "zstd", asbytes=True), np.int32)
-                lengths = lists["lengths"].to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                seen = lists["seen"].to_numpy()
-                base = np.log10((seen + 1) / base_total)
-                sums = [np.add.reduceat(v[numbers], starts) for v in ((seen > 0).astype(np.int64), base, lists["logs"].to_numpy().astype(np.float64))]
-                yield pa.record_batch([lists["doc_ids"], lists["held_out"], pa.array(lengths.astype(np.int64)), pa.array(sums[0]),
-                                       pa.array(np.full(len(lengths), trained)), pa.array(sums[1]), pa.array(sums[2])],
-                                      ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    scored = tokens.select("row", "doc_ids", "held_out", "lengths", "tokens").join(values, "row").drop("row").transform(in_tasks, 
+            "words array<long>, befores array<int>, afters array<int>, uses array<int>")
+    tokens = saved(rows.transform(in_tasks, _tokens, kind).withColumn("row", F.monotonically_increasing_id()), "tokens")
+    hashes = lambda places: F.transform(places, lambda k: F.get("words", k))
+    places = tokens.select("row", F.arrays_zip(hashes("befores").alias("before"), hashes("afters").alias("word"), "uses").alias("pairs"))
+    places = places.select("row", F.posexplode("pairs").alias("number", "of")).select("row", "number", "of.*")
+    counts = saved(places.groupBy("before", "word").agg(F.sum("uses").alias("uses")), "word-pairs")
+    model = fit_restaurants(counts)
+    discount, trained, base_total = model.discount, model.trained, model.trained + model.known + 1
+
+    pair = F.xxhash64("before", "word").alias("pair")
+    # A row that holds the only use of a pair knows its gain.
+    gains = places.select("row", "number", pair, F.col("uses").alias("own")).join(model.pairs.select(pair, "uses", F.col("gain").cast("float")), "pair") \
+        .where("uses > 1 OR own = 0").select("row", "number", "gain", F.lit(None).cast("struct<seen:long,open:array<double>,share:array<double>>").alias("of"))
+    known = tokens.select("row", F.posexplode("words").alias("number", "word")).join(model.words, "word").select(
+        "row", "number", F.lit(None).cast("float").alias("gain"), F.struct("seen", "open", "share").alias("of"))
+
+    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
+        lists = {c: texts.column(c).combine_chunks().values.to_numpy(zero_copy_only=False) for c in ("doc_ids", "held_out", "lengths", "befores", "afters", "uses")}
+        of_word = pc.is_null(values.column("gain"))
+        pairs, words = values.filter(pc.invert(of_word)), values.filter(of_word)
+        gain = (lists["uses"] == 1) * (1 - discount)
+        gain[pairs.column("number").to_numpy()] = pairs.column("gain").to_numpy()
+        order, of = np.argsort(words.column("number").to_numpy()), words.column("of").combine_chunks()
+        seen = of.field("seen").to_numpy()[order]
+        opened, share = (of.field(c).flatten().to_numpy().reshape(-1, SAMPLES)[order] for c in ("open", "share"))
+        before, after, lengths = lists["befores"], lists["afters"], lists["lengths"]
+        logs = np.log10(probability(gain, opened[before], share[after], seen[before]))
+        numbers = np.frombuffer(pa.decompress(texts.column("tokens")[0].as_py(), 4 * int(lengths.sum()), "zstd", asbytes=True), np.int32)
+        starts = np.cumsum(lengths) - lengths
+        sums = [np.add.reduceat(v[numbers], starts) for v in ((seen > 0).astype(np.int64)[after], np.log10((seen + 1) / base_total)[after], logs)]
+        return pa.table([lists["doc_ids"], lists["held_out"], lengths.astype(np.int64), sums[0], np.full(len(lengths), trained), sums[1], sums[2]],
+                        ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    values = gains.unionByName(known).withColumnRenamed("row", "of_row")
+    scored = tokens.drop("words").groupBy("row").cogroup(values.groupBy("of_row")).applyInArrow(
         score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
 
