@@ -109,6 +109,14 @@ def test_word_model_knows_the_word_before(spark):
     assert all(got[1000 + k] > got[1200 + k] + 1 for k in range(200))
 
 
+def test_word_model_learns_rare_languages_whole(spark):
+    """Made-up texts: 20,000 of one language and 100 of another, whose held-out texts keep or swap the order of words."""
+    common = [f"c{k % 90} d{k % 90} c{k % 90} d{k % 90}" for k in range(20_000)]
+    texts = common + [f"r{k} s{k}" for k in range(20)] * 5 + [f"r{k} s{(k + d) % 20}" for d in (0, 1) for k in range(20)]
+    got = {r.doc_id: r.score for r in word_model.score_texts(corpus(spark, texts), word_model.F.col("doc_id") >= 20_100).collect()}
+    assert all(got[20_100 + k] > got[20_120 + k] + 1 for k in range(20))
+
+
 def test_language_and_quality_on_held_out_documents(spark, folder):
     from vodflow.sources.tables import read_table
     found = language.document_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
