@@ -34,8 +34,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose five-word shingles are 80 % the same."""
-    return without(docs, near_duplicates(docs, width=5, percent=80).where(~F.col("kept")))
+    """One document of each group whose five-word shingles are 80 % the same; all documents without words.
+
+    The one with the smallest id stays, then that with the smallest text hash; NULL ids come last. Of rows
+    that repeat both, the one whose other columns are smallest stays.
+    """
+    near = near_duplicates(docs, width=5, percent=80).where("component IS NOT NULL")
+    copies = near.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    copies = saved(copies.withColumn("place", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")), "near-copies")
+    first = copies.groupBy("component").agg(F.min("place").alias("first"))
+    stays = F.col("place").eqNullSafe(F.col("first"))
+    marked = copies.join(first, "component").withColumn("stays", stays)
+    repeated = without(docs, marked.where("stays AND n > 1"), how="left_semi")
+    one = repeated.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return without(docs, marked.where("NOT stays OR n > 1")).unionByName(one.select("row.*"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -46,6 +46,17 @@ def test_near_copies_match_brute_force(spark, monkeypatch, block):
     assert near_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_one_row_of_each_near_copy_group_stays(spark):
+    """Made-up texts whose near copies share an id, are repeated whole, or have no id."""
+    import corpus_pipeline
+    text = lambda k: " ".join(f"{k}w{n}" for n in range(100))
+    texts = [text("a"), text("a") + " x", text("b"), text("b"), text("c"), text("c") + " y", text("d"), text("d"), "", "", None]
+    docs = corpus(spark, texts, [1, 1, 2, 2, None, None, None, 3, 4, 4, None]).select("doc_id", "text", "lang", "source", "n_chars")
+    got = corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()
+    assert Counter((r.text or "")[:1] for r in got) == {"a": 1, "b": 1, "c": 1, "d": 1, "": 3}
+    assert {r.text[0]: r.doc_id for r in got if r.text} == {"a": 1, "b": 2, "c": None, "d": 3}
+
+
 @pytest.mark.parametrize("bucket", [4096, 1])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, bucket):
     monkeypatch.setattr(substrings, "ROWS_PER_BUCKET", bucket)

@@ -129,13 +129,14 @@ def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, percent: int, miss:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80, miss: float = 1e-6) -> DataFrame:
-    """One row per row of ``docs``: id, text_hash, n_shingles, component_id and kept.
+    """One row per row of ``docs``: id, text_hash, n_shingles, component_id, kept and component.
 
     Texts are linked if their sets of ``width``-word shingles (A-Z in lower case, words between
     blanks) have 100 * intersection >= ``percent`` * union; a component is what links reach, and its
     id the smallest id in it. The row with that id is kept. A text with fewer words is one shingle. A
     text that is NULL or has no words is linked with nothing and kept. NULL ids count only where a component has
-    no other. Rows that repeat id and text share their result. Other columns are not read; an empty
+    no other. Rows that repeat id and text share their result.
+    ``component`` tells components apart where ids are repeated or NULL, and is NULL for texts without words. Other columns are not read; an empty
     table gives no rows.
 
     Texts with equal sets are one node from the start. Nodes that share a band, directly or through
@@ -175,11 +176,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first_ids = nodes.where("node IS NOT NULL").select("node", F.col("row.id").alias("first_id")).join(joined, "node", "left")
     first_ids = first_ids.select("node", F.coalesce("component", "node").alias("component"), "first_id")
     least = sketches.groupBy("node").agg(F.min("id").alias("least")).join(first_ids, "node").groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = first_ids.join(least, "component").select(F.col("node").alias("of_node"), "component_id")
+    labels = first_ids.join(least, "component").select(F.col("node").alias("of_node"), "component", "component_id")
     found = sketches.drop("bands").join(labels, F.col("node") == F.col("of_node"), "left")
-    component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return found.select(F.col("id").alias(id_col), "text_hash", "n_shingles", component.alias("component_id"),
-                        F.col("id").eqNullSafe(component).alias("kept"))
+    least_id = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    return found.select(F.col("id").alias(id_col), "text_hash", "n_shingles", least_id.alias("component_id"),
+                        F.col("id").eqNullSafe(least_id).alias("kept"), "component")
 
 
 def _verified(rows: DataFrame, members: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
@@ -210,4 +211,4 @@ def _verified(rows: DataFrame, members: DataFrame, width: int, percent: int, mis
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, on four-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"), width=4).drop("text_hash")
+    return near_duplicates(read_table(spark, folder, "documents"), width=4).drop("text_hash", "component")

@@ -49,11 +49,14 @@ def in_tasks(df: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[
     return df.mapInArrow(scan_and_release, schema)
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose id and text hash are not among those of ``dropped`` (id, text_hash); NULL ids match too."""
+def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text", how: str = "left_anti") -> DataFrame:
+    """Rows of ``docs`` whose id and text hash are not among those of ``dropped`` (id, text_hash); NULL ids match too.
+
+    With ``how`` "left_semi", the rows that are among them.
+    """
     gone = dropped.select(F.col(id_col).alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
     same = docs[id_col].eqNullSafe(gone["gone_id"]) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == gone["gone_hash"])
-    return docs.join(gone, same, "left_anti")
+    return docs.join(gone, same, how)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
