@@ -236,3 +236,16 @@ def test_truncated_action_line_has_no_fields(spark):
     assert rows[2].territory == "DE" and rows[2].proposition == "3"
     reasons = {r.line_no: r.reason for r in with_contract_check(parse_action_lines(df)).collect()}
     assert reasons == {1: "territory", 2: "timestamp"}
+
+
+def test_preview_counts_every_batch(spark, folder, tmp_path):
+    from vodflow.plans import streams
+    spark.read.parquet(f"{folder}/playback_messages.parquet").limit(500).repartition(5).write.parquet(f"{tmp_path}/playback_messages.parquet")
+    spark.read.parquet(f"{folder}/content_catalog.parquet").write.parquet(f"{tmp_path}/content_catalog.parquet")
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    try:
+        got = streams.stream_preview(spark, str(tmp_path), rows=1, max_files_per_trigger=1).collect()
+    finally:
+        spark.conf.unset(kept)
+    assert sorted(r.batch_id for r in got) == list(range(5)) and sum(r.input_rows for r in got) == 500

@@ -206,15 +206,28 @@ def catalog_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- console preview ---------------------------------------------------------------------
 
-def stream_preview(spark: SparkSession, folder: str, rows: int = 20, truncate: bool = True) -> DataFrame:
-    """Show each micro-batch of the mapped stream on the console; returns per-batch row counts."""
+def stream_preview(spark: SparkSession, folder: str, rows: int = 20, truncate: bool = True,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Show each micro-batch of the mapped stream on the console; returns per-batch message counts.
+
+    Each count lands in the folder of its batch, so the list is whole however long the stream runs.
+    """
     out = work_folder(spark, "preview")
-    enriched = enriched_stream(_message_stream(spark, folder), inputs.catalog(spark, folder), inputs.DEFAULT_PROVIDER)
-    acts = sql_over_stream(enriched, "enriched_preview_" + out.rsplit("-", 1)[-1], CANONICAL_MAPPING_SQL)
-    q = run_to_end(acts, f"{out}/_checkpoint", fmt="console",
-                   options={"numRows": str(rows), "truncate": str(truncate).lower()})
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in q.recentProgress]
-    return spark.createDataFrame(progress, "batch_id long, input_rows long")
+    counts = "batch_id long, input_rows long"
+    spark.createDataFrame([], counts).write.parquet(f"{out}/counts/none")
+    catalog = inputs.catalog(spark, folder)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        enriched = enriched_stream(batch, catalog, inputs.DEFAULT_PROVIDER)
+        acts = sql_over_stream(enriched, "enriched_preview_" + out.rsplit("-", 1)[-1], CANONICAL_MAPPING_SQL)
+        print(f"Batch: {batch_id}")
+        acts.show(rows, truncate)
+        batch.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.count(F.lit(1)).alias("input_rows")) \
+            .write.mode("overwrite").parquet(f"{out}/counts/{batch_id}")
+
+    messages = stream_message_table(spark, table_path(folder, "playback_messages"), max_files_per_trigger)
+    run_to_end(messages, f"{out}/_checkpoint", foreach_batch=per_batch)
+    return spark.read.schema(counts).option("recursiveFileLookup", "true").parquet(f"{out}/counts")
 
 
 # --- JSON normalisation on the stream --------------------------------------------------
