@@ -6,7 +6,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["playback_messages", "content_catalog", "action_lines", "title_records", "title_updates", "text_lines"]
+TABLES = ["playback_messages", "content_catalog", "action_lines", "title_records", "title_updates", "text_lines",
+          "content_catalog_next", "title_change_feed"]
 
 
 def data_root() -> str:

@@ -390,7 +390,7 @@ def test_only_one_valid_object_decodes_and_the_rest_is_quarantined(spark):
     from vodflow.operators.decode import decode_events, quarantine
     good = ['{"provider":"V"}', ' {"provider":"V","x":[1,{"a":2}]} ']
     bad = ['{"provider":"V"} trailing', '{"provider":"V"}{"provider":"V"}', '{"provider":"V"},{"provider":"V"}', '{"provider":"V"}]',
-           '{"provider":"V"}}', "{'provider':'V'}", '{"provider":NaN}', '{"provider":"a\tb"}', '[{"provider":"V"}]', "1", "null", '{"provider":"V"', ""]
+           '{"provider":"V"},{"__end":"1"}] junk', '{"provider":"V"}}', "{'provider':'V'}", '{"provider":NaN}', '{"provider":"a\tb"}', '[{"provider":"V"}]', "1", "null", '{"provider":"V"', ""]
     rows = [(0, k, v.encode()) for k, v in enumerate(good + bad)]
     messages = spark.createDataFrame(rows, "partition int, offset long, value binary")
     assert {r.offset for r in decode_events(messages).where("provider IS NOT NULL").collect()} == {0, 1}

@@ -44,6 +44,12 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFr
     return parsed.select(*keep, *EVENT_FIELDS)
 
 
+def valid_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """As ``decode_events``, without messages that aren't one valid JSON object."""
+    parsed = messages.select(*keep, F.explode(_event_array("value")).alias("__event")).where(F.col("__event").isNotNull())
+    return parsed.select(*keep, *[F.col("__event").getField(c).alias(c) for c in EVENT_FIELDS])
+
+
 def provider_events(events: DataFrame, provider: str) -> DataFrame:
     """Events of one provider, matched exactly: case and white space matter, NULL never matches."""
     return events.where(F.col("provider") == F.lit(provider))

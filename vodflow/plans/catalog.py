@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vodflow.functions.keys import catalog_key_wellformed
+from vodflow.operators.enrich import select_catalog
+from vodflow.operators.snapshots import changed_keys
 from vodflow.plans import inputs
 from vodflow.schemas import CATALOG_COLUMNS
+from vodflow.sources.tables import read_table
 
 
 def duplicate_keys(cat: DataFrame) -> DataFrame:
@@ -59,6 +62,20 @@ def catalog_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(inputs.catalog(spark, folder))
 
 
+def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Catalog keys that two snapshots disagree on, and whether their actions differ too.
+
+    Brand ids never reach an action, so a key for which only these changed doesn't affect any.
+    """
+    return changed_keys(select_catalog(old), select_catalog(new), "qsversionid", ["uuid", "feingenre", "beitragmrgid"],
+                        part=["uuid", "feingenre"]).withColumnRenamed("part_differs", "affects_actions")
+
+
+def catalog_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the catalog from one day to the next."""
+    return catalog_changes(inputs.catalog(spark, folder), read_table(spark, folder, "content_catalog_next"))
+
+
 # --- DuckDB statements of what each report returns (checked by the tests) -------------
 
 CATALOG_DUPLICATE_KEYS_SQL = """
@@ -82,3 +99,18 @@ SELECT (SELECT count(*) FROM content_catalog) AS catalog_rows,
           OR regexp_matches(feingenre, '[ \\t\\r\\n]$')) AS padded_genres,
        (SELECT count(*) FROM content_catalog WHERE uuid IS NULL) AS null_uuids
 """
+
+# DuckDB: the rows of each key as a sorted list, on either side.
+CATALOG_SNAPSHOT_DIFF_SQL = """
+WITH o AS (SELECT qsversionid AS k, count(*) AS n, list_sort(list((uuid, feingenre, beitragmrgid)::VARCHAR || (uuid IS NULL)::INT
+             || (feingenre IS NULL)::INT || (beitragmrgid IS NULL)::INT)) AS whole,
+             list_sort(list((uuid, feingenre)::VARCHAR || (uuid IS NULL)::INT || (feingenre IS NULL)::INT)) AS used
+           FROM content_catalog WHERE qsversionid IS NOT NULL GROUP BY 1),
+n AS (SELECT qsversionid AS k, count(*) AS n, list_sort(list((uuid, feingenre, beitragmrgid)::VARCHAR || (uuid IS NULL)::INT
+             || (feingenre IS NULL)::INT || (beitragmrgid IS NULL)::INT)) AS whole,
+             list_sort(list((uuid, feingenre)::VARCHAR || (uuid IS NULL)::INT || (feingenre IS NULL)::INT)) AS used
+      FROM content_catalog_next WHERE qsversionid IS NOT NULL GROUP BY 1)
+SELECT coalesce(o.k, n.k) AS qsversionid, CASE WHEN o.k IS NULL THEN 'added' WHEN n.k IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(o.n, 0) AS old_rows, coalesce(n.n, 0) AS new_rows, o.used IS DISTINCT FROM n.used AS affects_actions
+FROM o FULL JOIN n ON o.k = n.k WHERE o.whole IS DISTINCT FROM n.whole
+"""

@@ -8,8 +8,9 @@ from vodflow.functions.timeformats import parse_activity_time
 from vodflow.functions.timeutil import utc_date
 from vodflow.operators.avro import (avro_messages, conform, parse_action_lines, read_avro, rejects,
                                     with_contract_check, write_avro)
-from vodflow.operators.decode import quarantine
+from vodflow.operators.decode import quarantine, valid_events
 from vodflow.operators.landing import decoded_landing_rows, land, new_messages
+from vodflow.operators.privacy import NOT_EXPORTED, PERSONAL_IDS, with_pseudonyms
 from vodflow.plans import inputs
 from vodflow.plans.oracle import (DECODED_EVENTS_SQL, EVENT_COLUMNS_SQL, PLAYBACK_ACTIONS_SQL, TIMED_ACTIONS_SQL,
                                   event_time_sql)
@@ -163,3 +164,25 @@ SELECT territory, proposition, "timestamp", actionType, sourceId, deviceId, uuid
        channel, day AS event_day
 FROM ({TIMED_ACTIONS_SQL})
 """
+
+
+def export_pseudonymised(messages: DataFrame, path: str, secret: str) -> None:
+    """Write all decodable events for analysts, with keyed pseudonyms in place of personal ids.
+
+    Network addresses, tickets and the position of the message are left out.
+    """
+    events = valid_events(messages).drop(*NOT_EXPORTED)
+    with_pseudonyms(events, PERSONAL_IDS, secret).write.mode("overwrite").parquet(path)
+
+
+def playback_events_pseudonymised(spark: SparkSession, folder: str, secret: str = "demo-secret") -> DataFrame:
+    """The events of all providers as analysts get them."""
+    out = work_folder(spark, "events_pseudonymised")
+    export_pseudonymised(inputs.messages(spark, folder), out, secret)
+    return spark.read.parquet(out)
+
+
+# DuckDB: the exported events for the secret 'demo-secret'.
+_ANALYST_COLUMNS = ", ".join(f"sha256('demo-secret:' || {c}) AS {c}" if c in PERSONAL_IDS else c
+                             for c in EVENT_FIELDS if c not in NOT_EXPORTED)
+PLAYBACK_EVENTS_PSEUDONYMISED_SQL = f"SELECT {_ANALYST_COLUMNS} FROM ({DECODED_EVENTS_SQL} WHERE j IS NOT NULL)"

@@ -154,3 +154,7 @@ SELECT CAST(json_merge_patch('{}', to_json(struct_pack(
 FROM (SELECT CASE WHEN json_valid(value) THEN (CASE WHEN json_type(value) = 'OBJECT' THEN value END) END AS j
       FROM action_lines WHERE NOT regexp_full_match(value, '\\s*'))
 """
+
+# DuckDB: actions of events whose title only the newer catalog snapshot has.
+CATALOG_BACKFILL_SQL = PLAYBACK_ACTIONS_SQL.replace("JOIN content_catalog c", """JOIN (
+  SELECT * FROM content_catalog_next WHERE qsversionid NOT IN (SELECT qsversionid FROM content_catalog WHERE qsversionid IS NOT NULL)) c""")

@@ -9,6 +9,7 @@ as a bounded (available-now) query over a data folder and return what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from vodflow.functions.jsonpack import json_of
 from vodflow.functions.timeformats import with_activity_time
@@ -28,6 +29,7 @@ from vodflow.sources.catalog import read_catalog
 from vodflow.sources.messages import kafka_topic_stream, stream_message_table
 from vodflow.sources.tables import table_path
 from vodflow.sources.text import stream_lines
+from vodflow.streaming.compaction import BatchTable
 from vodflow.streaming.runner import publish_to_topic, run_to_end, sql_over_stream, start
 
 
@@ -130,6 +132,12 @@ def actions_to_folder(spark: SparkSession, messages_path: str, catalog: DataFram
     return run_to_end(actions, f"{out}/_checkpoint", path=f"{out}/data")
 
 
+def append_actions(messages: DataFrame, catalog: DataFrame, table: BatchTable, checkpoint: str,
+                   provider: str = inputs.DEFAULT_PROVIDER, available_now: bool = True):
+    """Append the stream's actions to a table that can be compacted while the stream goes on."""
+    return start(actions_stream(messages, catalog, provider), checkpoint, foreach_batch=table.append, available_now=available_now)
+
+
 # --- enrichment into a queryable table ------------------------------------------------
 
 def enriched_stream(messages: DataFrame, catalog: DataFrame, provider: str) -> DataFrame:
@@ -333,15 +341,37 @@ GROUP BY 1, 2, 3
 
 # --- viewing sessions on the stream ---------------------------------------------------------
 
+SESSION_BUCKETS = 256  # groups of households whose events lie together
+
+
 def run_session_stream(events: DataFrame, out: str, available_now: bool = True):
-    """Land what sessions need of each event; ``sessions_so_far`` reads it."""
-    narrow = events.select("householdId", "event_time", "contentId")
-    return start(narrow, f"{out}/_checkpoint", path=f"{out}/data", available_now=available_now)
+    """Keep viewing sessions up to date: each micro-batch recomputes those of the households it touches.
+
+    Events are stored by household bucket, so a batch reads only buckets that it has events for, and of these only
+    the households in question; as their whole history counts, events may come in any order. Each batch writes
+    folders of its own, which a repeated batch overwrites. ``sessions_so_far`` reads the result.
+    """
+    bucket = F.pmod(F.xxhash64("householdId"), F.lit(SESSION_BUCKETS)).cast("int").alias("bucket")
+    narrow = events.select("householdId", "event_time", "contentId", bucket)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, landed = batch.sparkSession, f"{out}/events/batch={batch_id}"
+        batch.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(landed)
+        schema = StructType([f for f in batch.schema if f.name != "bucket"]).add("batch", "long").add("bucket", "integer")
+        history = spark.read.schema(schema).parquet(f"{out}/events").where(F.col("batch") <= batch_id)
+        touched = history.where(F.col("batch") == batch_id).select("bucket", "householdId").distinct()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        theirs = history.where(F.col("bucket").isin(buckets)).join(touched, ["bucket", "householdId"], "left_semi")
+        sessionize(theirs).write.mode("overwrite").parquet(f"{out}/sessions/batch={batch_id}")
+
+    return start(narrow, f"{out}/_checkpoint", foreach_batch=per_batch, available_now=available_now)
 
 
 def sessions_so_far(spark: SparkSession, out: str) -> DataFrame:
-    """Sessions of all landed events, however late or in which order they came."""
-    return sessionize(spark.read.parquet(f"{out}/data"))
+    """The sessions of each household as the last batch that touched it left them."""
+    versions = spark.read.parquet(f"{out}/sessions")
+    latest = versions.groupBy("householdId").agg(F.max("batch").alias("batch"))
+    return versions.join(latest, ["householdId", "batch"]).drop("batch")
 
 
 def household_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,16 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a parquet file or folder as a stream of new files.
+    """Read a parquet file or folder, on any storage, as a stream of new files.
 
-    A file stream watches a folder; a single file is watched through its folder with a
-    file-name filter.
+    Spark takes a plain path for a folder. A pattern may match a folder or a single file, so the last
+    character is given as a set of one.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        folder, base = os.path.split(os.path.abspath(local))
-        return reader.option("pathGlobFilter", base).load(folder)
-    return reader.load(path)
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")

@@ -65,6 +65,20 @@ def publish_to_topic(stream: DataFrame, checkpoint: str, topic: str, *, bootstra
     return start(captured, checkpoint, fmt="parquet", path=folder, available_now=available_now)
 
 
+def publish_rows(rows: DataFrame, topic: str, *, bootstrap_servers: str | None = None, folder: str | None = None,
+                 connection: dict[str, str] | None = None) -> None:
+    """Publish the (key, value) rows of a finished table, to the message bus or captured in ``folder``.
+
+    Delivery is at least once: a task that is repeated sends its rows again.
+    """
+    rows = rows.select("key", "value")
+    if bootstrap_servers:
+        (rows.write.format("kafka").options(**(connection or {})).option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("topic", topic).save())
+    else:
+        rows.withColumn("topic", F.lit(topic)).write.mode("append").parquet(folder)
+
+
 def sql_over_stream(stream: DataFrame, view: str, sql: str) -> DataFrame:
     """Name a stream as a temporary view and query it with SQL; the result is a stream.
 
