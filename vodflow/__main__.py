@@ -40,8 +40,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output", required=True)
         p.add_argument("--provider", default=DEFAULT_PROVIDER)
         p.add_argument("--metastore", action="store_true", help="look up tables in the Hive metastore")
-    s.add_argument("--avro", action="store_true", help="publish Avro records instead of JSON")
     for p in (s, r):
+        p.add_argument("--avro", action="store_true", help="publish Avro records instead of JSON")
         p.add_argument("--servers")
         p.add_argument("--topic", default="viewing-actions")
         p.add_argument("--continuous", action="store_true", help="run until stopped instead of a bounded run")
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
                                    source_topic=args.from_topic, avro=args.avro).awaitTermination()
     elif args.job == "replay":
         streams.run_action_replay(spark, args.landing, args.output, args.topic, args.servers,
-                                  available_now=not args.continuous).awaitTermination()
+                                  available_now=not args.continuous, avro=args.avro).awaitTermination()
     elif args.job == "land":
         exports.merge_messages(spark, spark.read.parquet(args.messages), args.table, args.quarantine)
 

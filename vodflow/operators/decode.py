@@ -74,7 +74,7 @@ def with_decode_verdict(messages: DataFrame, keep: Sequence[str] = POSITION) ->
     event = F.col("__event")
     reason = (F.when(text.isNull() | (F.length(text) == 0), F.lit("empty"))
               .when(event.isNull(), F.lit("malformed"))
-              .when(raw_geo.isNotNull() & event["geoIP"].isNull(), F.lit("bad_field")))
+              .when(event["geoIP"].isNull() & raw_geo.isNotNull(), F.lit("bad_field")))
     parsed = messages.select(*keep, "value", F.explode(_event_array("value")).alias("__event"))
     return parsed.select(*keep, "value", reason.alias("reason"))
 

@@ -19,10 +19,9 @@ def enrich_messages(messages: DataFrame, catalog: DataFrame, provider: str,
     """
     events = provider_events(decode_events(messages, keep=list(keep)), provider)
     cat = select_catalog(catalog).where(F.col("qsversionid").isNotNull())
-    if cat.isStreaming or catalog_bytes(cat) > DEFAULT_BROADCAST_BYTES and messages.isStreaming:
-        return join_catalog(events, cat, broadcast=False)
-    if messages.isStreaming or catalog_bytes(cat) <= DEFAULT_BROADCAST_BYTES:
-        return join_catalog(events, cat, broadcast=True)
+    small = not cat.isStreaming and catalog_bytes(cat) <= DEFAULT_BROADCAST_BYTES
+    if small or cat.isStreaming or messages.isStreaming:
+        return join_catalog(events, cat, broadcast=small)
     sample = provider_events(decode_events(messages.sample(HOT_SAMPLE_FRACTION, seed=17), keep=[]), provider)
     return join_catalog(events, cat, broadcast=False, hot_keys=detect_hot_keys(sample))
 

@@ -9,7 +9,7 @@ from vodflow.functions.timeutil import utc_date
 from vodflow.operators.avro import (avro_messages, conform, parse_action_lines, read_avro, rejects,
                                     with_contract_check, write_avro)
 from vodflow.operators.decode import quarantine, valid_events
-from vodflow.operators.landing import decoded_landing_rows, land, new_messages
+from vodflow.operators.landing import IDENTITY, decoded_landing_rows, land, new_messages, table_exists
 from vodflow.operators.privacy import NOT_EXPORTED, PERSONAL_IDS, with_pseudonyms
 from vodflow.plans import inputs
 from vodflow.plans.oracle import (DECODED_EVENTS_SQL, EVENT_COLUMNS_SQL, PLAYBACK_ACTIONS_SQL, TIMED_ACTIONS_SQL,
@@ -24,17 +24,17 @@ def export_actions_avro(actions: DataFrame, records_path: str, rejects_path: str
     """Validate every action, write valid ones as Avro files and rejects (with reason) as JSON.
 
     With ``messages_path`` the valid records are also published as key-less Avro message
-    values (captured as parquet there). The validated rows are cached for the writes.
+    values (captured as parquet there). The validated rows are written to the work folder once, and all
+    outputs are made from there.
     """
-    checked = with_contract_check(actions).cache()
-    try:
-        write_avro(conform(checked), records_path)
-        rejects(checked, list(keep) + ACTION_FIELDS if not keep else list(keep)).write.mode(
-            "overwrite").json(rejects_path)
-        if messages_path:
-            avro_messages(conform(checked)).write.mode("overwrite").parquet(messages_path)
-    finally:
-        checked.unpersist()
+    spark = actions.sparkSession
+    once = work_folder(spark, "checked_actions")
+    with_contract_check(actions).write.parquet(once)
+    checked = spark.read.parquet(once)
+    write_avro(conform(checked), records_path)
+    rejects(checked, list(keep) or ACTION_FIELDS).write.mode("overwrite").json(rejects_path)
+    if messages_path:
+        avro_messages(conform(checked)).write.mode("overwrite").parquet(messages_path)
 
 
 def playback_actions_avro(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,10 +130,15 @@ def merge_messages(spark: SparkSession, messages: DataFrame, table_path: str, qu
     """Land messages into the decoded events table, inserting only new identities.
 
     New messages that can't be decoded are also written to ``quarantine_path`` (position, reason, raw
-    text). Merging the same or an overlapping input again adds nothing to either.
+    text). Merging the same or an overlapping input again adds nothing to either, also after a run that
+    stopped between the two writes.
     """
     messages = new_messages(spark, messages, table_path)
-    quarantine(messages, keep=["topic", "partition", "offset"]).write.mode("append").json(quarantine_path)
+    bad = quarantine(messages, keep=IDENTITY)
+    if table_exists(spark, quarantine_path):
+        held = spark.read.schema("topic string, partition int, offset long").json(quarantine_path)
+        bad = bad.join(held, IDENTITY, "left_anti")
+    bad.write.mode("append").json(quarantine_path)
     land(decoded_landing_rows(messages), table_path)
 
 

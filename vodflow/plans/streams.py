@@ -28,7 +28,7 @@ from vodflow.session import work_folder
 from vodflow.sources.catalog import read_catalog
 from vodflow.sources.messages import kafka_topic_stream, stream_message_table
 from vodflow.sources.tables import table_path
-from vodflow.sources.text import stream_lines
+from vodflow.sources.text import stream_lines, stream_numbered_lines
 from vodflow.streaming.compaction import BatchTable
 from vodflow.streaming.runner import publish_to_topic, run_to_end, sql_over_stream, start
 
@@ -78,19 +78,23 @@ def run_actions_stream(spark: SparkSession, messages_path: str | None, catalog_p
     catalog = read_catalog(spark, catalog_path, catalog_format)
     actions = actions_stream(messages, catalog, provider)
     if avro:
-        checked = with_contract_check(actions)
-        values = avro_messages(conform(checked))
-        aside = start(rejects(checked, ACTION_FIELDS), f"{out}/_checkpoint_rejects", fmt="json", path=f"{out}/rejects",
-                      available_now=available_now)
-        if available_now:
-            aside.awaitTermination()
-    else:
-        values = action_json(actions).withColumn(
-            "key", F.lit(None).cast("binary")).withColumn("value", F.encode("value", "UTF-8"))
+        return _publish_avro(with_contract_check(actions), ACTION_FIELDS, out, topic, bootstrap_servers, available_now, connection)
+    values = action_json(actions).withColumn(
+        "key", F.lit(None).cast("binary")).withColumn("value", F.encode("value", "UTF-8"))
     return publish_to_topic(values, f"{out}/_checkpoint", topic, bootstrap_servers=bootstrap_servers,
                             folder=f"{out}/topic", available_now=available_now, connection=connection)
 
 
+def _publish_avro(checked: DataFrame, keep: list[str], out: str, topic: str, bootstrap_servers: str | None,
+                  available_now: bool, connection: dict[str, str] | None = None):
+    """Publish the valid actions as Avro records; a second query writes the others to ``out``/rejects."""
+    aside = start(rejects(checked, keep), f"{out}/_checkpoint_rejects", fmt="json", path=f"{out}/rejects", available_now=available_now)
+    if available_now:
+        aside.awaitTermination()
+    return publish_to_topic(avro_messages(conform(checked)), f"{out}/_checkpoint", topic, bootstrap_servers=bootstrap_servers,
+                            folder=f"{out}/topic", available_now=available_now, connection=connection)
+
+
 def read_published_actions(spark: SparkSession, topic_folder: str) -> DataFrame:
     """Actions captured from the topic, parsed back into the 11 fields."""
     vals = spark.read.parquet(topic_folder).select(F.col("value").cast("string").alias("v"))
@@ -320,9 +324,17 @@ def replay_values(lines: DataFrame) -> DataFrame:
 
 
 def run_action_replay(spark: SparkSession, landing: str, out: str, topic: str = "viewing-actions",
-                      bootstrap_servers: str | None = None, available_now: bool = True):
+                      bootstrap_servers: str | None = None, available_now: bool = True, avro: bool = False):
     """Republish actions from new landing-folder files; the checkpoint records which files
-    were read, so a restart republishes none of them."""
+    were read, so a restart republishes none of them.
+
+    Values are JSON texts or, with ``avro``, Avro action records. Lines that break the Avro contract are then not
+    published; a second query with its own checkpoint keeps their file, line number and first failing field
+    under ``out``/rejects. The query returned is the publishing one.
+    """
+    if avro:
+        checked = with_contract_check(parse_action_lines(stream_numbered_lines(spark, landing)))
+        return _publish_avro(checked, ["file_path", "line_no"], out, topic, bootstrap_servers, available_now)
     return publish_to_topic(replay_values(stream_lines(spark, landing)), f"{out}/_checkpoint", topic,
                             bootstrap_servers=bootstrap_servers, folder=f"{out}/topic",
                             available_now=available_now)
