@@ -21,6 +21,7 @@ from vodflow.sources.tables import read_table
 SPACE = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS, CACHED_PAIRS = 250_000, 500_000
+CACHED_LENGTH = 64  # characters; so the cached words take some 100 MB at most
 
 
 class PieceModel:
@@ -149,7 +150,11 @@ class PieceModel:
             known = self.known = {word: known[word] for word in own.intersection(known)}
         for word in new:
             known[word] = self._word(word)
-        return np.frombuffer(b"".join([*map(known.__getitem__, words), np.array([self.end_id], "<i4").tobytes()]), "<i4")
+        ids = np.frombuffer(b"".join([*map(known.__getitem__, words), np.array([self.end_id], "<i4").tobytes()]), "<i4")
+        for word in new:
+            if len(word) > CACHED_LENGTH:  # rarely comes again, and may be a whole text without blanks
+                del known[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids. Control ids have none; a byte that is no valid UTF-8 becomes U+FFFD."""
