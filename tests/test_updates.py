@@ -8,6 +8,7 @@ import os
 import random
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from vodflow.operators.snapshots import added_rows
@@ -120,6 +121,43 @@ def test_rows_are_published_with_their_key(spark, tmp_path):
                                      ("5000000001", {"record_id": 5000000001, "name": "c"}, "titles"), (None, {"name": "b", "price": 1.5}, "titles")]
 
 
+def test_a_merge_that_stopped_between_its_writes_can_run_again(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2026, 3, 2, 12)
+    messages = [(b"k", v, "t", 0, k, at, 0) for k, v in enumerate([b'{"provider":"V"}', b"broken", None])]
+    messages = spark.createDataFrame(messages, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    table, bad = str(tmp_path / "events"), str(tmp_path / "bad")
+    with monkeypatch.context() as m:
+        m.setattr(exports, "land", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            exports.merge_messages(spark, messages, table, bad)
+    for _ in range(2):
+        exports.merge_messages(spark, messages, table, bad)
+        assert rows(spark.read.json(bad).select("offset")) == [(1,), (2,)]
+        assert exports.read_landed(spark, table).count() == 3
+
+
+def test_landing_files_are_republished_as_avro_records_once(spark, folder, tmp_path):
+    from vodflow.operators.avro import avro_messages, conform, parse_action_lines, rejects, with_contract_check
+    lines = spark.read.parquet(f"{folder}/action_lines.parquet")
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    files = {}
+    for r in lines.orderBy("file_path", "line_no").collect():
+        files.setdefault(r.file_path, []).append(r.value)
+    landing.mkdir()
+    for k, (_, values) in enumerate(sorted(files.items())):
+        (landing / f"{k}.json").write_text("\n".join(values) + "\n")
+    for _ in range(2):
+        streams.run_action_replay(spark, str(landing), out, avro=True).awaitTermination()
+    names = {name: k for k, name in enumerate(sorted(files))}
+    numbered = lines.groupBy("file_path").count().collect()
+    assert all(r["count"] == len(files[r.file_path]) for r in numbered)
+    checked = with_contract_check(parse_action_lines(lines))
+    assert rows(spark.read.parquet(f"{out}/topic").select("key", "value")) == rows(avro_messages(conform(checked)).select("key", "value"))
+    got = {(int(os.path.basename(r.file_path)[:-5]), r.line_no, r.reason) for r in spark.read.json(f"{out}/rejects").collect()}
+    want = [(names[r.file_path], r.line_no, r.reason) for r in rejects(checked, ["file_path", "line_no"]).collect()]
+    assert got == set(want) and spark.read.json(f"{out}/rejects").count() == len(want)
+
+
 def test_streams_read_files_and_folders_given_as_urls(spark, folder, tmp_path):
     url = f"file://{os.path.abspath(folder)}"
     table = spark.read.parquet(f"{folder}/playback_messages.parquet")
