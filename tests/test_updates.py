@@ -166,3 +166,37 @@ def test_streams_read_files_and_folders_given_as_urls(spark, folder, tmp_path):
     table.limit(60).repartition(3).write.parquet(str(tmp_path / "in" / "playback_messages.parquet"))
     assert streams.topic_intake(spark, f"file://{tmp_path}/in").count() == 60
     assert stream_message_table(spark, f"{tmp_path}/in/playback_messages.parquet/").isStreaming
+
+
+def test_title_versions_ignore_changes_entered_late(spark):
+    from vodflow.operators.history import as_of, title_versions
+    day = lambda n: dt.datetime(2026, 3, n)
+    titles = spark.createDataFrame([(1, "A", "old"), (2, "B", "old")], "record_id long, videoid string, genre string")
+    changes = [(10, 1, "A", "x", day(3)), (12, 1, "A", "y", day(5)), (11, 1, "A", "late", day(6)), (13, 1, "Z", "z", day(7)),
+               (20, 3, "C", "a", day(4)), (21, 3, "C", "b", day(4)), (30, 2, "B", "no time", None), (31, None, "B", "no title", day(2))]
+    changes = spark.createDataFrame(changes, "change_id long, record_id long, videoid string, genre string, updated_at timestamp")
+    versions = title_versions(titles, changes, ["videoid", "genre"])
+    events = spark.createDataFrame([(k, t) for k in "ABC" for t in [day(n) for n in range(1, 9)] + [None]], "contentId string, event_time timestamp")
+    got = {}
+    for r in as_of(events, versions, "contentId", "videoid").collect():
+        got.setdefault(r.contentId, {})[r.event_time.day] = r.genre
+    assert got == {"A": {1: "old", 2: "old", 3: "x", 4: "x", 5: "y", 6: "y"}, "B": dict.fromkeys(range(1, 9), "old"), "C": dict.fromkeys(range(4, 9), "b")}
+
+
+def test_corrections_turn_old_actions_into_new_ones(spark):
+    from collections import Counter
+    from vodflow.operators.pipeline import build_actions
+    from vodflow.schemas import ACTION_FIELDS
+    ids = ["TF00000001", "TF00000001HD", "TF00000002", "TF00000003", "TF00000004", "TF00000001", None]
+    messages = [(json.dumps({"provider": "VIDORA", "contentId": i}).encode(),) for i in ids]
+    messages = spark.createDataFrame(messages, "value binary")
+    old = spark.createDataFrame([("00000001", "a", "g", "1"), ("00000002", "b", None, "1"), ("00000003", "c", "g", "1"), ("00000003", "c", "g", "2")], CATALOG)
+    new = spark.createDataFrame([("00000001", "a2", "g", "1"), ("00000002", "b", None, "9"), ("00000003", "c", "g", "1"), ("00000004", "d", "g", "1")], CATALOG)
+    count = lambda catalog: Counter(map(tuple, build_actions(messages, catalog, "VIDORA").collect()))
+    got = count(old)
+    for r in playback.action_corrections(messages, old, new).collect():
+        assert r.copies > 0
+        got[tuple(r[c] for c in ACTION_FIELDS)] += r.copies if r.change == "publish" else -r.copies
+    got += count(added_rows(old, new, "qsversionid"))
+    assert +got == count(new)
+    assert playback.action_corrections(messages, old, old).count() == 0

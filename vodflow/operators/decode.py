@@ -44,10 +44,16 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFr
     return parsed.select(*keep, *EVENT_FIELDS)
 
 
+def parsed_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and ``event``, a struct that is NULL unless the message is one valid JSON object."""
+    parsed = messages.select(*keep, F.explode(_event_array("value")).alias("event"))
+    fields = F.struct(*[F.col("event").getField(c).alias(c) for c in EVENT_FIELDS])
+    return parsed.withColumn("event", F.when(F.col("event").isNotNull(), fields))
+
+
 def valid_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """As ``decode_events``, without messages that aren't one valid JSON object."""
-    parsed = messages.select(*keep, F.explode(_event_array("value")).alias("__event")).where(F.col("__event").isNotNull())
-    return parsed.select(*keep, *[F.col("__event").getField(c).alias(c) for c in EVENT_FIELDS])
+    return parsed_events(messages, keep).where(F.col("event").isNotNull()).select(*keep, "event.*")
 
 
 def provider_events(events: DataFrame, provider: str) -> DataFrame:

@@ -158,3 +158,43 @@ FROM (SELECT CASE WHEN json_valid(value) THEN (CASE WHEN json_type(value) = 'OBJ
 # DuckDB: actions of events whose title only the newer catalog snapshot has.
 CATALOG_BACKFILL_SQL = PLAYBACK_ACTIONS_SQL.replace("JOIN content_catalog c", """JOIN (
   SELECT * FROM content_catalog_next WHERE qsversionid NOT IN (SELECT qsversionid FROM content_catalog WHERE qsversionid IS NOT NULL)) c""")
+
+# DuckDB: actions under either snapshot, for titles that the older one has, and their difference in copies.
+_KNOWN_TITLES = "SELECT * FROM content_catalog_next WHERE qsversionid IN (SELECT qsversionid FROM content_catalog)"
+_COLUMNS = 'territory, proposition, "timestamp", actionType, sourceId, deviceId, uuid, "language", videoId, genre, channel'
+CATALOG_CORRECTIONS_SQL = f"""
+SELECT {_COLUMNS}, CASE WHEN sum(n) < 0 THEN 'retract' ELSE 'publish' END AS change, CAST(abs(sum(n)) AS BIGINT) AS copies
+FROM (SELECT *, -1 AS n FROM ({PLAYBACK_ACTIONS_SQL})
+      UNION ALL SELECT *, 1 FROM ({PLAYBACK_ACTIONS_SQL.replace("JOIN content_catalog c", f"JOIN ({_KNOWN_TITLES}) c")}))
+GROUP BY {_COLUMNS} HAVING sum(n) <> 0
+"""
+
+# DuckDB: every message with the number of its actions and of the valid ones.
+DELIVERY_AUDIT_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS id, * FROM ({DECODED_EVENTS_SQL} WHERE j IS NOT NULL)),
+a AS (SELECT id, count(*) AS n, count(*) FILTER (providerTerritory IS NOT NULL AND proposition IS NOT NULL AND householdId IS NOT NULL
+               AND uuid IS NOT NULL AND {event_time_sql("activityTimestamp")} IS NOT NULL) AS ok
+      FROM e JOIN content_catalog c ON substring(contentId, 3, 8) = c.qsversionid WHERE provider = 'VIDORA' GROUP BY id),
+o AS (SELECT arrival, 'undecodable' AS outcome, 0 AS n, 0 AS ok FROM ({DECODED_EVENTS_SQL} WHERE j IS NULL)
+      UNION ALL
+      SELECT arrival, CASE WHEN provider IS DISTINCT FROM 'VIDORA' THEN 'other_provider' WHEN n IS NULL THEN 'no_catalog_entry'
+                           WHEN ok > 0 THEN 'published' ELSE 'rejected' END, coalesce(n, 0), coalesce(ok, 0)
+      FROM e LEFT JOIN a USING (id))
+SELECT CAST(arrival AS DATE) AS arrival_day, outcome, count(*) AS messages, CAST(sum(ok) AS BIGINT) AS actions, CAST(sum(n - ok) AS BIGINT) AS rejects
+FROM o GROUP BY 1, 2
+"""
+
+# DuckDB: for each event and title the change with the highest number at that time, else the title's own row.
+TITLES_AS_OF_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS id, "partition", "offset", householdId, contentId, event_time FROM ({TIMED_EVENTS_SQL})
+           WHERE provider = 'VIDORA' AND contentId IS NOT NULL AND event_time IS NOT NULL),
+u AS (SELECT * FROM title_updates WHERE record_id IS NOT NULL AND updated_at IS NOT NULL),
+may AS (SELECT DISTINCT e.id, e.event_time, t.record_id FROM e
+        JOIN (SELECT record_id, videoid FROM u UNION SELECT record_id, videoid FROM title_records) t ON t.videoid = e.contentId),
+top AS (SELECT may.id, may.record_id, max(u.change_id) AS change_id
+        FROM may LEFT JOIN u ON u.record_id = may.record_id AND u.updated_at <= may.event_time GROUP BY 1, 2)
+SELECT e.* EXCLUDE (id), top.record_id, top.change_id, s.genre, s.tags, s.is_kids, s.popularity, s.rating, s.duration_min, s.age_rating, s.price
+FROM top JOIN e USING (id)
+JOIN (SELECT * FROM u UNION ALL SELECT NULL, * FROM title_records) s
+  ON s.record_id = top.record_id AND s.change_id IS NOT DISTINCT FROM top.change_id AND s.videoid = e.contentId
+"""
