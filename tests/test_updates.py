@@ -200,3 +200,15 @@ def test_corrections_turn_old_actions_into_new_ones(spark):
     got += count(added_rows(old, new, "qsversionid"))
     assert +got == count(new)
     assert playback.action_corrections(messages, old, old).count() == 0
+
+
+def test_popularity_backtest_leaves_out_what_a_household_has_seen(spark):
+    from vodflow.plans.recommend import popularity_backtest
+    day = lambda n: dt.date(2026, 3, n)
+    views = [("a", "x", 1), ("b", "x", 1), ("b", "y", 1), ("c", "z", 1),  # x leads with two households
+             ("a", "y", 2), ("a", "x", 2), ("c", "x", 2), ("d", "new", 2),
+             ("d", "x", 4), ("b", "z", 4)]
+    views = spark.createDataFrame([(h, t, day(n)) for h, t, n in views], "household string, title string, day date")
+    # Day 2: a has seen x and gets y, c gets x, nobody could know "new". Day 4: x leads for d; b has seen x and y, and "new" comes before z.
+    assert rows(popularity_backtest(views, k=1)) == [(day(2), 3, 2, 3, 2, 2 / 3), (day(4), 2, 1, 2, 1, 0.5)]
+    assert popularity_backtest(views.limit(0)).collect() == []
