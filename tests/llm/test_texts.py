@@ -89,7 +89,86 @@ def test_pieces_equal_the_library(spark):
     assert len(got) == len(texts)
 
 
-def test_word_model_counts_exactly_and_sums_to_one(spark):
+def plain_word_model(texts, held_out):
+    """Log10 probability of each text, with all word pairs in dictionaries; draws use the model's random numbers."""
+    np, m = word_model.np, word_model
+    tokens = [m.words_of((t or "").encode()) for t in texts]
+    pairs = [list(zip([m.END, *t], t)) for t in tokens]
+    uses = Counter(p for i, t in enumerate(pairs) if not held_out(i) for p in t)
+    seen = Counter(w for i, t in enumerate(tokens) if not held_out(i) for w in t)
+    ones = lambda values: (sum(v == 1 for v in values), sum(v == 2 for v in values))
+    share = lambda once, twice: min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+    word_hash = lambda w: m.xxhash.xxh3_64_intdigest(w)
+    chance = lambda key, salt: m._chance(np.array([key], np.uint64), salt)[0]
+
+    def pair_key(u, w):
+        return m.pair_hashes(np.array([word_hash(u), word_hash(w)], np.uint64), np.array([0]), np.array([1]))[0]
+
+    def draw(n, opening, discount, key, salt):
+        assert n <= m.SEATED_EXACTLY
+        ways = {0: 1.0}  # tables: weight of all seatings so far
+        for seated in range(n):
+            after = Counter()
+            for t, weight in ways.items():
+                after[t + 1] += weight * opening(t)
+                after[t] += weight * (seated - discount * t)
+            ways = after
+        left = chance(key, 2 * salt) * sum(ways.values())
+        for t in sorted(ways):
+            left -= ways[t]
+            if left <= 0 and t:
+                return t
+
+    d, tables, above, samples = share(*ones(uses.values())), {p: 1 for p in uses}, None, []
+    base = lambda w: 0.5 / len(seen) if seen[w] else 0.5
+    for number in range(m.BURN_IN + m.SAMPLES + 1):
+        served, opened = Counter(), Counter()
+        for (u, w), t in tables.items():
+            served[w] += t
+            opened[u] += t
+        if above is None:
+            above, e = Counter(dict.fromkeys(served, 1)), share(*ones(served.values()))
+        else:
+            total = sum(above.values())
+            above = Counter({w: draw(n, lambda j: (1 + e * (total - above[w] + j)) * base(w), e, word_hash(w), 1000 + number) for w, n in served.items()})
+
+        def parent(w, own=0, more=0, served=served, above=above):
+            n = served[w] - own
+            a = min(above[w], n + min(more, 1))
+            return (n + more - e * a + (1 + e * (sum(above.values()) - above[w] + a)) * base(w)) / (1 + sum(served.values()) - own + more)
+
+        samples.append((dict(tables), opened, parent))
+        tables = {(u, w): 1 if uses[u, w] == 1 else draw(
+            uses[u, w], lambda j: (1 + d * (opened[u] - t + j)) * parent(w, t, j), d, pair_key(u, w), number) for (u, w), t in tables.items()}
+
+    def probability(u, w):
+        return sum((uses[u, w] - d * t.get((u, w), 0) + (1 + d * o[u]) * parent(w)) / (1 + seen[u]) for t, o, parent in samples[-m.SAMPLES:]) / m.SAMPLES
+
+    for u in [*seen, b"never seen"]:
+        assert abs(sum(probability(u, w) for w in [*seen, b"never seen"]) - 1) < 1e-9
+    return [sum(math.log10(probability(u, w)) for u, w in t) for t in pairs]
+
+
+@pytest.mark.parametrize("bucket", [2_000_000, 60])
+def test_word_model_equals_a_plain_one(spark, monkeypatch, bucket):
+    """Made-up texts in which no word has more than 32 customers in a restaurant, so that all tables are drawn exactly."""
+    monkeypatch.setattr(word_model, "TOKENS_PER_BUCKET", bucket)
+    rnd = random.Random(4)
+    texts = [None, "", "A a", *(" ".join(f"w{int(rnd.paretovariate(0.9))}" for _ in range(rnd.randrange(12))) for _ in range(30))]
+    held_out = lambda i: i % 4 == 3
+    got = {r.doc_id: r.score for r in word_model.score_texts(corpus(spark, texts), word_model.F.col("doc_id") % 4 == 3).collect()}
+    for i, score in enumerate(plain_word_model(texts, held_out)):
+        assert abs(got[i] - score) < 1e-9 * abs(score) + 1e-9
+
+
+def test_weights_of_seatings_sum_to_those_of_all_customers():
+    ways = word_model.seating_counts(0.7)
+    for n in (1, 2, 9, 32):
+        opened = [math.prod(1.5 + 0.7 * j for j in range(t)) for t in range(33)]
+        assert math.isclose(sum(ways[n] * opened), math.prod(1.5 + k for k in range(n)), rel_tol=1e-9)
+
+
+def test_word_model_counts_exactly(spark):
     texts = odd_texts()
     got = {r.doc_id: r for r in word_model.score_texts(corpus(spark, texts), word_model.F.col("doc_id") % 5 == 0).collect()}
     tokens = [word_model.words_of((t or "").encode()) for t in texts]
@@ -99,17 +178,6 @@ def test_word_model_counts_exactly_and_sums_to_one(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t)
         assert (got[i].held_out, got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (i % 5 == 0, len(t), sum(counts[w] > 0 for w in t), total)
         assert abs(got[i].base_score - base) < 1e-6 * abs(base) and got[i].score < 0
-    rnd, np = random.Random(2), word_model.np
-    chain = [int(rnd.paretovariate(0.7)) % 500 for _ in range(20_000)]
-    uses = Counter(zip(chain, chain[1:] + chain[:1]))
-    rows = [(a, b, n) for (a, b), n in uses.items()] + [(chain[0], -1, 0), (-1, chain[0], 0)]  # one word that training lacks
-    model = word_model.fit_restaurants(spark.createDataFrame(rows, "before long, word long, uses long"))
-    words = {r.word: r for r in model.words.collect()}
-    gains = {(r.before, r.word): r.gain for r in model.pairs.collect()}
-    share = np.array([w.share for w in words.values()])
-    for before, of in words.items():
-        gain = np.array([gains.get((before, w), 0.0) for w in words])
-        assert abs(word_model.probability(gain, np.array([of.open]), share, of.seen).sum() - 1) < 1e-6
     assert word_model.score_texts(spark.createDataFrame([], SCHEMA), word_model.F.col("doc_id") == 0).collect() == []
 
 

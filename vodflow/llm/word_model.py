@@ -1,8 +1,13 @@
-"""Log probabilities of texts under a hierarchical Pitman-Yor word model, trained on the corpus itself."""
+"""Log probabilities of texts under a hierarchical Pitman-Yor word model, trained on the corpus itself.
+
+Each word is a restaurant for the words that follow it, and the tables of all restaurants are the
+customers of one parent restaurant. Texts stay in large rows. Their distinct word pairs travel once, as
+sorted hashes, to be counted; in each round of sampling only sums for each word travel.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +20,14 @@ from vodflow.llm.hashing import mixed
 from vodflow.llm.tables import fold_of, in_tasks, saved, text_or_empty
 from vodflow.sources.tables import read_table
 
-TOKENS_PER_ROW = 500_000
-SEATED_ONE_BY_ONE = 32
+TOKENS_PER_ROW = 2_000_000
+TOKENS_PER_BUCKET = 2_000_000
+SEATED_EXACTLY = 32  # customers of one word whose number of tables is drawn from its exact distribution
 STRENGTH = 1.0
 UNKNOWN_SHARE = 0.5  # of what is left for words that no restaurant serves
 BURN_IN, SAMPLES = 1, 3
 END = b""  # the token after the last word, and what comes before the first; no word is empty
+MESSAGE = "row long, bucket int, data binary"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -28,170 +35,258 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers as one value; bytes of equal weight stand together, which compresses well."""
+    values = np.concatenate([np.array([len(arrays), *map(len, arrays)]), *(a.astype(np.int64) for a in arrays)])
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> list[np.ndarray]:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    values = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
+    return np.split(values[1 + values[0]:], np.cumsum(values[1:values[0]]))
+
+
+def _gaps(hashes: np.ndarray) -> np.ndarray:
+    """Sorted hashes as differences, which need fewer bytes; np.cumsum gives the hashes back."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.int64)
+
+
+def _hashes(gaps: np.ndarray) -> np.ndarray:
+    return np.cumsum(gaps.view(np.uint64), dtype=np.uint64)
+
+
+def _messages(row: int, hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.Table:
+    """Sorted hashes and what belongs to them, one message for each bucket; a bucket is a range of hashes."""
+    numbers, starts = np.unique(((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), return_index=True)
+    data = [packed(_gaps(hashes[a:b]), *(c[a:b] for c in columns)) for a, b in zip(starts, [*starts[1:], len(hashes)])]
+    return pa.table([pa.array([row] * len(data), pa.int64()), pa.array(numbers.astype(np.int32)), pa.array(data, pa.binary())], ["row", "bucket", "data"])
+
+
+def _received(table: pa.Table, order: str) -> tuple[list[int], list[list[np.ndarray]]]:
+    """The values of column ``order``, sorted, and the arrays that came with each."""
+    table = table.sort_by(order)
+    return table.column(order).to_pylist(), [unpacked(d) for d in table.column("data").to_pylist()]
+
+
 def _token_row(ids: dict[bytes, int], docs: list[tuple], tokens: list[np.ndarray]) -> pa.RecordBatch:
-    """One row of many texts: their tokens as numbers of word pairs, and the pairs as places in the row's words."""
-    keys, numbers, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-    training = np.concatenate([np.full(len(t), not held) for (_, held), t in zip(docs, tokens)])
-    trained = np.bincount(numbers, weights=training, minlength=len(keys)).astype(np.int32)
-    by_use = np.argsort(-counts)  # frequent pairs get small numbers, which compress well
-    rank = np.empty(len(keys), np.int32)
-    rank[by_use] = np.arange(len(keys))
-    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in ids], np.uint64).view(np.int64)
-    keys = keys[by_use]
-    one = lambda values, kind: pa.array([values], pa.list_(kind))
+    """One row of many texts: their tokens as places in the row's sorted word hashes."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, ids), np.uint64, len(ids))
+    order = np.argsort(hashes)
+    place = np.empty(len(ids), np.int64)
+    place[order] = np.arange(len(ids))
+    lengths, held = np.array([len(t) for t in tokens]), np.array([h for _, h in docs])
     return pa.record_batch([
-        one([d for d, _ in docs], pa.int64()), one([h for _, h in docs], pa.bool_()), one([len(t) for t in tokens], pa.int32()),
-        pa.array([pa.compress(rank[numbers].tobytes(), "zstd", asbytes=True)]), one(hashes, pa.int64()),
-        one((keys >> 32).astype(np.int32), pa.int32()), one((keys & 0xFFFFFFFF).astype(np.int32), pa.int32()),
-        one(trained[by_use], pa.int32())], ["doc_ids", "held_out", "lengths", "tokens", "words", "befores", "afters", "uses"])
+        pa.array([[d for d, _ in docs]], pa.list_(pa.int64())), pa.array([lengths.sum()], pa.int64()),
+        pa.array([packed(_gaps(hashes[order]), held, lengths, place[np.concatenate(tokens)])], pa.binary())], ["doc_ids", "size", "texts"])
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, docs, tokens, size = {END: 0}, [], [], 0
+    ids, docs, tokens, size = {}, [], [], 0
     for batch in batches:
         for doc, held, text in zip(*(batch.column(c).to_pylist() for c in ("id", "held_out", "text"))):
             words = words_of(text)
             for word in set(words).difference(ids):
                 ids[word] = len(ids)
-            numbers = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
             docs.append((doc, held))
-            tokens.append((np.roll(numbers, 1) << 32) + numbers)  # the last token is the end, which also comes before the first
+            tokens.append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
             size += len(words)
             if size > TOKENS_PER_ROW:
                 yield _token_row(ids, docs, tokens)
-                ids, docs, tokens, size = {END: 0}, [], [], 0
+                ids, docs, tokens, size = {}, [], [], 0
     if docs:
         yield _token_row(ids, docs, tokens)
 
 
-def _chance(keys: np.ndarray, salt: int) -> np.ndarray:
-    """Uniform numbers that depend on the key and the salt only, so a repeated task draws the same."""
-    return (mixed(keys.view(np.uint64) + np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(11)) / float(1 << 53)
+def pair_hashes(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mixed(mixed(words[before]) + words[after])
 
 
-def _tables(customers: np.ndarray, new: np.ndarray, discount: float, keys: np.ndarray, salt: int) -> np.ndarray:
-    """Tables taken when the customers of each word are seated anew, one after the other.
+class Texts:
+    """The texts of a row, with their distinct word pairs in the order of the pairs' hashes."""
 
-    A customer opens a table with weight ``new`` and joins one with weight (seated - discount * tables).
-    From customer SEATED_ONE_BY_ONE on, the expected number of further tables is added, rounded at random.
-    """
-    tables = (customers > 0).astype(np.float64)
-    for seated in range(1, SEATED_ONE_BY_ONE):
-        more = np.flatnonzero(customers > seated)
-        if not len(more):
-            return tables
-        chance = new[more] / (seated - discount * tables[more] + new[more])
-        tables[more] += _chance(keys[more], salt * 1009 + seated) < chance
-    more = np.flatnonzero(customers > SEATED_ONE_BY_ONE)
-    n, a, held = customers[more], new[more], discount * tables[more]
-    expected = a * np.log((n - held + a) / (SEATED_ONE_BY_ONE - held + a))
-    tables[more] += np.minimum(np.floor(expected + _chance(keys[more], salt * 1009)), n - SEATED_ONE_BY_ONE)
-    return tables
+    def __init__(self, data: bytes) -> None:
+        gaps, self.held_out, self.lengths, self.tokens = unpacked(data)
+        self.words, self.training = _hashes(gaps), np.repeat(self.held_out == 0, self.lengths)
+        before = np.roll(self.tokens, 1)  # each text ends with the end token, which also comes before its first word
+        self.hashes, first, self.pair = np.unique(pair_hashes(self.words, before, self.tokens), return_index=True, return_inverse=True)
+        self.before, self.after = before[first], self.tokens[first]
 
+    def uses(self, of: np.ndarray, size: int) -> np.ndarray:
+        """How often each of ``size`` numbers stands in ``of`` at a token of the training texts."""
+        return np.bincount(of[self.training], minlength=size)
 
-def _large(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """Join small batches, as each round of seating costs as much for a few of them as for thousands."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
 
+def _chance(keys: np.ndarray, salt: int) -> np.ndarray:
+    """Uniform numbers that depend on the key and the salt only, so every task that has a pair draws the same for it."""
+    return (mixed(keys + np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(11)) / float(1 << 53)
 
-def _discount(once: float, twice: float) -> float:
-    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
 
+def seating_counts(discount: float) -> np.ndarray:
+    """Row n, column t: the weight of all ways to seat n customers at t tables, without that of opening tables."""
+    ways = np.zeros((SEATED_EXACTLY + 1, SEATED_EXACTLY + 1))
+    ways[0, 0] = 1
+    for n in range(SEATED_EXACTLY):
+        ways[n + 1, 1:] = ways[n, :-1] + np.maximum(n - discount * np.arange(1, SEATED_EXACTLY + 1), 0) * ways[n, 1:]
+    return ways
 
-@dataclass
-class Model:
-    """A Pitman-Yor restaurant for each previous word, whose tables are the customers of one parent restaurant.
 
-    ``pairs`` (before, word, uses, gain) has what the seated customers of a word add to its weight after
-    another; ``words`` (word, seen, open, share) has for each sample the weight that a restaurant leaves to the
-    parent, and the parent's probability of the word. A word that training lacks has ``seen`` 0.
+def draw_tables(customers: np.ndarray, opening: Callable[[np.ndarray, np.ndarray], np.ndarray], discount: float,
+                keys: np.ndarray, salt: int) -> np.ndarray:
+    """Gibbs sampling of the number of tables of each word, given all other words' seats.
+
+    ``opening(i, j)`` is the weight at which word ``i`` opens a table when it has ``j``. For words with more than
+    SEATED_EXACTLY customers, the expected number of tables that the further ones open is added, rounded at random.
     """
+    tables, ways, chance = np.zeros(len(customers)), seating_counts(discount), _chance(keys, 2 * salt)
+    exact = np.minimum(customers, SEATED_EXACTLY)
+    for n in np.unique(exact[exact > 0]):
+        i = np.flatnonzero(exact == n)
+        weights = np.log(ways[n, 1:n + 1]) + np.cumsum(np.log(opening(i[:, None], np.arange(n)[None, :])), axis=1)
+        below = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+        tables[i] = 1 + (below[:, :-1] < chance[i, None] * below[:, -1:]).sum(axis=1)
+    i = np.flatnonzero(customers > SEATED_EXACTLY)
+    a, held, more = opening(i, tables[i]), discount * tables[i], customers[i] - SEATED_EXACTLY
+    expected = a * np.log((customers[i] - held + a) / (SEATED_EXACTLY - held + a))
+    tables[i] += np.minimum(np.floor(expected + _chance(keys[i], 2 * salt + 1)), more)
+    return tables
+
+
+@dataclass
+class Totals:
+    """What holds for a whole round: training tokens and words, and the parent's customers and tables."""
 
-    pairs: DataFrame
-    words: DataFrame
-    discount: float
     trained: int
     known: int
+    customers: int
+    tables: int
+    discount: float
+    parent_discount: float
 
+    def base(self, seen: np.ndarray) -> np.ndarray:
+        """Probability of each word where no restaurant serves it; all unknown words are one."""
+        return np.where(seen > 0, (1 - UNKNOWN_SHARE) / max(self.known, 1), UNKNOWN_SHARE)
 
-def probability(gain: np.ndarray, opened: np.ndarray, share: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Probability of words after others: ``opened`` and ``seen`` are those of the word before, ``share`` that of the word."""
-    return (gain + (opened * share).mean(axis=1)) / (STRENGTH + seen)
 
+@dataclass
+class Round:
+    """For each word: uses in training, tables in its restaurant, customers and tables it has in the parent."""
+
+    seen: np.ndarray
+    opened: np.ndarray
+    served: np.ndarray
+    above: np.ndarray
+    totals: Totals
 
-def _by_word(pairs: DataFrame, sums: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """Sums for each word over the pairs in which it comes second (first column) or first (second column)."""
-    sides = [F.struct(F.col(c).alias("word"), *[v[k].cast("long").alias(n) for n, v in sums.items()]) for k, c in enumerate(("word", "before"))]
-    return pairs.select(F.inline(F.array(*sides))).groupBy("word").agg(*[F.sum(n).alias(n) for n in sums])
+    def parent(self, words: np.ndarray, own: np.ndarray | int = 0, more: np.ndarray | int = 0) -> np.ndarray:
+        """The parent's probability of words, with ``own`` of their customers taken out and ``more`` added."""
+        t, served = self.totals, self.served[words] - own
+        above = np.minimum(self.above[words], served + np.minimum(more, 1))
+        new = STRENGTH + t.parent_discount * (t.tables - self.above[words] + above)
+        return (served + more - t.parent_discount * above + new * t.base(self.seen[words])) / (STRENGTH + t.customers - own + more)
 
 
-def fit_restaurants(counts: DataFrame) -> Model:
-    """Sample seatings for all word pairs in ``counts`` (before, word, uses: in training).
+def seatings(hashes: np.ndarray, before: np.ndarray, after: np.ndarray, total: np.ndarray, rounds: list[Round]) -> list[np.ndarray]:
+    """Tables of each pair (used ``total`` times in training) at the start, and as drawn after each round.
 
-    Each round draws the tables of every pair anew, given the parent's probabilities and the tables of
-    the round before. A pair used once has one table in every seating, so only the others are drawn.
+    A pair starts with one table. Its own tables are taken out of the totals before it is seated again. What other tasks
+    seat in the same round counts from the next round on.
     """
-    none, once, any_use = F.lit(0), F.col("uses") == 1, F.col("uses") > 0
-    words = saved(_by_word(counts, {
-        "seen": (F.col("uses"), none), "served_once": (once, none), "opened_once": (none, once),
-        "served": (any_use, none), "opened": (none, any_use)}), "vocabulary")
-    a = counts.agg(F.count_if(once), F.count_if(F.col("uses") == 2)).first()
-    b = words.agg(F.count_if(F.col("served") == 1), F.count_if(F.col("served") == 2), F.count_if(F.col("seen") > 0), F.sum("seen")).first()
-    discount, parent_discount, known, trained = _discount(*a), _discount(*b[:2]), b[2], b[3] or 0
-    base = F.when(F.col("seen") > 0, (1 - UNKNOWN_SHARE) / max(known, 1)).otherwise(UNKNOWN_SHARE)
-
-    def weighed(words: DataFrame) -> DataFrame:
-        """With the weight each restaurant leaves to its parent, and the parent's probabilities."""
-        customers, tables = (float(x or 0) for x in words.agg(F.sum("served"), F.sum("above")).first())
-        new = STRENGTH + parent_discount * tables
-        return words.withColumn("left", STRENGTH + discount * F.col("opened")).withColumn("new", new * base).withColumn(
-            "parent", (F.col("served") - parent_discount * F.col("above") + F.col("new")) / (STRENGTH + customers))
-
-    def seat(sample: int):
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _large(batches):
-                before, word, uses, drawn, new = (batch.column(c).to_numpy() for c in ("before", "word", "uses", "drawn", "new"))
-                keys = mixed(before.view(np.uint64)) + word.view(np.uint64)
-                tables = _tables(uses.astype(np.float64), new, discount, keys, sample * 2).astype(np.int64)
-                yield pa.record_batch([before, word, uses, tables, drawn + tables * (sample >= BURN_IN)], ["before", "word", "uses", "tables", "drawn"])
-        return scan
-
-    def seat_above(sample: int):
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _large(batches):
-                word, served, new = (batch.column(c).to_numpy() for c in ("word", "served", "new"))
-                above = _tables(served.astype(np.float64), new, parent_discount, word, sample * 2 + 1).astype(np.int64)
-                yield batch.drop_columns(["new"]).append_column("above", pa.array(above))
-        return scan
-
-    pairs = counts.where("uses > 1").withColumn("drawn", F.lit(0).cast("long"))
-    words = weighed(words.withColumn("above", (F.col("served") > 0).cast("long")))
-    samples = []
-    for sample in range(BURN_IN + SAMPLES):
-        offered = pairs.select("before", "word", "uses", "drawn").join(words.select("word", "parent"), "word") \
-            .join(words.select(F.col("word").alias("before"), "left"), "before")
-        offered = offered.select("before", "word", "uses", "drawn", (F.col("left") * F.col("parent")).alias("new"))
-        pairs = saved(offered.transform(in_tasks, seat(sample), "before long, word long, uses long, tables long, drawn long"), "seating")
-        tables = _by_word(pairs, {"more_served": (F.col("tables"), none), "more_opened": (none, F.col("tables"))})
-        kept = ["word", "seen", "served_once", "opened_once", *samples]
-        more = lambda name: (F.col(f"{name}_once") + F.coalesce(f"more_{name}", none)).alias(name)
-        words = words.join(tables, "word", "left").select(*kept, more("served"), more("opened"), "new")
-        schema = ", ".join(f"{n} {t}" for n, t in words.drop("new").dtypes) + ", above long"
-        words = weighed(saved(words.transform(in_tasks, seat_above(sample), schema), "vocabulary"))
-        if sample >= BURN_IN:
-            words = words.withColumns({f"open{sample}": F.col("left"), f"share{sample}": F.col("parent")})
-            samples += [f"open{sample}", f"share{sample}"]
-    gained = pairs.select("before", "word", "uses", (F.col("uses") - discount * F.col("drawn") / SAMPLES).alias("gain"))
-    alone = counts.where("uses = 1").select("before", "word", "uses", F.lit(1 - discount).alias("gain"))
-    words = words.select("word", "seen", F.array(*samples[::2]).alias("open"), F.array(*samples[1::2]).alias("share"))
-    return Model(gained.unionByName(alone), words, discount, trained, known)
+    tables, drawn = (total > 0).astype(np.float64), np.flatnonzero(total > 1)
+    out, b, a = [tables], before[drawn], after[drawn]
+    for number, r in enumerate(rounds):
+        own = tables[drawn]
+        left, d = STRENGTH + r.totals.discount * (r.opened[b] - own), r.totals.discount
+        weight = lambda i, j: (left[i] + d * j) * r.parent(a[i], own[i], j)
+        tables = tables.copy()
+        tables[drawn] = draw_tables(total[drawn], weight, d, hashes[drawn], number)
+        out.append(tables)
+    return out
+
+
+def probabilities(before: np.ndarray, after: np.ndarray, total: np.ndarray, tables: list[np.ndarray], rounds: list[Round]) -> np.ndarray:
+    """Probability of each pair's second word after the first, averaged over the samples."""
+    out = np.zeros(len(before))
+    for t, r in list(zip(tables, rounds))[-SAMPLES:]:
+        left = STRENGTH + r.totals.discount * r.opened[before]
+        out += (total - r.totals.discount * t + left * r.parent(after)) / (STRENGTH + r.seen[before])
+    return out / SAMPLES
+
+
+def _count_pairs(table: pa.Table) -> pa.Table:
+    """For each pair of a bucket its uses in all rows, twice, plus 1 in the first row that trains on it."""
+    rows, parts = _received(table, "row")
+    hashes, uses = np.concatenate([_hashes(p[0]) for p in parts]), np.concatenate([p[1] for p in parts])
+    keys, key = np.unique(hashes, return_inverse=True)
+    total, training = np.bincount(key, uses).astype(np.int64), np.flatnonzero(uses)
+    marked = 2 * total[key]
+    marked[training[np.unique(key[training], return_index=True)[1]]] += 1
+    data = [packed(part) for part in np.split(marked, np.cumsum([len(p[0]) for p in parts])[:-1])]
+    sums = [[int((total == 1).sum()), int((total == 2).sum())]] + [None] * (len(rows) - 1)
+    return pa.table([pa.array(rows, pa.int64()), table.column("bucket"), pa.array(data, pa.binary()), pa.array(sums, pa.list_(pa.int64()))],
+                    ["row", "bucket", "data", "sums"])
+
+
+def _sums(df: DataFrame, size: int) -> list[int]:
+    return [x or 0 for x in df.agg(*[F.sum(F.get("sums", F.lit(k))) for k in range(size)]).first()]
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+
+
+def _parent_round(number: int, totals: Totals | None) -> Callable[[pa.Table], pa.Table]:
+    """Seat the parent's customers of one bucket of words, and tell each row what became of its words."""
+    def seat(table: pa.Table) -> pa.Table:
+        rows, parts = _received(table, "row")
+        words, word = np.unique(np.concatenate([_hashes(p[0]) for p in parts]), return_inverse=True)
+        seen, opened, served = (np.bincount(word, np.concatenate([p[k] for p in parts])).astype(np.int64) for k in (1, 2, 3))
+        above = np.zeros(len(words), np.int64)
+        above[word] = np.concatenate([p[4] for p in parts])  # all rows have the same number for a word
+        if totals is None:
+            above = (served > 0).astype(np.int64)
+        else:
+            left, base, d = STRENGTH + totals.parent_discount * (totals.tables - above), totals.base(seen), totals.parent_discount
+            above = draw_tables(served, lambda i, j: (left[i] + d * j) * base[i], d, words, 1000 + number).astype(np.int64)
+        ends = np.cumsum([len(p[0]) for p in parts])[:-1]
+        data = [packed(seen[w], opened[w], served[w], above[w]) for w in np.split(word, ends)]
+        sums = [seen.sum(), (seen > 0).sum(), served.sum(), above.sum(), (served == 1).sum(), (served == 2).sum()]
+        return pa.table([pa.array(rows, pa.int64()), table.column("bucket"), pa.array(data, pa.binary()),
+                         pa.array([list(map(int, sums))] + [None] * (len(rows) - 1), pa.list_(pa.int64()))], ["row", "bucket", "data", "sums"])
+    return seat
+
+
+def _rounds(news: pa.Table, totals: list[Totals]) -> list[Round]:
+    """The rounds so far, from the messages of all buckets."""
+    out = []
+    for number, total in enumerate(totals):
+        parts = _received(news.filter(pc.equal(news.column("round"), number)), "bucket")[1]
+        out.append(Round(*(np.concatenate(c) for c in zip(*parts)), total))
+    return out
+
+
+def _own_pairs(texts: pa.Table, counted: pa.Table) -> pa.Table:
+    """The row's words with their uses, and the pairs that this row seats for all; pairs used once only as sums."""
+    t = Texts(texts.column("texts")[0].as_py())
+    marked = np.concatenate([p[0] for p in _received(counted, "bucket")[1]])
+    own, total, size = marked % 2 == 1, marked // 2, len(t.words)
+    once, more = own & (total == 1), own & (total > 1)
+    data = packed(_gaps(t.words), t.uses(t.tokens, size), np.bincount(t.before[once], minlength=size), np.bincount(t.after[once], minlength=size),
+                  t.before[more], t.after[more], total[more])
+    return pa.table([texts.column("row"), pa.array([data], pa.binary())], ["row", "pairs"])
+
+
+def _report(buckets: int, totals: list[Totals]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Seat a row's own pairs given all rounds so far, and send the sums for each word to the word's bucket."""
+    def report(pairs: pa.Table, news: pa.Table) -> pa.Table:
+        gaps, uses, opened, served, before, after, total = unpacked(pairs.column("pairs")[0].as_py())
+        words, rounds, size = _hashes(gaps), _rounds(news, totals), len(gaps)
+        tables = seatings(pair_hashes(words, before, after), before, after, total, rounds)[-1]
+        opened, served = opened + np.bincount(before, tables, size), served + np.bincount(after, tables, size)
+        above = rounds[-1].above if rounds else np.zeros(size)
+        return _messages(pairs.column("row")[0].as_py(), words, buckets, uses, opened, served, above)
+    return report
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,48 +298,47 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     under add-one counts; for both, all words that training lacks are one and the same word. ``n_known``
     counts tokens that training has. Repeated rows are scored alike and count as often as they
     occur. Other columns are not read; an empty table gives no rows.
-
-    Texts are numbered in large rows: only the distinct word pairs of each row travel to be counted, and
-    what the row can't know of them travels back.
     """
     text = text_or_empty(text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), text.cast("binary").alias("text"))
-    kind = ("doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
-            "words array<long>, befores array<int>, afters array<int>, uses array<int>")
-    tokens = saved(rows.transform(in_tasks, _tokens, kind).withColumn("row", F.monotonically_increasing_id()), "tokens")
-    hashes = lambda places: F.transform(places, lambda k: F.get("words", k))
-    places = tokens.select("row", F.arrays_zip(hashes("befores").alias("before"), hashes("afters").alias("word"), "uses").alias("pairs"))
-    places = places.select("row", F.posexplode("pairs").alias("number", "of")).select("row", "number", "of.*")
-    counts = saved(places.groupBy("before", "word").agg(F.sum("uses").alias("uses")), "word-pairs")
-    model = fit_restaurants(counts)
-    discount, trained, base_total = model.discount, model.trained, model.trained + model.known + 1
-
-    pair = F.xxhash64("before", "word").alias("pair")
-    # A row that holds the only use of a pair knows its gain.
-    gains = places.select("row", "number", pair, F.col("uses").alias("own")).join(model.pairs.select(pair, "uses", F.col("gain").cast("float")), "pair") \
-        .where("uses > 1 OR own = 0").select("row", "number", "gain", F.lit(None).cast("struct<seen:long,open:array<double>,share:array<double>>").alias("of"))
-    known = tokens.select("row", F.posexplode("words").alias("number", "word")).join(model.words, "word").select(
-        "row", "number", F.lit(None).cast("float").alias("gain"), F.struct("seen", "open", "share").alias("of"))
-
-    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        lists = {c: texts.column(c).combine_chunks().values.to_numpy(zero_copy_only=False) for c in ("doc_ids", "held_out", "lengths", "befores", "afters", "uses")}
-        of_word = pc.is_null(values.column("gain"))
-        pairs, words = values.filter(pc.invert(of_word)), values.filter(of_word)
-        gain = (lists["uses"] == 1) * (1 - discount)
-        gain[pairs.column("number").to_numpy()] = pairs.column("gain").to_numpy()
-        order, of = np.argsort(words.column("number").to_numpy()), words.column("of").combine_chunks()
-        seen = of.field("seen").to_numpy()[order]
-        opened, share = (of.field(c).flatten().to_numpy().reshape(-1, SAMPLES)[order] for c in ("open", "share"))
-        before, after, lengths = lists["befores"], lists["afters"], lists["lengths"]
-        logs = np.log10(probability(gain, opened[before], share[after], seen[before]))
-        numbers = np.frombuffer(pa.decompress(texts.column("tokens")[0].as_py(), 4 * int(lengths.sum()), "zstd", asbytes=True), np.int32)
-        starts = np.cumsum(lengths) - lengths
-        sums = [np.add.reduceat(v[numbers], starts) for v in ((seen > 0).astype(np.int64)[after], np.log10((seen + 1) / base_total)[after], logs)]
-        return pa.table([lists["doc_ids"], lists["held_out"], lengths.astype(np.int64), sums[0], np.full(len(lengths), trained), sums[1], sums[2]],
+    texts = saved(rows.transform(in_tasks, _tokens, "doc_ids array<long>, size long, texts binary").withColumn("row", F.monotonically_increasing_id()), "texts")
+    buckets = (texts.agg(F.sum("size")).first()[0] or 0) // TOKENS_PER_BUCKET + 1
+
+    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data in zip(batch.column("row").to_pylist(), batch.column("texts").to_pylist()):
+                t = Texts(data)
+                yield from _messages(row, t.hashes, buckets, t.uses(t.pair, len(t.hashes))).to_batches()
+
+    answer = MESSAGE + ", sums array<long>"
+    counted = saved(texts.select("row", "texts").mapInArrow(send_pairs, MESSAGE).groupBy("bucket").applyInArrow(_count_pairs, answer), "pair-counts")
+    discount = _discount(*_sums(counted, 2))
+    to_row = lambda df, number: df.select(F.col("row").alias("of_row"), "bucket", "data", F.lit(number).alias("round"))
+    counts = to_row(counted, -1)
+    pairs = saved(texts.select("row", "texts").groupBy("row").cogroup(counts.groupBy("of_row")).applyInArrow(_own_pairs, "row long, pairs binary"), "own-pairs")
+
+    news, totals = counts.limit(0), []
+    for number in range(BURN_IN + SAMPLES + 1):
+        sent = pairs.groupBy("row").cogroup(news.groupBy("of_row")).applyInArrow(_report(buckets, list(totals)), MESSAGE)
+        seated = saved(sent.groupBy("bucket").applyInArrow(_parent_round(number, totals[-1] if totals else None), answer), "words")
+        *sums, once, twice = _sums(seated, 6)
+        totals.append(Totals(*sums, discount, totals[0].parent_discount if totals else _discount(once, twice)))
+        news = news.unionByName(to_row(seated, number))
+
+    def score(texts: pa.Table, news: pa.Table) -> pa.Table:
+        t, rounds = Texts(texts.column("texts")[0].as_py()), _rounds(news, totals)
+        counts = news.filter(pc.equal(news.column("round"), -1))
+        total = np.concatenate([p[0] for p in _received(counts, "bucket")[1]]) // 2
+        tables = seatings(t.hashes, t.before, t.after, total, rounds[:-1])
+        logs = np.log10(probabilities(t.before, t.after, total, tables, rounds))
+        seen, last = rounds[-1].seen, totals[-1]
+        base = np.log10((seen + 1) / (last.trained + last.known + 1))
+        starts = np.cumsum(t.lengths) - t.lengths
+        known, base_score, score = (np.add.reduceat(v, starts) for v in ((seen > 0).astype(np.int64)[t.tokens], base[t.tokens], logs[t.pair]))
+        return pa.table([texts.column("doc_ids").combine_chunks().flatten(), t.held_out == 1, t.lengths, known, np.full(len(starts), last.trained), base_score, score],
                         ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    values = gains.unionByName(known).withColumnRenamed("row", "of_row")
-    scored = tokens.drop("words").groupBy("row").cogroup(values.groupBy("of_row")).applyInArrow(
+    scored = texts.drop("size").groupBy("row").cogroup(news.unionByName(counts).groupBy("of_row")).applyInArrow(
         score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
 
