@@ -7,8 +7,10 @@ sorted hashes, to be counted; in each round of sampling only sums for each word
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +72,11 @@ def _received(table: pa.Table, order: str) -> tuple[list[int], list[list[np.ndar
     return table.column(order).to_pylist(), [unpacked(d) for d in table.column("data").to_pylist()]
 
 
+def _numbers() -> dict[bytes, int]:
+    """Gives each new word the next number."""
+    return defaultdict(count().__next__)
+
+
 def _token_row(ids: dict[bytes, int], docs: list[tuple], tokens: list[np.ndarray]) -> pa.RecordBatch:
     """One row of many texts: their tokens as places in the row's sorted word hashes."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, ids), np.uint64, len(ids))
@@ -83,18 +90,16 @@ def _token_row(ids: dict[bytes, int], docs: list[tuple], tokens: list[np.ndarray
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, docs, tokens, size = {}, [], [], 0
+    ids, docs, tokens, size = _numbers(), [], [], 0
     for batch in batches:
         for doc, held, text in zip(*(batch.column(c).to_pylist() for c in ("id", "held_out", "text"))):
             words = words_of(text)
-            for word in set(words).difference(ids):
-                ids[word] = len(ids)
             docs.append((doc, held))
             tokens.append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
             size += len(words)
             if size > TOKENS_PER_ROW:
                 yield _token_row(ids, docs, tokens)
-                ids, docs, tokens, size = {}, [], [], 0
+                ids, docs, tokens, size = _numbers(), [], [], 0
     if docs:
         yield _token_row(ids, docs, tokens)
 
@@ -110,8 +115,9 @@ class Texts:
         gaps, self.held_out, self.lengths, self.tokens = unpacked(data)
         self.words, self.training = _hashes(gaps), np.repeat(self.held_out == 0, self.lengths)
         before = np.roll(self.tokens, 1)  # each text ends with the end token, which also comes before its first word
-        self.hashes, first, self.pair = np.unique(pair_hashes(self.words, before, self.tokens), return_index=True, return_inverse=True)
-        self.before, self.after = before[first], self.tokens[first]
+        self.hashes, self.pair = np.unique(pair_hashes(self.words, before, self.tokens), return_inverse=True)
+        self.before, self.after = np.empty((2, len(self.hashes)), np.int64)
+        self.before[self.pair], self.after[self.pair] = before, self.tokens
 
     def uses(self, of: np.ndarray, size: int) -> np.ndarray:
         """How often each of ``size`` numbers stands in ``of`` at a token of the training texts."""
@@ -220,8 +226,10 @@ def _count_pairs(table: pa.Table) -> pa.Table:
     hashes, uses = np.concatenate([_hashes(p[0]) for p in parts]), np.concatenate([p[1] for p in parts])
     keys, key = np.unique(hashes, return_inverse=True)
     total, training = np.bincount(key, uses).astype(np.int64), np.flatnonzero(uses)
+    first = np.full(len(keys), -1)
+    first[key[training][::-1]] = training[::-1]  # of several places the one set last stays
     marked = 2 * total[key]
-    marked[training[np.unique(key[training], return_index=True)[1]]] += 1
+    marked[first[first >= 0]] += 1
     data = [packed(part) for part in np.split(marked, np.cumsum([len(p[0]) for p in parts])[:-1])]
     sums = [[int((total == 1).sum()), int((total == 2).sum())]] + [None] * (len(rows) - 1)
     return pa.table([pa.array(rows, pa.int64()), table.column("bucket"), pa.array(data, pa.binary()), pa.array(sums, pa.list_(pa.int64()))],
