@@ -91,7 +91,7 @@ def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "qua
 
     At most about ``sample_rows`` rows, chosen by a hash of their text, are used. The paths of a small random forest
     become rules; lasso logistic regression gives most of them weight 0, and these are dropped. With
-    labels of one kind only, or none, the model is a constant: the share of 1, or 0.5.
+    labels of one kind only, the model is a constant near that label (0.05 or 0.95); with none, it is 0.5.
     """
     known = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label"))
