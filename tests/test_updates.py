@@ -91,6 +91,18 @@ def test_a_table_of_many_batches_stays_in_few_files(spark, tmp_path):
     assert table.compact(large=1) == 0  # nothing is small enough
 
 
+def test_compaction_leaves_a_folder_larger_than_all_later_ones(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"), spark.range(1).schema)
+    table.append(spark.range(100_000), 0)
+    rewritten = []
+    for k in range(1, 9):
+        table.append(spark.range(k * 1000, k * 1000 + 1000, numPartitions=1), k)
+        rewritten.append(table.compact())
+    assert table.parts()[0][1:3] == (0, 0) and sum(rewritten) > 0
+    assert len(table.parts()) <= 5
+    assert sorted(r.id for r in table.read().collect()) == sorted([*range(100_000), *range(1000, 9000)])
+
+
 def test_sessions_are_recomputed_for_touched_households_only(spark, tmp_path):
     from vodflow.operators.sessions import sessionize
     rnd = random.Random(3)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
+FILE_BYTES = 128 << 20  # about the size of the files that compaction writes
 
 
 class Part(NamedTuple):
@@ -76,17 +77,22 @@ class BatchTable:
             self._write(rows.select(*self.schema.names), batch_id, batch_id)
 
     def compact(self, large: int = 1 << 30) -> int:
-        """Rewrite the folders since the last one of ``large`` bytes as one; returns how many these were.
+        """Rewrite the latest folders as one; returns how many these were.
 
-        Large folders are left as they are, so a row is rewritten only until it is in one. Spark picks the number of
-        files by size. The replaced folders stay for those who are reading them, until ``remove_replaced``.
+        Folders up to the last one of ``large`` bytes are left as they are, and so is a folder that is larger than all
+        later ones together. So a row's folder at least doubles whenever the row is rewritten again, and the folders that
+        stay are few, each larger than all that follow. The replaced folders stay for those who are reading them, until
+        ``remove_replaced``.
         """
         small: list[Part] = []
         for part in self.parts():
             small = [] if part.size >= large else [*small, part]
+        while small and small[0].size > sum(p.size for p in small[1:]):
+            small = small[1:]
         if len(small) < 2:
             return 0
-        self._write(self._rows(small).hint("rebalance"), small[0].first, small[-1].last)
+        files = -(-sum(p.size for p in small) // FILE_BYTES)
+        self._write(self._rows(small).coalesce(files), small[0].first, small[-1].last)
         now = time.monotonic()
         self._replaced |= {p.name: now for p in small}
         return len(small)
