@@ -223,6 +223,17 @@ def test_events_merge_over_overlapping_runs(spark, folder, duck, tmp_path):
     assert not a and not b
 
 
+def test_messages_move_once_to_be_landed(spark, folder, tmp_path):
+    from vodflow.operators.landing import decoded_landing_rows, land, new_messages
+    msgs = inputs.messages(spark, folder)
+    plan = decoded_landing_rows(msgs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    table = str(tmp_path / "events")
+    land(decoded_landing_rows(msgs), table)
+    rest = new_messages(spark, msgs, table)
+    assert rest.count() == 0 and "Exchange hashpartitioning" not in rest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sessions_across_chunks_brute_force(spark):
     from vodflow.operators.sessions import sessionize
     rnd = random.Random(9)

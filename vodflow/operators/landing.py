@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vodflow.functions.timeutil import utc_date
 from vodflow.operators.decode import decode_events
+from vodflow.session import work_folder
 
 IDENTITY = ["topic", "partition", "offset"]
+OFFSET_BLOCK = 100_000  # offsets of a topic partition that are landed together
 
 
 def decoded_landing_rows(messages: DataFrame) -> DataFrame:
     """Messages decoded for landing: identity, arrival, arrival_day and the 22 fields,
-    one row per identity (rows repeated whole carry equal values)."""
+    one row per identity (rows repeated whole carry equal values).
+
+    Rows move once, in blocks of neighbouring offsets. These hold all copies of a message, a limited
+    number of messages and few days, so they are also written as they are.
+    """
     ev = decode_events(messages.withColumnRenamed("timestamp", "arrival"),
                        keep=["topic", "partition", "offset", "arrival"])
     ev = ev.withColumn("arrival_day", utc_date("arrival"))
     cols = IDENTITY + ["arrival", "arrival_day"] + [c for c in ev.columns if c not in IDENTITY + ["arrival", "arrival_day"]]
-    return ev.select(*cols).dropDuplicates(IDENTITY)
+    blocks = ev.select(*cols, F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")).repartition("topic", "partition", "block")
+    return blocks.dropDuplicates([*IDENTITY, "block"]).drop("block")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -36,16 +43,22 @@ def new_messages(spark: SparkSession, messages: DataFrame, path: str) -> DataFra
 
     The anti-join also matches on arrival_day, the table's partition column (equal
     identities have equal arrivals), so dynamic partition pruning reads only the days
-    the messages fall in. The table's files are listed here, so a later append never reads
-    what it writes.
+    the messages fall in. It compares identities only and keeps the new ones in the work folder, where
+    Spark sees their size: the messages themselves don't move unless many of them are new. A later
+    append never changes what is new.
     """
     if not table_exists(spark, path):
         return messages
-    existing = spark.read.parquet(path).select(*IDENTITY, "arrival_day")
+    key = [*IDENTITY, "arrival_day"]
+    existing = spark.read.parquet(path).select(*key)
     dated = messages.withColumn("arrival_day", utc_date("timestamp"))
-    return dated.join(existing, IDENTITY + ["arrival_day"], "left_anti").select(messages.columns)
+    found = work_folder(spark, "new_identities")
+    dated.select(*key).join(existing, key, "left_anti").distinct().write.parquet(found)
+    new = spark.read.parquet(found).select(*[F.col(c).alias(f"new_{c}") for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in key]
+    return dated.join(new, same, "left_semi").select(messages.columns)
 
 
 def land(rows: DataFrame, path: str) -> None:
-    """Append decoded rows, clustered by day; the job commit makes all new files visible at once."""
-    rows.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(path)
+    """Append decoded rows by day; the job commit makes all new files visible at once."""
+    rows.write.mode("append").partitionBy("arrival_day").parquet(path)
