@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vodflow.operators.components import connected_components
-from vodflow.operators.minhash import similar_pairs
+from vodflow.operators.minhash import candidate_pairs, similar_pairs
 from vodflow.operators.offsets import offset_gaps
 from vodflow.operators.redelivery import drop_redeliveries
 from vodflow.plans import activity, inputs, profiles, recommend
@@ -133,6 +133,13 @@ def test_title_pairs_at_the_threshold_are_all_found(spark, folder):
     assert 0.5 in want.values()
 
 
+def test_a_busy_household_does_not_pair_all_its_titles(spark):
+    own = spark.range(1500).selectExpr("concat('t', id) AS item", "explode(array('busy', concat('h', id))) AS member", "2L AS size")
+    assert candidate_pairs(own, 0.5).count() == 0
+    alone = spark.sql("SELECT 'a' AS item, 'busy' AS member, 1L AS size")
+    assert candidate_pairs(own.union(alone), 0.5).count() == 1500  # each shares half of its audience with this one
+
+
 def test_approx_households_within_ten_percent(spark, folder):
     approx = {r.videoId: r.households_est for r in activity.approx_households_per_title(spark, folder).collect()}
     exact = {r.videoId: r.n for r in inputs.actions(spark, folder).where(F.col("videoId").isNotNull())
