@@ -8,11 +8,14 @@ import os
 import random
 import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vodflow.operators.components import connected_components
 from vodflow.operators.minhash import candidate_pairs, similar_pairs
 from vodflow.operators.offsets import offset_gaps
+from vodflow.operators.products import best_products, promising_blocks
 from vodflow.operators.redelivery import drop_redeliveries
 from vodflow.plans import activity, inputs, profiles, recommend
 from vodflow.streaming.runner import run_to_end
@@ -191,6 +194,43 @@ def test_recommendations_recover_a_planted_preference(spark):
     assert all(int(r.sourceId[1:]) % 2 == int(r.videoId[1:]) % 2 for r in got)
 
 
+def _vectors(spark, values):
+    return spark.createDataFrame([(n, v) for n, v in enumerate(values.astype("float32").tolist())], "id int, features array<float>")
+
+
+@pytest.mark.parametrize("kind", ["any length", "one length", "all below zero", "few items"])
+def test_best_products_equal_those_of_all_pairs(spark, kind):
+    """Vectors made up at random; users of zeros have only ratings of zero."""
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(1100, 4)), rng.normal(size=(3 if kind == "few items" else 2500, 4))
+    if kind == "any length":
+        items *= rng.pareto(1, (len(items), 1))
+    elif kind == "one length":
+        items /= np.linalg.norm(items, axis=1, keepdims=True)
+    elif kind == "all below zero":
+        users, items = np.abs(users), -np.abs(items)
+    users[:5] = 0
+    got = best_products(_vectors(spark, users), _vectors(spark, items), top=5, head=50).orderBy("u", "rank").collect()
+    n = min(5, len(items))
+    ratings = np.array([r.rating for r in got]).reshape(len(users), n)
+    products = users @ items.T
+    assert [(r.u, r["rank"]) for r in got] == [(u, k) for u in range(len(users)) for k in range(1, n + 1)]
+    assert len({(r.u, r.i) for r in got}) == len(got)
+    np.testing.assert_allclose(ratings, -np.sort(-products, axis=1)[:, :n], rtol=1e-4, atol=1e-5)
+    np.testing.assert_allclose([r.rating for r in got], products[[r.u for r in got], [r.i for r in got]], rtol=1e-4, atol=1e-5)
+
+
+def test_short_items_are_not_scored(spark):
+    """Made-up vectors: ten times as many short items cause no further scoring."""
+    rng = np.random.default_rng(6)
+    users, long = np.abs(rng.normal(size=(300, 4))) + 0.1, np.abs(rng.normal(size=(40, 4))) + 1
+    ready = _vectors(spark, users).withColumn("floor", F.lit(0.5).cast("float")).withColumn("needs", F.lit(0.1).cast("double"))
+    for n in (2_000, 20_000):
+        short = _vectors(spark, np.abs(rng.normal(size=(n, 4))) / 1000)
+        assert promising_blocks(ready, short.withColumn("length", F.lit(0.01))).count() == 0
+    assert promising_blocks(ready, _vectors(spark, long).withColumn("length", F.lit(2.0))).count() > 0
+
+
 def test_taste_clusters_and_recommendations_run(spark, folder):
     clusters = recommend.household_taste_clusters(spark, folder, k=4)
     assert clusters.count() == clusters.select("sourceId").distinct().count() > 0
