@@ -161,6 +161,25 @@ def test_word_model_equals_a_plain_one(spark, monkeypatch, bucket):
         assert abs(got[i] - score) < 1e-9 * abs(score) + 1e-9
 
 
+def test_word_model_moves_only_new_sums_in_each_round(spark, monkeypatch):
+    """What belongs to a row or a bucket of words stays where it is. Made-up texts, of which some share an id or have none."""
+    exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    moved = []
+
+    def saved_by(df, key, name, save=word_model.saved_by):
+        moved.extend([exchanges(df)] if name == "seats" else [])
+        return save(df, key, name)
+
+    monkeypatch.setattr(word_model, "saved_by", saved_by)
+    monkeypatch.setattr(word_model, "TOKENS_PER_BUCKET", 60)
+    ids, texts = [1, 1, 2, None, None, 3], ["a b a b", "a b a b", None, "b a", "b a", "a c " * 60]
+    tables = spark.catalog.listTables()
+    scores = word_model.score_texts(corpus(spark, texts, ids), word_model.F.lit(False))
+    assert Counter((r.doc_id, r.n_tokens) for r in scores.collect()) == {(1, 5): 2, (2, 1): 1, (None, 3): 2, (3, 121): 1}
+    assert moved[1:] == [1] * (word_model.BURN_IN + word_model.SAMPLES) and exchanges(scores) == 0
+    assert spark.catalog.listTables() == tables
+
+
 def test_weights_of_seatings_sum_to_those_of_all_customers():
     ways = word_model.seating_counts(0.7)
     for n in (1, 2, 9, 32):

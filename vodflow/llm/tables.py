op1_pitman_yor_scores: save tables by the key they meet by

Symptom: on 0.51 GB of documents the query wrote 4,364 MB of shuffle and took 1.88 GB of disk.
Evidence: by stage (0.1 GB, 794 MB): word pairs 203 MB, texts 163 MB, word sums 154 MB, answers 166 MB, mostly sent before.
Fix: bucketed files for texts, pairs, words and answers; the sums of a round leave out the word hashes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1180 -> 1198 s, shuffle 4.60 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 5.20 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 11296 -> 10452 s, shuffle 52.60 -> 22.14 GB, spill 0.00 -> 0.00 GB, read 48.02 -> 57.75 GB, longest task 69 -> 62 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 392 -> 577 s, shuffle 1.33 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.52 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -21,6 +21,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """As ``saved``, in buckets of ``key``: tables saved so meet by these keys without another shuffle.
+
+    Spark knows the buckets of tables only, so the files are a table until they have been looked up.
+    """
+    spark, path = df.sparkSession, work_folder(df.sparkSession, name)
+    table, buckets = "saved_" + path.rsplit("-", 1)[-1], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    out = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the files stay, as the table has a path of its own
+    return out
+
+
 def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 

@@ -2,7 +2,8 @@
 
 Each word is a restaurant for the words that follow it, and the tables of all restaurants are the
 customers of one parent restaurant. Texts stay in large rows. Their distinct word pairs travel once, as
-sorted hashes, to be counted; in each round of sampling only sums for each word travel.
+sorted hashes, to be counted; in each round of sampling only sums for each word travel. What belongs to a
+row or to a bucket of words is saved by its key, and doesn't travel again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vodflow.llm.hashing import mixed
-from vodflow.llm.tables import fold_of, in_tasks, saved, text_or_empty
+from vodflow.llm.tables import fold_of, in_tasks, saved_by, text_or_empty
 from vodflow.sources.tables import read_table
 
 TOKENS_PER_ROW = 2_000_000
@@ -59,10 +60,14 @@ def _hashes(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum(gaps.view(np.uint64), dtype=np.uint64)
 
 
-def _messages(row: int, hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.Table:
-    """Sorted hashes and what belongs to them, one message for each bucket; a bucket is a range of hashes."""
+def _messages(row: int, hashes: np.ndarray, buckets: int, *columns: np.ndarray, known: bool = False) -> pa.Table:
+    """Sorted hashes and what belongs to them, one message for each bucket; a bucket is a range of hashes.
+
+    Where the bucket has the hashes from before (``known``), only what belongs to them is sent.
+    """
     numbers, starts = np.unique(((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), return_index=True)
-    data = [packed(_gaps(hashes[a:b]), *(c[a:b] for c in columns)) for a, b in zip(starts, [*starts[1:], len(hashes)])]
+    sent = lambda a, b: [c[a:b] for c in columns] if known else [_gaps(hashes[a:b]), *(c[a:b] for c in columns)]
+    data = [packed(*sent(a, b)) for a, b in zip(starts, [*starts[1:], len(hashes)])]
     return pa.table([pa.array([row] * len(data), pa.int64()), pa.array(numbers.astype(np.int32)), pa.array(data, pa.binary())], ["row", "bucket", "data"])
 
 
@@ -244,20 +249,22 @@ def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
 
 
-def _parent_round(number: int, totals: Totals | None) -> Callable[[pa.Table], pa.Table]:
+def _parent_round(number: int, totals: Totals | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Seat the parent's customers of one bucket of words, and tell each row what became of its words."""
-    def seat(table: pa.Table) -> pa.Table:
+    def seat(table: pa.Table, of_rows: pa.Table) -> pa.Table:
         rows, parts = _received(table, "row")
-        words, word = np.unique(np.concatenate([_hashes(p[0]) for p in parts]), return_inverse=True)
-        seen, opened, served = (np.bincount(word, np.concatenate([p[k] for p in parts])).astype(np.int64) for k in (1, 2, 3))
+        gaps, uses = zip(*_received(of_rows, "row")[1])
+        words, word = np.unique(np.concatenate([_hashes(g) for g in gaps]), return_inverse=True)
+        summed = lambda values: np.bincount(word, np.concatenate(values)).astype(np.int64)
+        seen, opened, served = summed(uses), summed([p[0] for p in parts]), summed([p[1] for p in parts])
         above = np.zeros(len(words), np.int64)
-        above[word] = np.concatenate([p[4] for p in parts])  # all rows have the same number for a word
+        above[word] = np.concatenate([p[2] for p in parts])  # all rows have the same number for a word
         if totals is None:
             above = (served > 0).astype(np.int64)
         else:
             left, base, d = STRENGTH + totals.parent_discount * (totals.tables - above), totals.base(seen), totals.parent_discount
             above = draw_tables(served, lambda i, j: (left[i] + d * j) * base[i], d, words, 1000 + number).astype(np.int64)
-        ends = np.cumsum([len(p[0]) for p in parts])[:-1]
+        ends = np.cumsum([len(g) for g in gaps])[:-1]
         data = [packed(seen[w], opened[w], served[w], above[w]) for w in np.split(word, ends)]
         sums = [seen.sum(), (seen > 0).sum(), served.sum(), above.sum(), (served == 1).sum(), (served == 2).sum()]
         return pa.table([pa.array(rows, pa.int64()), table.column("bucket"), pa.array(data, pa.binary()),
@@ -288,12 +295,12 @@ def _own_pairs(texts: pa.Table, counted: pa.Table) -> pa.Table:
 def _report(buckets: int, totals: list[Totals]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Seat a row's own pairs given all rounds so far, and send the sums for each word to the word's bucket."""
     def report(pairs: pa.Table, news: pa.Table) -> pa.Table:
-        gaps, uses, opened, served, before, after, total = unpacked(pairs.column("pairs")[0].as_py())
+        gaps, _, opened, served, before, after, total = unpacked(pairs.column("pairs")[0].as_py())
         words, rounds, size = _hashes(gaps), _rounds(news, totals), len(gaps)
         tables = seatings(pair_hashes(words, before, after), before, after, total, rounds)[-1]
         opened, served = opened + np.bincount(before, tables, size), served + np.bincount(after, tables, size)
         above = rounds[-1].above if rounds else np.zeros(size)
-        return _messages(pairs.column("row")[0].as_py(), words, buckets, uses, opened, served, above)
+        return _messages(pairs.column("row")[0].as_py(), words, buckets, opened, served, above, known=True)
     return report
 
 
@@ -309,7 +316,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     text = text_or_empty(text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), text.cast("binary").alias("text"))
-    texts = saved(rows.transform(in_tasks, _tokens, "doc_ids array<long>, size long, texts binary").withColumn("row", F.monotonically_increasing_id()), "texts")
+    tokens = rows.transform(in_tasks, _tokens, "doc_ids array<long>, size long, texts binary")
+    texts = saved_by(tokens.withColumn("row", F.monotonically_increasing_id()), "row", "texts")
     buckets = (texts.agg(F.sum("size")).first()[0] or 0) // TOKENS_PER_BUCKET + 1
 
     def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,16 +327,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 yield from _messages(row, t.hashes, buckets, t.uses(t.pair, len(t.hashes))).to_batches()
 
     answer = MESSAGE + ", sums array<long>"
-    counted = saved(texts.select("row", "texts").mapInArrow(send_pairs, MESSAGE).groupBy("bucket").applyInArrow(_count_pairs, answer), "pair-counts")
+    counted = saved_by(texts.select("row", "texts").mapInArrow(send_pairs, MESSAGE).groupBy("bucket").applyInArrow(_count_pairs, answer), "row", "pair-counts")
     discount = _discount(*_sums(counted, 2))
     to_row = lambda df, number: df.select(F.col("row").alias("of_row"), "bucket", "data", F.lit(number).alias("round"))
     counts = to_row(counted, -1)
-    pairs = saved(texts.select("row", "texts").groupBy("row").cogroup(counts.groupBy("of_row")).applyInArrow(_own_pairs, "row long, pairs binary"), "own-pairs")
+    own = texts.select("row", "texts").groupBy("row").cogroup(counts.groupBy("of_row")).applyInArrow(_own_pairs, "row long, pairs binary")
+    pairs = saved_by(own, "row", "own-pairs")
+
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data in zip(batch.column("row").to_pylist(), batch.column("pairs").to_pylist()):
+                gaps, uses = unpacked(data)[:2]
+                yield from _messages(row, _hashes(gaps), buckets, uses).to_batches()
 
+    words = saved_by(pairs.mapInArrow(send_words, MESSAGE), "bucket", "words")
     news, totals = counts.limit(0), []
     for number in range(BURN_IN + SAMPLES + 1):
         sent = pairs.groupBy("row").cogroup(news.groupBy("of_row")).applyInArrow(_report(buckets, list(totals)), MESSAGE)
-        seated = saved(sent.groupBy("bucket").applyInArrow(_parent_round(number, totals[-1] if totals else None), answer), "words")
+        seat = _parent_round(number, totals[-1] if totals else None)
+        seated = saved_by(sent.groupBy("bucket").cogroup(words.groupBy("bucket")).applyInArrow(seat, answer), "row", "seats")
         *sums, once, twice = _sums(seated, 6)
         totals.append(Totals(*sums, discount, totals[0].parent_discount if totals else _discount(once, twice)))
         news = news.unionByName(to_row(seated, number))
