@@ -187,6 +187,21 @@ def test_weights_of_seatings_sum_to_those_of_all_customers():
         assert math.isclose(sum(ways[n] * opened), math.prod(1.5 + k for k in range(n)), rel_tol=1e-9)
 
 
+def test_tables_are_drawn_in_small_blocks(monkeypatch):
+    np, sizes = word_model.np, []
+    customers, keys = np.arange(4000) % 40, np.arange(4000, dtype=np.uint64)
+
+    def opening(i, j):
+        sizes.append(np.broadcast(i, j).size)
+        return 1.5 + 0.7 * j + i % 7
+
+    whole = word_model.draw_tables(customers, opening, 0.7, keys, 3)
+    sizes.clear()
+    monkeypatch.setattr(word_model, "DRAWN_AT_ONCE", 64)
+    more = (customers > word_model.SEATED_EXACTLY).sum()  # their expected tables need one weight each
+    assert (word_model.draw_tables(customers, opening, 0.7, keys, 3) == whole).all() and max(s for s in sizes if s != more) <= 96
+
+
 def test_word_model_counts_exactly(spark):
     texts = odd_texts()
     got = {r.doc_id: r for r in word_model.score_texts(corpus(spark, texts), word_model.F.col("doc_id") % 5 == 0).collect()}

op1_pitman_yor_scores: draw table counts in small blocks

Symptom: an executor came to 2,971 MB, close to its limit of 3,000 MB, on 0.51 GB of documents.
Evidence: common word pairs have 32 weights each, and the weights of all pairs of a row were in memory together.
Fix: the weights are made for some 32,000 at a time; each draw is the same as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1180 -> 1198 s, shuffle 4.60 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 5.20 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 11296 -> 10452 s, shuffle 52.60 -> 22.14 GB, spill 0.00 -> 0.00 GB, read 48.02 -> 57.75 GB, longest task 69 -> 62 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 392 -> 577 s, shuffle 1.33 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.52 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -26,6 +26,7 @@ from vodflow.sources.tables import read_table
 TOKENS_PER_ROW = 2_000_000
 TOKENS_PER_BUCKET = 2_000_000
 SEATED_EXACTLY = 32  # customers of one word whose number of tables is drawn from its exact distribution
+DRAWN_AT_ONCE = 1 << 15  # weights of numbers of tables that are in memory together; few enough for a processor's cache
 STRENGTH = 1.0
 UNKNOWN_SHARE = 0.5  # of what is left for words that no restaurant serves
 BURN_IN, SAMPLES = 1, 3
@@ -153,10 +154,11 @@ def draw_tables(customers: np.ndarray, opening: Callable[[np.ndarray, np.ndarray
     tables, ways, chance = np.zeros(len(customers)), seating_counts(discount), _chance(keys, 2 * salt)
     exact = np.minimum(customers, SEATED_EXACTLY)
     for n in np.unique(exact[exact > 0]):
-        i = np.flatnonzero(exact == n)
-        weights = np.log(ways[n, 1:n + 1]) + np.cumsum(np.log(opening(i[:, None], np.arange(n)[None, :])), axis=1)
-        below = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
-        tables[i] = 1 + (below[:, :-1] < chance[i, None] * below[:, -1:]).sum(axis=1)
+        alike = np.flatnonzero(exact == n)
+        for i in np.array_split(alike, len(alike) * n // DRAWN_AT_ONCE + 1):
+            weights = np.log(ways[n, 1:n + 1]) + np.cumsum(np.log(opening(i[:, None], np.arange(n)[None, :])), axis=1)
+            below = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+            tables[i] = 1 + (below[:, :-1] < chance[i, None] * below[:, -1:]).sum(axis=1)
     i = np.flatnonzero(customers > SEATED_EXACTLY)
     a, held, more = opening(i, tables[i]), discount * tables[i], customers[i] - SEATED_EXACTLY
     expected = a * np.log((customers[i] - held + a) / (SEATED_EXACTLY - held + a))
