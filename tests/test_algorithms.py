@@ -253,6 +253,19 @@ def test_salted_join_equals_broadcast_join(spark, folder):
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_hot_keys_of_odd_samples_in_one_pass(spark, monkeypatch):
+    """Events without a key count in the total only. The sample is read by a single query."""
+    from vodflow.operators.enrich import detect_hot_keys
+    queries = []
+    for name in ("collect", "count", "first"):
+        monkeypatch.setattr(type(spark.range(1)), name, lambda df, f=getattr(type(spark.range(1)), name): queries.append(1) or f(df))
+    sample = lambda keys: spark.createDataFrame([(k,) for k in keys], "content_key string")
+    assert detect_hot_keys(sample(["a"] * 5 + ["b"] * 2 + [""] * 2 + [None] * 11), share=0.1) == {"a": 0.25, "b": 0.1, "": 0.1}
+    assert len(queries) == 1
+    assert detect_hot_keys(sample(["a"] * 5 + ["b"] * 2), share=0.1, limit=1) == {"a": 5 / 7}
+    assert detect_hot_keys(sample([None] * 3)) == detect_hot_keys(sample([])) == {}
+
+
 def test_events_merge_over_overlapping_runs(spark, folder, duck, tmp_path):
     from rowcompare import diff, rows_of_duck, rows_of_spark
     from vodflow.plans import exports
