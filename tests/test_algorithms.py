@@ -266,6 +266,30 @@ def test_hot_keys_of_odd_samples_in_one_pass(spark, monkeypatch):
     assert detect_hot_keys(sample([None] * 3)) == detect_hot_keys(sample([])) == {}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 0])
+def test_stream_reads_the_catalog_once(spark, folder, tmp_path, monkeypatch, broadcast_bytes):
+    """Later batches don't need the catalog's files; a stream that starts later reads them anew."""
+    from vodflow.operators import pipeline
+    from vodflow.sources.messages import stream_message_table
+    monkeypatch.setattr(pipeline, "DEFAULT_BROADCAST_BYTES", broadcast_bytes)
+    source, path, found = str(tmp_path / "messages"), tmp_path / "catalog", []
+    inputs.messages(spark, folder).repartition(3).write.parquet(source)
+    want = inputs.actions(spark, folder).count()
+
+    def per_batch(batch, number):
+        rows = batch.select("uuid").collect()
+        found.append((len(rows), {r.uuid for r in rows}))
+        (path / "rows.parquet").unlink(missing_ok=True)
+
+    path.mkdir()
+    for uuid in ("first", "other"):
+        inputs.catalog(spark, folder).toPandas().assign(uuid=uuid).to_parquet(path / "rows.parquet")
+        found.clear()
+        actions = pipeline.build_actions(stream_message_table(spark, source, 1), spark.read.parquet(str(path)), "VIDORA")
+        run_to_end(actions, str(tmp_path / uuid), foreach_batch=per_batch)
+        assert len(found) == 3 and sum(n for n, _ in found) == want and all(u == {uuid} for _, u in found)
+
+
 def test_events_merge_over_overlapping_runs(spark, folder, duck, tmp_path):
     from rowcompare import diff, rows_of_duck, rows_of_spark
     from vodflow.plans import exports
